@@ -24,8 +24,11 @@ def healthy_cost(share: float = HEALTHY_COST_SHARE) -> Column:
 
 
 def exceeds_healthy_cost(share: float = HEALTHY_COST_SHARE) -> Column:
-    """Whether the cost is strictly above the healthy one; null if the cost or the value is missing."""
-    return F.col("freight_cost") > healthy_cost(share)
+    """Whether the cost is strictly above the healthy one; null if the cost or the value is missing.
+
+    A tenth is not exact in binary, so a difference in the last bits does not count as above.
+    """
+    return F.col("freight_cost") - healthy_cost(share) > F.abs(healthy_cost(share)) * 1e-15
 
 
 def is_same_day() -> Column:

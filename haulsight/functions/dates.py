@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 REVIEW_START = date(2025, 7, 1)
 REVIEW_END = date(2026, 6, 30)
 
+MICROS_PER_HOUR = 3_600_000_000
+
 
 def month_start(day: Column | str = "order_date") -> Column:
     """The first day of the month: a cheaper grouping key than its label."""
@@ -39,3 +41,8 @@ def utc_micros(timestamp: str) -> Column:
     """Microseconds since the epoch of a zone-less timestamp that means UTC."""
     elapsed = F.col(timestamp) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("long")
+
+
+def utc_date(instant: Column | str) -> Column:
+    """The day in UTC on which an instant falls."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / (24 * MICROS_PER_HOUR)))

@@ -22,3 +22,8 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """Cap at `high`, then raise to `low`. A null limit does not apply, and a null value stays null."""
     return F.when(value.isNotNull(), F.greatest(F.least(value, F.lit(high)), F.lit(low)))
+
+
+def shrunk_mean(total: Column, count: Column, prior: Column | float, weight: float) -> Column:
+    """The mean of `count` values and `weight` more at `prior`, so that thin evidence counts for little."""
+    return (total + F.lit(prior) * weight) / (count + weight)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from math import inf
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -10,20 +11,21 @@ from pyspark.sql import functions as F
 from haulsight.functions.logic import all_known
 from haulsight.operators.columns import update_where
 from haulsight.operators.joins import Lookup
-from haulsight.operators.medians import approximate_tally, exact_tally, overall_median
+from haulsight.operators.medians import Tally, approximate_tally, exact_tally
 from haulsight.runtime import run_concurrently
 
 
 def most_frequent(rows: DataFrame, column: str) -> Any:
     """The commonest non-null value, the smallest on a tie; None if there is none."""
-    counts = rows.dropna(subset=column).groupBy(column).agg(F.count("*").alias("_rows"))
+    counts = rows.filter(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("_rows"))
     top = counts.orderBy(F.desc("_rows"), column).first()
     return top[column] if top else None
 
 
 def median_up_to(rows: DataFrame, column: str, upper: float, approximate: bool = False) -> float | None:
     """The median of the values that do not exceed `upper`; None if there are none."""
-    return overall_median(rows.filter(F.col(column) <= upper), F.col(column), approximate)
+    take_tally = approximate_tally if approximate else exact_tally
+    return take_tally(rows.filter(F.col(column) <= upper), F.col(column)).pooled_median()
 
 
 @dataclass(frozen=True)
@@ -60,52 +62,55 @@ class GroupMedians:
         With `count_repaired`, `blank_group_fill` is the overall median once the extreme amounts have been
         replaced; without, it is `overall`.
         """
-        kind = F.when(amount <= upper, "valid").when(amount > upper, "extreme").otherwise("missing")
-        is_kind = {name: F.col("_kind") == name for name in cls.KINDS}
-        classified, keys = rows.withColumn("_kind", kind), [*by, "_kind"]
-        if approximate:
-            tally = approximate_tally(classified, amount, keys)
-        else:
-            tally = exact_tally(classified, amount, keys, unsettled=is_kind["extreme"])
+        take_tally = approximate_tally if approximate else exact_tally
+        tally = take_tally(rows, F.when(amount > upper, float("nan")).otherwise(amount), by)
 
         def fit_groups() -> Lookup:
-            counts = (
-                F.sum(F.when(matches, F.col("rows")).otherwise(0)).alias(f"{name}_rows")
-                for name, matches in is_kind.items()
-            )
-            median = F.max(F.when(is_kind["valid"], F.col("median"))).alias("group_median")
-            groups = tally.medians(keys).dropna(subset=list(by)).groupBy(*by).agg(*counts, median)
-            return Lookup(groups, by, blank_groups=F.count_if(cls._is_blank_group()))
-
-        valid = tally.transform(lambda table: table.filter(is_kind["valid"]))
-        found = run_concurrently(rows.sparkSession, {"groups": fit_groups, "overall": valid.median})
-        medians = cls(upper, found["groups"], found["overall"], blank_group_fill=found["overall"])
-        if not (count_repaired and medians.groups.measures["blank_groups"]):
-            return medians
-        repaired = tally.transform(
-            lambda table: medians.attach(table).withColumn("value", medians.without_extremes(F.col("value")))
+            names = {"settled_rows": "valid_rows", "unsettled_rows": "extreme_rows", "median": "group_median"}
+            without_median = F.count_if(all_known(*by) & F.isnull("group_median"))
+            groups = tally.group_medians().withColumnsRenamed(names)
+            return Lookup(groups, by, groups=F.count("*"), without_median=without_median)
+
+        groups, overall = run_concurrently(rows.sparkSession, [fit_groups, tally.pooled_median])
+        medians = cls(upper, groups, overall, blank_group_fill=overall)
+        if count_repaired and groups.measures["without_median"]:
+            return replace(medians, blank_group_fill=medians._repaired_median(rows, amount, tally))
+        return medians
+
+    def _repaired_median(self, rows: DataFrame, amount: Column, tally: Tally) -> float | None:
+        """The overall median after `without_extremes`.
+
+        Extreme amounts that cannot be repaired only need to rank last. The rows are read again just in the
+        odd case that there are enough of them to reach the middle.
+        """
+        replacements = self.groups.table.select(
+            self.without_extremes(F.lit(inf)).alias("value"), F.col("extreme_rows").alias("rows")
         )
-        return replace(medians, blank_group_fill=repaired.median())
-
-    @staticmethod
-    def _is_blank_group() -> Column:
-        return F.col("valid_rows") + F.col("extreme_rows") == 0
+        median = tally.pooled_median(replacements, self.groups.measures["groups"])
+        if median == inf:
+            return exact_tally(self.attach(rows), self.without_extremes(amount)).pooled_median()
+        return median
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the figures of each row's group; they are null for a group that was not seen in fitting."""
         return self.groups.join(rows)
 
     def extreme_replacement(self) -> Column:
+        """What an extreme amount of the group becomes."""
         return F.coalesce("group_median", F.lit(self.overall))
 
     def missing_replacement(self) -> Column:
-        return F.when(self._is_blank_group(), F.lit(self.blank_group_fill)).otherwise(self.extreme_replacement())
+        """What a missing amount of the group becomes. Replacing extremes does not move a group's median."""
+        has_amounts = F.col("valid_rows") + F.col("extreme_rows") > 0
+        return F.coalesce(F.when(has_amounts, self.extreme_replacement()), F.lit(self.blank_group_fill))
 
     def without_extremes(self, amount: Column) -> Column:
+        """`amount`, or its replacement if it is extreme."""
         is_repairable = (amount > self.upper) & all_known(*self.groups.keys)
         return F.when(is_repairable, self.extreme_replacement()).otherwise(amount)
 
     def without_gaps(self, amount: Column) -> Column:
+        """`amount`, or its replacement if it is missing."""
         return F.coalesce(amount, F.when(all_known(*self.groups.keys), self.missing_replacement()))
 
 
@@ -132,5 +137,5 @@ def replace_outliers_group_median(rows: DataFrame, column: str, upper: float, by
 
 def impute_group_median(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Fill nulls with the median of their group, else of the whole table."""
-    medians = GroupMedians.fit(rows, F.col(column), float("inf"), by, count_repaired=False)
+    medians = GroupMedians.fit(rows, F.col(column), inf, by, count_repaired=False)
     return medians.attach(rows).withColumn(column, medians.without_gaps(F.col(column))).select(*rows.columns)

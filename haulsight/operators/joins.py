@@ -12,6 +12,7 @@ from haulsight.runtime import checkpoint, checkpoint_and_measure
 BROADCAST_LIMIT_SETTING = "spark.haulsight.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 HOT_KEYS = 10_000
+HOT_KEY_SAMPLE = 0.01
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,9 +36,9 @@ def _row_bytes(rows: DataFrame) -> Column:
 class Lookup:
     """A table with one row per key, stored and measured once so that it can be joined to large tables.
 
-    Within `spark.haulsight.broadcastLimitBytes` it is broadcast. Beyond that only its rows for the
-    `HOT_KEYS` most frequent keys are, and the other keys, none of which can then hold more than one row
-    in `HOT_KEYS`, go through a shuffle join.
+    Within `spark.haulsight.broadcastLimitBytes` it is broadcast. Beyond that, a sample of the large table
+    names its `HOT_KEYS` most frequent keys. Only their rows are broadcast, and all other keys, none of which
+    can then hold much more than one row in `HOT_KEYS`, go through a shuffle join.
 
     Further whole-table aggregates may be passed by name; they are taken in the same pass and left in
     `measures`.
@@ -49,12 +50,18 @@ class Lookup:
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self.fits_broadcast = (self.measures["bytes"] or 0) <= limit
 
-    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Join `facts` to the table, by default keeping those without a match."""
+    def join(self, facts: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
+        """Join `facts` to the table, by default keeping those without a match.
+
+        Hot keys are not looked for in facts that cannot be `skewed`, nor in the bounded batches of a stream.
+        """
         if self.fits_broadcast:
             return join_on(facts, F.broadcast(self.table), self.keys, how)
+        if not skewed or facts.isStreaming:
+            return join_on(facts, self.table, self.keys, how)
 
-        frequencies = facts.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
+        sample = facts.select(*self.keys).sample(HOT_KEY_SAMPLE, seed=0)
+        frequencies = sample.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
         hot_keys = F.broadcast(checkpoint(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows")))
         hot_table = F.broadcast(join_on(self.table, hot_keys, self.keys, "left_semi"))
         hot = join_on(join_on(facts, hot_keys, self.keys, "left_semi"), hot_table, self.keys, how)

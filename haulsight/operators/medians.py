@@ -1,146 +1,185 @@
-"""Medians of groups of any size.
+"""Medians of groups of any size, and of all groups together.
 
 Spark's own `median` gathers every distinct value of a group in one task. But only the values near the
-middle matter: the others can be merged with their neighbours without moving it. So a histogram first finds
-the buckets that hold the middle, and a second scan counts those value by value and all others by bucket.
-Both scans aggregate on the map side, so the input is never shuffled. The outcome is a `Tally`, a small
-weighted table that has the same medians as the input.
+middle matter; of the others it is enough to know how many lie on each side. So one scan builds a histogram
+that locates the middle, and a second counts the values found there. Both aggregate on the map side, so the
+input is never shuffled. The outcome is a `Tally`: a small weighted table with the same medians as the input.
+
+Null is a missing value and NaN an unsettled one, whose replacement is still to be decided. Both are counted,
+and neither takes part in a median.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import inf, nan
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulsight.functions.records import record
 from haulsight.operators.joins import Lookup
-from haulsight.runtime import checkpoint, checkpoint_and_measure
+from haulsight.runtime import checkpoint_and_measure
 
 MAX_VALUES_PER_TASK = 200_000
-# Buckets are about 3% wide at first, and that many times narrower in every further round.
+# Buckets are about 3% wide at first, and `REFINEMENT` times narrower in every further pass.
 FIRST_RESOLUTION = 32.0
 REFINEMENT = 256
-# An approximate tally is off by at most 1/2,000 + 1/10,000 of a group's rows: under 0.1%.
+# An approximate tally is off by at most 1/2,000 + 1/4,000 of a group's rows: under 0.1%.
 SKETCH_POINTS = 2_000
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 4_000
+SKETCHES_PER_MERGE = 500
 
+# The rows outside a group's middle, and the value that stands for each kind in a tally.
+_STAND_INS = {"_below": -inf, "_above": inf, "_unsettled": nan, "_missing": None}
 
-def _bucket(resolution: float) -> Column:
-    """An order-preserving bucket of `value` on a log scale, which needs no knowledge of the range."""
-    return F.rint(F.signum("value") * F.log1p(F.abs("value")) * resolution).alias("_bucket")
 
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
-def _histogram(table: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    return (
-        table.dropna(subset="value")
-        .groupBy(*keys, bucket)
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("_entries"))
-    )
 
+def _is_settled(column: str) -> Column:
+    return F.isnotnull(column) & ~F.isnan(column)
 
-def _middle_buckets(histogram: DataFrame, keys: Sequence[str]) -> Lookup:
-    """Per group, the `_first` and `_last` of the one or two buckets that hold its middle values."""
-    in_order = Window.partitionBy(*keys).orderBy("_bucket")
-    through = F.sum("rows").over(in_order)
-    half = F.sum("rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) / 2
-    middle = (
-        histogram.withColumn("_is_middle", half.between(through - F.col("rows"), through))
-        .filter("_is_middle")
-        .groupBy(*keys)
-        .agg(F.min("_bucket").alias("_first"), F.max("_bucket").alias("_last"), F.sum("_entries").alias("_kept"))
+
+def _with_pool(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row once in its own group and once, with null keys, in the `_pooled` group."""
+    copies = F.explode(F.lit([False, True] if keys else [True])).alias("_pooled")
+    return table.select("*", copies).withColumns({key: F.when(~F.col("_pooled"), F.col(key)) for key in keys})
+
+
+def _histogram(table: DataFrame, keys: Sequence[str], resolution: float) -> DataFrame:
+    """Buckets on a log scale, which keep the order of the values and need no knowledge of their range."""
+    bucket = F.rint(F.signum("value") * F.log1p(F.abs("value")) * resolution)
+    return table.groupBy(*keys, bucket.alias("_bucket")).agg(
+        F.sum("rows").alias("rows"),
+        F.count("*").alias("_entries"),
+        F.min("value").alias("_low"),
+        F.max("value").alias("_high"),
     )
-    return Lookup(middle, keys, most_kept=F.max("_kept"))
 
 
-def _merge_far_values(
-    table: DataFrame, middle: Lookup, bucket: Column, also_keep: Sequence[float] | None = None
-) -> DataFrame:
-    """Merge the values of each bucket, except in the middle buckets and in the range `also_keep`."""
-    keep = F.col("_bucket").between(F.col("_first"), F.col("_last"))
-    if also_keep:
-        keep |= F.col("_bucket").between(*also_keep)
+def _middles(histogram: DataFrame, keys: Sequence[str], allow_for_unsettled: bool = False) -> DataFrame:
+    """Per group, the range from `_low` to `_high` that holds its middle, and its rows outside that range."""
+    in_order = Window.partitionBy(*keys).orderBy("_bucket")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    settled = _rows_where(_is_settled("_bucket"))
+    through, half = settled.over(in_order), settled.over(whole_group) / 2
+    # Whatever an unsettled value becomes, it moves the middle by half a rank.
+    reach = _rows_where(F.isnan("_bucket")).over(whole_group) / 2 if allow_for_unsettled else 0
+    kind = (
+        F.when(F.isnull("_bucket"), "_missing")
+        .when(F.isnan("_bucket"), "_unsettled")
+        .when(through < half - reach, "_below")
+        .when(through - F.col("rows") > half + reach, "_above")
+    )
+    in_middle = F.isnull("_kind")
     return (
-        middle.join(table.select("*", bucket))
-        .groupBy(*middle.keys, "_bucket", F.when(keep, F.col("value")).alias("_exact"))
-        .agg(F.min("value").alias("value"), F.sum("rows").alias("rows"))
-        .drop("_bucket", "_exact")
+        histogram.withColumn("_kind", kind)
+        .groupBy(*keys)
+        .agg(
+            F.min(F.when(in_middle, F.col("_low"))).alias("_low"),
+            F.max(F.when(in_middle, F.col("_high"))).alias("_high"),
+            F.sum(F.when(in_middle, F.col("_entries"))).alias("_entries"),
+            *(_rows_where(F.col("_kind") == name).alias(name) for name in _STAND_INS),
+        )
     )
 
 
 @dataclass(frozen=True)
 class Tally:
-    """A stored `table` of group columns, `value` and the number of `rows` it stands for, with its `size`."""
+    """A stored `table` of group `keys`, a `value` and the number of `rows` that it stands for.
 
-    table: DataFrame
-    size: int
-
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Tally":
-        """The tally after a change that filters entries or alters their values."""
-        return replace(self, table=change(self.table))
+    No group has many more than `largest` entries.
+    """
 
-    def medians(self, keys: Sequence[str], max_values: int = MAX_VALUES_PER_TASK) -> DataFrame:
-        """Per group, its `rows` and the `median` of its non-null values, averaging the middle two."""
-        table, largest, resolution = self.table, self.size, FIRST_RESOLUTION
-        while largest > max_values:
+    table: DataFrame
+    keys: Sequence[str]
+    largest: int
+
+    @classmethod
+    def around(cls, middles: Lookup, table: DataFrame) -> "Tally":
+        """Keep the values of `table` that lie in the middle of their group, and stand-ins for the rest."""
+        near = middles.join(table).filter(F.col("value").between(F.col("_low"), F.col("_high")))
+        counted = near.groupBy(*middles.keys, "value").agg(F.sum("rows").alias("rows"))
+        stored, found = checkpoint_and_measure(counted, entries=F.count("*"))
+        stand_ins = F.array(*(record(value=value, rows=F.col(name)) for name, value in _STAND_INS.items()))
+        far = middles.table.select(*middles.keys, F.inline(stand_ins))
+        return cls(stored.unionByName(far), middles.keys, min(found["entries"], middles.measures["largest"] or 0))
+
+    def _medians(self) -> DataFrame:
+        tally, resolution = self, FIRST_RESOLUTION
+        while tally.largest > MAX_VALUES_PER_TASK:
             resolution *= REFINEMENT
-            bucket = _bucket(resolution)
-            middle = _middle_buckets(_histogram(table, keys, bucket), keys)
-            table, largest = checkpoint(_merge_far_values(table, middle, bucket)), middle.measures["most_kept"] or 0
-        return table.groupBy(*keys).agg(
-            F.sum("rows").alias("rows"), F.percentile("value", 0.5, F.col("rows")).alias("median")
+            middles = _middles(_histogram(tally.table, self.keys, resolution), self.keys)
+            tally = Tally.around(Lookup(middles, self.keys, largest=F.max("_entries")), tally.table)
+        return tally.table.groupBy(*self.keys).agg(
+            _rows_where(_is_settled("value")).alias("settled_rows"),
+            _rows_where(F.isnan("value")).alias("unsettled_rows"),
+            _rows_where(F.isnull("value")).alias("missing_rows"),
+            F.percentile(F.when(_is_settled("value"), F.col("value")), 0.5, F.col("rows")).alias("median"),
         )
 
-    def median(self) -> float | None:
-        """The median of all entries together; None without values."""
-        found = self.transform(lambda table: table.withColumn("_all", F.lit(0))).medians(["_all"]).collect()
-        return found[0]["median"] if found else None
-
+    def group_medians(self) -> DataFrame:
+        """Per group, its `settled_rows`, `unsettled_rows`, `missing_rows` and `median`, averaging the middle two."""
+        return Tally(self.table.filter(~F.col("_pooled")), self.keys, self.largest)._medians().drop("_pooled")
 
-def _stored(table: DataFrame) -> Tally:
-    table, measures = checkpoint_and_measure(table, size=F.count("*"))
-    return Tally(table, measures["size"])
+    def pooled_median(self, replacements: DataFrame | None = None, entries: int = 0) -> float | None:
+        """The median of all groups together; None without values.
 
+        `replacements` says, in so many `entries` of `value` and `rows`, what the unsettled values have become.
+        """
+        pool = self.table.filter("_pooled").select("_pooled", "value", "rows")
+        if replacements is not None:
+            pool = pool.union(replacements.select(F.lit(True), "value", "rows"))
+        found = Tally(pool, ["_pooled"], self.largest + entries)._medians().select("median").collect()
+        return found[0]["median"] if found else None
 
-def exact_tally(rows: DataFrame, value: Column, keys: Sequence[str], unsettled: Column | None = None) -> Tally:
-    """A tally with exactly the same median per group as `value` has in `rows`, from two scans.
 
-    Given `unsettled`, a condition on the keys, the median of all groups together is exact as well, and
-    stays so when the unsettled groups are dropped from the tally or given any other values.
-    """
+def exact_tally(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> Tally:
+    """A tally with exactly the medians that `value` has in `rows`, from two scans."""
     table = rows.select(*keys, value.cast("double").alias("value"), F.lit(1).alias("rows"))
-    bucket = _bucket(FIRST_RESOLUTION)
-    histogram = _histogram(table, keys, bucket)
-    pooled_middle = None
-    if unsettled is not None:
-        histogram, counts = checkpoint_and_measure(
-            histogram, total=F.sum("rows"), unsettled=F.sum(F.when(unsettled, F.col("rows")).otherwise(0))
+    pooled, groups = F.col("_pooled"), [*keys, "_pooled"]
+    histogram = (
+        _with_pool(_histogram(table, keys, FIRST_RESOLUTION), keys)
+        .groupBy(*groups, "_bucket")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("rows").alias("_entries"),
+            F.min("_low").alias("_low"),
+            F.max("_high").alias("_high"),
         )
-        if counts["total"]:
-            # Each changed row moves the middle by one rank at most; two more cover the interpolation.
-            margin = min((counts["unsettled"] + 2) / counts["total"], 0.5)
-            ends = F.percentile("_bucket", [0.5 - margin, 0.5 + margin], F.col("rows"))
-            pooled_middle = histogram.agg(ends).first()[0]
-    return _stored(_merge_far_values(table, _middle_buckets(histogram, keys), bucket, pooled_middle))
+    )
+    middles = Lookup(
+        _middles(histogram, groups, allow_for_unsettled=True),
+        groups,
+        largest=F.max("_entries"),
+        pool_low=F.min(F.when(pooled, F.col("_low"))),
+        pool_high=F.max(F.when(pooled, F.col("_high"))),
+    )
+    near_pool = F.col("value").between(middles.measures["pool_low"], middles.measures["pool_high"])
+    return Tally.around(middles, _with_pool(table, keys).filter(~pooled | near_pool))
 
 
-def approximate_tally(rows: DataFrame, value: Column, keys: Sequence[str]) -> Tally:
-    """A tally from a single scan whose medians, per group or pooled, are within 0.1% of the rows of the true ones.
+def approximate_tally(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> Tally:
+    """A tally from a single scan, whose medians are within 0.1% of the rows of the true ones.
 
     Each group is cut into `SKETCH_POINTS` runs of equal length, and a quantile sketch supplies the first
-    value of each run. A group with no more rows than that is reproduced exactly.
+    value of each run. A group with no more rows than that is reproduced exactly. A group that spans more
+    than `SKETCHES_PER_MERGE` input partitions is sketched in several parts, so no task merges more than that.
     """
     starts = F.expr(f"array({', '.join(f'{(run + 1e-6) / SKETCH_POINTS}D' for run in range(SKETCH_POINTS))})")
-    sketches = (
-        rows.select(*keys, value.cast("double").alias("value"))
-        .groupBy(*keys, F.isnull("value"))
-        .agg(F.count("*").alias("_n"), F.percentile_approx("value", starts, SKETCH_ACCURACY).alias("_starts"))
+    part = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    settled = _is_settled("value")
+    sketch = F.percentile_approx(F.when(settled, F.col("value")), starts, SKETCH_ACCURACY)
+    runs = (
+        rows.select(*keys, value.cast("double").alias("value"), part.alias("_part"))
+        .groupBy(*keys, "_part", F.when(settled, 0.0).otherwise(F.col("value")).alias("_kind"))
+        .agg(F.count("*").alias("_rows"), sketch.alias("_starts"))
+        .select(*keys, "_kind", "_rows", F.posexplode_outer("_starts").alias("_run", "_start"))
     )
-    runs = sketches.select(*keys, "_n", F.posexplode_outer("_starts").alias("_run", "value"))
-    start, end = (F.floor((F.col("_run") + edge) * F.col("_n") / SKETCH_POINTS) for edge in (0, 1))
-    return _stored(runs.select(*keys, "value", F.coalesce(end - start, "_n").alias("rows")).filter("rows > 0"))
-
-
-def overall_median(rows: DataFrame, value: Column, approximate: bool = False) -> float | None:
-    """The median of the non-null `value`s of all rows; None if there are none."""
-    tally = approximate_tally if approximate else exact_tally
-    return tally(rows.withColumn("_all", F.lit(0)), value, ["_all"]).median()
+    first, after = (F.floor((F.col("_run") + edge) * F.col("_rows") / SKETCH_POINTS) for edge in (0, 1))
+    entries = runs.select(
+        *keys, F.coalesce("_start", "_kind").alias("value"), F.coalesce(after - first, "_rows").alias("rows")
+    )
+    stored, found = checkpoint_and_measure(entries.filter("rows > 0"), entries=F.count("*"))
+    return Tally(_with_pool(stored, keys), [*keys, "_pooled"], found["entries"])

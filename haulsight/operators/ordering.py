@@ -101,3 +101,11 @@ def scan_in_order(
 def with_position(rows: DataFrame, order: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
     """Add `position`, counting from 1 without gaps within each of a few groups."""
     return scan_in_order(rows, order, keys, totals={"position": F.lit(1)})
+
+
+def with_rank(rows: DataFrame, metric: str, name: str) -> DataFrame:
+    """Add the column `name`: 1 plus the number of rows with a greater `metric`, and null without one."""
+    rows = checkpoint(rows)
+    ties = rows.filter(F.isnotnull(metric)).groupBy(metric).agg(F.count("*").alias("_tied"))
+    counted = scan_in_order(ties, [F.desc(metric)], totals={"_through": F.col("_tied")})
+    return lookup(rows, counted.select(metric, (F.col("_through") - F.col("_tied") + 1).alias(name)), [metric])

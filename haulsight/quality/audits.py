@@ -1,8 +1,9 @@
 """Accounts of how dirty the raw orders are and of what cleaning did to them."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from haulsight.functions.dates import month_label, month_start
@@ -15,39 +16,41 @@ from haulsight.quality.cleaning import OrderCleaner
 from haulsight.quality.rules import DEFAULT_RULES, CleaningRules, drop_chrono_violations
 from haulsight.schemas import NAME_COLUMNS, SHIPMENT_COLUMNS
 
-
-def null_count_entries(cleaner: OrderCleaner) -> Column:
-    """An aggregate over attached raw orders: the nulls of each column, before and after cleaning."""
-    stages = {"raw": (F.lit(True), {}), "cleaned": (has_possible_dates(), cleaner.repairs())}
-    return F.array(
-        *(
-            record(
-                stage=stage,
-                column_name=name,
-                null_count=F.count_if(included & F.isnull(repairs.get(name, name))),
-                row_count=F.count_if(included),
-            )
-            for stage, (included, repairs) in stages.items()
-            for name in SHIPMENT_COLUMNS
-        )
-    )
+log = logging.getLogger(__name__)
 
 
-def violation_entries(rules: CleaningRules) -> Column:
-    """An aggregate over raw orders: the number of rows that break each rule."""
-    return F.array(
-        *(record(rule=rule, violations=F.count_if(broken)) for rule, broken in rules.violations().items())
-    )
+def write_cleaned(raw: DataFrame, cleaner: OrderCleaner, write: Callable[[DataFrame], object]) -> None:
+    """Hand the cleaned orders to `write`, and log rows, nulls and violations as counted during that same pass."""
+    nulls = [F.expr(f"count_if({name} IS NULL) AS {name}") for name in SHIPMENT_COLUMNS]
+    counts = [F.count("*").alias("rows"), F.struct(*nulls).alias("nulls")]
+    violations = F.struct(*(F.count_if(broken).alias(rule) for rule, broken in cleaner.rules.violations().items()))
+    before, after = Observation(), Observation()
+    write(cleaner.transform(raw.observe(before, *counts, violations.alias("violations"))).observe(after, *counts))
+    log.info("Before cleaning: %d rows, nulls %s", before.get["rows"], before.get["nulls"].asDict())
+    log.info("Violations: %s", before.get["violations"].asDict())
+    log.info("After cleaning: %d rows, nulls %s", after.get["rows"], after.get["nulls"].asDict())
 
 
 def null_profile(raw: DataFrame, cleaner: OrderCleaner) -> DataFrame:
     """Missing values per column at the stages `raw` and `cleaned`, both from one scan."""
-    return cleaner.attach(raw).agg(null_count_entries(cleaner).alias("entries")).select(F.inline("entries"))
+    stages = {"raw": (F.lit(True), {}), "cleaned": (has_possible_dates(), cleaner.repairs())}
+    entries = (
+        record(
+            stage=stage,
+            column_name=name,
+            null_count=F.count_if(included & F.isnull(repairs.get(name, name))),
+            row_count=F.count_if(included),
+        )
+        for stage, (included, repairs) in stages.items()
+        for name in SHIPMENT_COLUMNS
+    )
+    return cleaner.attach(raw).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
 def violation_counts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """How many rows break each rule. A row can break several."""
-    return raw.agg(violation_entries(rules).alias("entries")).select(F.inline("entries"))
+    entries = (record(rule=rule, violations=F.count_if(broken)) for rule, broken in rules.violations().items())
+    return raw.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
 def cleaning_summary(raw: DataFrame, cleaner: OrderCleaner) -> DataFrame:

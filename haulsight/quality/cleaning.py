@@ -15,7 +15,7 @@ saved, so that later loads and streams are repaired with the same figures.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ class OrderCleaner:
                 kept, cost, rules.max_cost, MODE_CARRIER, approximate, count_repaired
             ),
         }
-        found = run_concurrently(orders.sparkSession, {column: fits[column] for column in columns})
+        found = dict(zip(columns, run_concurrently(orders.sparkSession, (fits[column] for column in columns))))
         return cls(rules, tuple(columns), *(found.get(column) for column in REPAIRABLE))
 
     def attach(self, orders: DataFrame) -> DataFrame:
@@ -80,6 +80,10 @@ class OrderCleaner:
             values["freight_cost"] = self.costs.without_gaps(self.costs.without_extremes(F.abs("freight_cost")))
         return {column: values[column] for column in self.columns}
 
+    def limited_to(self, columns: Sequence[str]) -> "OrderCleaner":
+        """The same cleaner for some of its columns. Without the cost, cleaning needs no join."""
+        return replace(self, columns=tuple(columns), costs=self.costs if "freight_cost" in columns else None)
+
     def transform(self, orders: DataFrame) -> DataFrame:
         """The cleaned orders. A repairable column that was not fitted is left out, so it cannot be misread."""
         wanted = [name for name in orders.columns if name in self.columns or name not in REPAIRABLE]
@@ -87,7 +91,7 @@ class OrderCleaner:
 
     def cost_table(self) -> DataFrame:
         """Per mode and carrier, how its bills divide and what replaces the bad ones."""
-        return self.costs.groups.table.select(
+        return self.costs.groups.table.dropna(subset=list(MODE_CARRIER)).select(
             *MODE_CARRIER,
             *(F.col(f"{kind}_rows").alias(f"{kind}_costs") for kind in GroupMedians.KINDS),
             "group_median",

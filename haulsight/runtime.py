@@ -2,15 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-K = TypeVar("K")
-V = TypeVar("V")
+T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
@@ -34,7 +34,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,15 +64,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return stored, observation.get
 
 
-def run_concurrently(spark: SparkSession, jobs: Mapping[K, Callable[[], V]]) -> dict[K, V]:
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(job)) for key, job in jobs.items()}
-        return {key: future.result() for key, future in futures.items()}
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of `settings` for which the session has no choice of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

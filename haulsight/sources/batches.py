@@ -37,10 +37,10 @@ def write_complete(rows: DataFrame, path: str, file_format: str = "parquet", **o
 class BatchTable:
     """An append-only table: the rows of all its complete batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -60,7 +60,8 @@ class BatchTable:
         """The rows of the given batches, by default of all."""
         folders = [self.folder(batch) for batch in (self.batches() if batches is None else batches)]
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read_last(self, before: int | None = None) -> DataFrame:
@@ -77,12 +78,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 50
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 50
     ):
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        stamped = StructType(list(schema)).add("_batch", "long").add("_deleted", "boolean")
+        stamped = StructType(list(self.snapshots.schema)).add("_batch", "long").add("_deleted", "boolean")
         self.changes = BatchTable(spark, f"{path}/changes", stamped)
 
     def next_batch(self) -> int:
@@ -103,7 +104,7 @@ class KeyedTable:
         snapshot, pending = self._parts(before)
 
         def rows_of(table: BatchTable, batches: list[int]) -> DataFrame:
-            return only.join(table.read(batches), "left_semi") if only and batches else table.read(batches)
+            return only.join(table.read(batches), "left_semi", skewed=False) if only else table.read(batches)
 
         if not pending:
             return rows_of(self.snapshots, snapshot)
