@@ -22,12 +22,9 @@ class GrowingOrders:
             self.table.write(0, orders.withColumn("file_name", F.lit(None).cast("string")))
 
     def append_unknown(self, depot_orders: DataFrame) -> None:
-        """Add each order whose id is not stored yet, from the last line that states it.
-
-        The stored ids are cut down to the ones offered before anything is shuffled.
-        """
+        """Add each order whose id is not stored yet, from the last line that states it."""
         offered = Lookup(newest_per_key(depot_orders, ["order_id"], ["file_name", "line_no"]), ["order_id"])
-        known = offered.join(self.table.read().select("order_id"), "left_semi").distinct()
+        known = offered.prune(self.table.read().select("order_id")).distinct()
         self.table.write(self.table.next_batch(), offered.table.join(known, "order_id", "left_anti"))
 
     def added(self) -> DataFrame:

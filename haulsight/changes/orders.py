@@ -39,13 +39,18 @@ class OrderStore:
         first_states = orders.select(*self.columns).distinct()
         self.table.create(first_states.withColumns({**no_version, "cancelled": F.lit(False)}))
 
-    def changes(self, batch: int, messages: DataFrame) -> DataFrame:
-        """The states that `messages` bring to the table as it was before `batch`, each with its `previous` one."""
+    def changes(self, batch: int, messages: DataFrame, with_first_states: bool = True) -> DataFrame:
+        """The states that `messages` bring to the table as it was before `batch`, each with its `previous` one.
+
+        Any message beats a state that `create` stored. Unless `with_first_states`, those are not even read,
+        and `previous` is null for them.
+        """
         states = messages.select(*self.columns, *VERSION, is_cancellation().alias("cancelled"))
         newest = Lookup(newest_per_key(states, ["order_id"], VERSION), ["order_id"])
-        stored = self.table.read(before=batch, only=newest).select("order_id", F.struct("*").alias("previous"))
+        stored = self.table.read(before=batch, only=newest).filter(F.isnotnull("update_id") | with_first_states)
+        previous = stored.select("order_id", F.struct("*").alias("previous"))
         is_newer = F.struct(*VERSION) > F.struct(*(f"previous.{name}" for name in VERSION))
-        return newest.table.join(stored, "order_id", "left").filter(is_newer)
+        return newest.table.join(previous, "order_id", "left").filter(is_newer)
 
     def commit(self, batch: int, changes: DataFrame) -> None:
         """Store the `changes` of a batch. Committing a batch again replaces it."""
@@ -54,7 +59,7 @@ class OrderStore:
     def merge(self, messages: DataFrame) -> None:
         """Apply `messages` as the next batch."""
         batch = self.table.next_batch()
-        self.commit(batch, self.changes(batch, messages))
+        self.commit(batch, self.changes(batch, messages, with_first_states=False))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The orders that are not cancelled, each with the `last_update_id` that set it."""

@@ -1,37 +1,43 @@
 """Strict reading of one line of CSV.
 
 Spark's CSV reader forgives stray quotes and loose number formats, and cannot say which field was wrong.
-Lines that are to be sent back with a reason are therefore taken apart with these expressions.
+Lines that are to be sent back with a reason are therefore judged by these regular expressions, whose
+possessive repeats keep matching linear in the length of the line.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field is quoted, with inner quotes doubled, or holds neither quote nor comma. Possessive repeats keep
-# matching linear in the length of the line.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
-_AMOUNT = r"\A(?:-?[0-9]++(?:\.[0-9]++)?|NaN)\z"
+_LEAP_YEAR = r"(?:\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+_DAY_OF_ANY_YEAR = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+# A real `YYYY-MM-DD` day with an optional ` HH:MM:SS`.
+DATE = rf"(?!0000)(?:\d{{4}}-{_DAY_OF_ANY_YEAR}|{_LEAP_YEAR}-02-29)(?: {_TIME})?"
+# A plain decimal number, or `NaN`.
+AMOUNT = r"-?\d++(?:\.\d++)?|NaN"
+# A field is quoted, with inner quotes doubled, or holds neither quote nor comma.
+ANY_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def matches(text: Column, pattern: str) -> Column:
+    """Whether all of `text` matches."""
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def split_fields(line: Column, count: int) -> Column:
-    """The `count` fields of a line, unquoted and untrimmed; null for any other count or a misplaced quote."""
-    is_well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{count - 1}}}\z")
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = F.when(line.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(line, ","))
-    return F.when(is_well_formed, fields)
+def field_pattern(content: str | None = None, required: bool = False) -> str:
+    """A field, quoted or not, that holds `content` (by default anything) or, unless `required`, nothing."""
+    field = ANY_FIELD if content is None else f'{content}|"(?:{content})?"|'
+    return rf'(?!(?:"")?(?:,|\z))(?:{field})' if required else f"(?:{field})"
 
 
-def parse_date(text: Column) -> Column:
-    """A real `YYYY-MM-DD` day, whose optional ` HH:MM:SS` is dropped; null for any other text."""
-    return F.when(text.rlike(_DATE), F.substring(text, 1, 10).try_cast("date"))
+def has_fields(line: Column, fields: Iterable[str]) -> Column:
+    """Whether the line consists of exactly these `field_pattern`s."""
+    return matches(line, ",".join(fields))
 
 
-def parse_amount(text: Column) -> Column:
-    """A plain decimal number, or NaN for `NaN`; null for any other text."""
-    return F.when(text.rlike(_AMOUNT), text.try_cast("double"))
+def split_fields(line: Column, names: Iterable[str]) -> Column:
+    """The fields of a well-formed line as a struct of untrimmed text. An empty field, quoted or not, is null."""
+    return F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})

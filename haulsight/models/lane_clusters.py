@@ -35,12 +35,12 @@ def cluster_lanes(profiles: DataFrame, clusters: int = 4, restarts: int = 4) ->
     Clusters are numbered from the most punctual down, so the ids keep their meaning from run to run.
     """
     spreads = {name: F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")) for name in FEATURES}
-    profiles, found = checkpoint_and_measure(profiles, lanes=F.count("*"), **spreads)
-    if not found["lanes"]:
+    profiles, found = checkpoint_and_measure(profiles, **spreads)
+    # A spread this small is only floating-point noise in a constant feature.
+    scales = {name: 1 / spread if (spread or 0) > 1e-9 else 0.0 for name, (_, spread) in found.items()}
+    if not any(scales.values()):
         return profiles.withColumn("cluster_id", F.lit(0))
 
-    # A spread this small is only floating-point noise in a constant feature.
-    scales = {name: 1 / found[name]["spread"] if found[name]["spread"] > 1e-9 else 0.0 for name in FEATURES}
     scores = ((F.col(name) - found[name]["mean"]) * scales[name] for name in FEATURES)
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
     runs = (partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit, points) for seed in range(restarts))

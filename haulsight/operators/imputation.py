@@ -67,13 +67,12 @@ class GroupMedians:
 
         def fit_groups() -> Lookup:
             names = {"settled_rows": "valid_rows", "unsettled_rows": "extreme_rows", "median": "group_median"}
-            without_median = F.count_if(all_known(*by) & F.isnull("group_median"))
-            groups = tally.group_medians().withColumnsRenamed(names)
-            return Lookup(groups, by, groups=F.count("*"), without_median=without_median)
+            groups = tally.group_medians().filter(all_known(*by)).withColumnsRenamed(names)
+            return Lookup(groups, by, groups=F.count("*"), with_median=F.count("group_median"))
 
         groups, overall = run_concurrently(rows.sparkSession, [fit_groups, tally.pooled_median])
         medians = cls(upper, groups, overall, blank_group_fill=overall)
-        if count_repaired and groups.measures["without_median"]:
+        if count_repaired and groups.measures["with_median"] < groups.measures["groups"]:
             return replace(medians, blank_group_fill=medians._repaired_median(rows, amount, tally))
         return medians
 
@@ -83,10 +82,9 @@ class GroupMedians:
         Extreme amounts that cannot be repaired only need to rank last. The rows are read again just in the
         odd case that there are enough of them to reach the middle.
         """
-        replacements = self.groups.table.select(
-            self.without_extremes(F.lit(inf)).alias("value"), F.col("extreme_rows").alias("rows")
-        )
-        median = tally.pooled_median(replacements, self.groups.measures["groups"])
+        repaired = self.groups.table.select(self.extreme_replacement(), "extreme_rows")
+        unrepaired = tally.unsettled().filter(~all_known(*self.groups.keys)).select(F.lit(inf), "rows")
+        median = tally.pooled_median(repaired.union(unrepaired).toDF("value", "rows"), self.groups.measures["groups"])
         if median == inf:
             return exact_tally(self.attach(rows), self.without_extremes(amount)).pooled_median()
         return median

@@ -1,27 +1,55 @@
 """Joins that broadcast only what has been measured, and keep hot keys off single tasks otherwise."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from haulsight.functions.logic import all_of
-from haulsight.runtime import checkpoint, checkpoint_and_measure
+from haulsight.functions.logic import all_known, all_of
+from haulsight.runtime import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.haulsight.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-HOT_KEYS = 10_000
+# A key is hot if a sample of this share shows it to have this many rows, and to be among the most frequent.
 HOT_KEY_SAMPLE = 0.01
+HOT_KEY_ROWS = 20_000
+MAX_HOT_KEYS = 10_000
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on equal keys in which null matches null."""
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = True
+) -> DataFrame:
+    """An inner, left, semi or anti join on equal keys that keeps the order of the columns."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    pairs = [(F.col(key), F.col(other)) for key, other in renamed.items()]
+    same_keys = all_of(key.eqNullSafe(other) if match_nulls else key == other for key, other in pairs)
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def skew_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
+) -> DataFrame:
+    """Join `facts` to a `table` of any size with one row per key, without shuffling the facts of hot keys.
+
+    Only the table's rows for hot keys are broadcast, so at most `MAX_HOT_KEYS` of them. Every other key is
+    either small or holds under one row in `MAX_HOT_KEYS`, and goes through a shuffle join.
+    """
+    join = partial(join_on, keys=keys, match_nulls=match_nulls)
+    sampled = facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hottest = sampled.filter(F.col("_rows") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("_rows"))
+    hot_keys, found = checkpoint_and_measure(hottest.limit(MAX_HOT_KEYS).drop("_rows"), keys=F.count("*"))
+    if not found["keys"]:
+        return join(facts, table, how=how)
+
+    def with_hot_key(rows: DataFrame, wanted: bool = True) -> DataFrame:
+        return join_on(rows, F.broadcast(hot_keys), keys, "left_semi" if wanted else "left_anti")
+
+    hot = join(with_hot_key(facts), F.broadcast(with_hot_key(table)), how=how)
+    return hot.unionByName(join(with_hot_key(facts, wanted=False), table, how=how))
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """Roughly what a row takes in a broadcast hash table."""
     size = F.lit(32 + 16 * len(rows.columns))
@@ -36,37 +64,32 @@ def _row_bytes(rows: DataFrame) -> Column:
 class Lookup:
     """A table with one row per key, stored and measured once so that it can be joined to large tables.
 
-    Within `spark.haulsight.broadcastLimitBytes` it is broadcast. Beyond that, a sample of the large table
-    names its `HOT_KEYS` most frequent keys. Only their rows are broadcast, and all other keys, none of which
-    can then hold much more than one row in `HOT_KEYS`, go through a shuffle join.
-
-    Further whole-table aggregates may be passed by name; they are taken in the same pass and left in
-    `measures`.
+    Within `spark.haulsight.broadcastLimitBytes` it is broadcast; beyond that it takes a `skew_join`. Further
+    whole-table aggregates may be passed by name. They are taken in the same pass and left in `measures`.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
         self.keys = list(keys)
-        self.table, self.measures = checkpoint_and_measure(table, bytes=F.sum(_row_bytes(table)), **measures)
+        self.table, self.measures = checkpoint_and_measure(
+            table, bytes=F.sum(_row_bytes(table)), null_keys=F.count_if(~all_known(*keys)), **measures
+        )
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self.fits_broadcast = (self.measures["bytes"] or 0) <= limit
 
     def join(self, facts: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
-        """Join `facts` to the table, by default keeping those without a match.
+        """Join `facts` to the table, by default keeping those without a match. Null matches null.
 
         Hot keys are not looked for in facts that cannot be `skewed`, nor in the bounded batches of a stream.
         """
+        match_nulls = self.measures["null_keys"] > 0
         if self.fits_broadcast:
-            return join_on(facts, F.broadcast(self.table), self.keys, how)
-        if not skewed or facts.isStreaming:
-            return join_on(facts, self.table, self.keys, how)
-
-        sample = facts.select(*self.keys).sample(HOT_KEY_SAMPLE, seed=0)
-        frequencies = sample.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
-        hot_keys = F.broadcast(checkpoint(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows")))
-        hot_table = F.broadcast(join_on(self.table, hot_keys, self.keys, "left_semi"))
-        hot = join_on(join_on(facts, hot_keys, self.keys, "left_semi"), hot_table, self.keys, how)
-        rest = join_on(join_on(facts, hot_keys, self.keys, "left_anti"), self.table, self.keys, how)
-        return hot.unionByName(rest)
+            return join_on(facts, F.broadcast(self.table), self.keys, how, match_nulls)
+        join = skew_join if skewed and not facts.isStreaming else join_on
+        return join(facts, self.table, self.keys, how, match_nulls)
+
+    def prune(self, facts: DataFrame) -> DataFrame:
+        """`facts` without those that have no match, if that takes no shuffle; otherwise all of them."""
+        return self.join(facts, "left_semi") if self.fits_broadcast else facts
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.records import record
 from haulsight.operators.joins import Lookup
-from haulsight.runtime import checkpoint_and_measure
+from haulsight.runtime import SKETCH_SETTINGS, checkpoint, checkpoint_and_measure, default_settings
 
-MAX_VALUES_PER_TASK = 200_000
+MAX_VALUES_PER_TASK = 500_000
 # Buckets are about 3% wide at first, and `REFINEMENT` times narrower in every further pass.
 FIRST_RESOLUTION = 32.0
 REFINEMENT = 256
@@ -123,6 +123,10 @@ class Tally:
         """Per group, its `settled_rows`, `unsettled_rows`, `missing_rows` and `median`, averaging the middle two."""
         return Tally(self.table.filter(~F.col("_pooled")), self.keys, self.largest)._medians().drop("_pooled")
 
+    def unsettled(self) -> DataFrame:
+        """The entries that stand for each group's unsettled values."""
+        return self.table.filter(~F.col("_pooled") & F.isnan("value"))
+
     def pooled_median(self, replacements: DataFrame | None = None, entries: int = 0) -> float | None:
         """The median of all groups together; None without values.
 
@@ -135,16 +139,15 @@ class Tally:
         return found[0]["median"] if found else None
 
 
-def exact_tally(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> Tally:
-    """A tally with exactly the medians that `value` has in `rows`, from two scans."""
-    table = rows.select(*keys, value.cast("double").alias("value"), F.lit(1).alias("rows"))
+def _tally_of(table: DataFrame, keys: Sequence[str]) -> Tally:
+    """Reduce a `table` of `keys`, `value` and `rows`, reading it twice."""
     pooled, groups = F.col("_pooled"), [*keys, "_pooled"]
     histogram = (
         _with_pool(_histogram(table, keys, FIRST_RESOLUTION), keys)
         .groupBy(*groups, "_bucket")
         .agg(
             F.sum("rows").alias("rows"),
-            F.sum("rows").alias("_entries"),
+            F.sum("_entries").alias("_entries"),
             F.min("_low").alias("_low"),
             F.max("_high").alias("_high"),
         )
@@ -160,6 +163,11 @@ def exact_tally(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> Tal
     return Tally.around(middles, _with_pool(table, keys).filter(~pooled | near_pool))
 
 
+def exact_tally(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> Tally:
+    """A tally with exactly the medians that `value` has in `rows`, from two scans."""
+    return _tally_of(rows.select(*keys, value.cast("double").alias("value"), F.lit(1).alias("rows")), keys)
+
+
 def approximate_tally(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> Tally:
     """A tally from a single scan, whose medians are within 0.1% of the rows of the true ones.
 
@@ -181,5 +189,5 @@ def approximate_tally(rows: DataFrame, value: Column, keys: Sequence[str] = ())
     entries = runs.select(
         *keys, F.coalesce("_start", "_kind").alias("value"), F.coalesce(after - first, "_rows").alias("rows")
     )
-    stored, found = checkpoint_and_measure(entries.filter("rows > 0"), entries=F.count("*"))
-    return Tally(_with_pool(stored, keys), [*keys, "_pooled"], found["entries"])
+    with default_settings(rows.sparkSession, SKETCH_SETTINGS):
+        return _tally_of(checkpoint(entries.filter("rows > 0")), keys)

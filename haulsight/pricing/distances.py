@@ -31,9 +31,9 @@ def two_way_distances(lane_distances: DataFrame) -> DataFrame:
 def with_distance(
     rows: DataFrame, lane_distances: DataFrame, same_region_km: int = SAME_REGION_KM, default_km: int = DEFAULT_KM
 ) -> DataFrame:
-    """Add `distance_km` and its `source`: `same_region`, `listed`, `reversed` or `default`, first match."""
+    """Set `distance_km` and its `source`: `same_region`, `listed`, `reversed` or `default`, first match."""
     same_region = F.col("origin_region") == F.col("destination_region")
-    return lookup(rows, two_way_distances(lane_distances), LANE).withColumns(
+    return lookup(rows.drop("distance_km", "source"), two_way_distances(lane_distances), LANE).withColumns(
         {
             "distance_km": F.coalesce(F.when(same_region, same_region_km), "distance_km", F.lit(default_km)),
             "source": F.coalesce(F.when(same_region, "same_region"), "source", F.lit("default")),

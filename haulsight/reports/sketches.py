@@ -9,6 +9,7 @@ from haulsight.functions.delivery import is_late
 from haulsight.functions.logic import all_known
 from haulsight.operators.medians import SKETCHES_PER_MERGE
 from haulsight.quality.rules import delivered_only, drop_chrono_violations
+from haulsight.runtime import SKETCH_SETTINGS, checkpoint, default_settings
 from haulsight.schemas import CARRIER_LANE, LANE, MODE_CARRIER
 
 # A quantile is off by at most one row in this many.
@@ -19,11 +20,16 @@ DISTINCT_COUNT_BITS = 14
 TRACKED_ITEMS = 10_000
 
 
+def _sketched(groups: DataFrame) -> DataFrame:
+    with default_settings(groups.sparkSession, SKETCH_SETTINGS):
+        return checkpoint(groups)
+
+
 def cost_ratio_quantiles(orders: DataFrame) -> DataFrame:
     """Per mode and carrier, the median, 90th and 99th percentile of cost as a percentage of order value."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx(cost_ratio_pct(), list(shares.values()), QUANTILE_ACCURACY)
-    return (
+    return _sketched(
         orders.filter(F.isnotnull("freight_cost") & (F.col("order_value") > 0))
         .groupBy(*MODE_CARRIER)
         .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
@@ -34,7 +40,7 @@ def cost_ratio_quantiles(orders: DataFrame) -> DataFrame:
 def monthly_coverage_summaries(orders: DataFrame) -> DataFrame:
     """Per carrier and `order_month`, its `row_count` and HyperLogLog sketches of its `orders` and `lanes`."""
     lane = F.when(all_known(*LANE), F.xxhash64(*LANE))
-    return (
+    return _sketched(
         drop_chrono_violations(orders)
         .groupBy("carrier", month_start().alias("order_month"))
         .agg(

@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     # Recording the Python call site of every expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Spark sorts a task's whole input once it holds sketches for over 128 groups, which takes three times as long.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting. A fixed line end stops the parser from rewriting line breaks inside quoted text.
+# RFC 4180 quoting, with nothing trimmed.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -18,10 +17,13 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace `path` with a folder of CSV files, each with a header. Null is an empty field."""
-    rows.write.mode("overwrite").options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT).csv(path)
+    rows.write.mode("overwrite").options(maxRecordsPerFile=MAX_ROWS_PER_FILE, lineSep="\n", **_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_csv` wrote. Empty fields are null; a wrong header or a bad value fails the job."""
+    """Read CSV files with a header. Empty fields are null; a wrong header or a bad value fails the job."""
+    # The parser must be told the line end, or it rewrites the line breaks inside quoted text.
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header["value"].endswith("\r") else "\n"
     reader = spark.read.schema(schema).options(multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.options(**_DIALECT).csv(path)
+    return reader.options(lineSep=line_end, **_DIALECT).csv(path)

@@ -1,6 +1,6 @@
 """Folders of the CSV files that depots send in, read line by line."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -14,7 +14,7 @@ CSV_LINE_END = "\r\n"
 def lay_out_files(lines: DataFrame, path: str) -> None:
     """Write numbered lines back as files. Each file is a folder of parts, so many tasks can write a large one."""
     parts = (
-        lines.withColumn("depot_file", F.url_encode("file_name"))
+        lines.withColumn("depot_file", F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20")))
         .repartition("depot_file", F.floor(F.col("line_no") / LINES_PER_PART))
         .sortWithinPartitions("depot_file", "line_no")
     )
@@ -23,16 +23,22 @@ def lay_out_files(lines: DataFrame, path: str) -> None:
     )
 
 
+def _unescaped(name: Column, times: int = 1) -> Column:
+    decoded = F.replace(name, F.lit("+"), F.lit("%2B"))
+    for _ in range(times):
+        decoded = F.url_decode(decoded)
+    return F.when(name.contains("%"), decoded).otherwise(name)
+
+
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str, line_end: str | None = None) -> DataFrame:
     """The `file_name` and `line_text` of every line under `path`, as a batch or as a stream.
 
     It takes plain files as well as the folders of `lay_out_files`. By default CR, LF and CRLF all end a line.
     """
     location = F.col("_metadata.file_path")
-    folder = F.regexp_extract(location, "/depot_file=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/[^/]*$", 1)
+    folder = F.substring_index(F.substring_index(location, "/depot_file=", -1), "/", 1)
     # The name was escaped three times: by `lay_out_files`, as a partition value and as part of a URI.
-    laid_out = F.url_decode(F.url_decode(F.url_decode(folder)))
-    plain = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    name = F.when(location.contains("/depot_file="), laid_out).otherwise(plain)
+    laid_out = _unescaped(F.replace(folder, F.lit("__HIVE_DEFAULT_PARTITION__")), times=3)
+    name = F.when(location.contains("/depot_file="), laid_out).otherwise(_unescaped(F.col("_metadata.file_name")))
     lines = reader.text(path, lineSep=line_end, recursiveFileLookup=True)
     return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
