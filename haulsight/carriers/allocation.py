@@ -21,17 +21,17 @@ from haulsight.runtime import checkpoint, checkpoint_and_measure
 from haulsight.schemas import CARRIER_LANE, LANE
 
 MAX_PASSES = 40
-# Tolls keep this share of their last change, which about halves the number of passes.
-MOMENTUM = 0.6
-# The tolls are settled once no load is further than this share from where they should bring it.
-LOAD_TOLERANCE = 0.02
+# Tolls move by this multiple of the plain scaling step, which saves a third of the passes. Below 2 it is stable.
+OVERSHOOT = 1.6
+# The tolls are settled once no load is further than this share of the headroom from where they should bring it.
+LOAD_TOLERANCE = 0.1
 
 
 @dataclass(frozen=True)
 class AllocationTerms:
     """The planning assumptions, which the order data cannot supply.
 
-    A carrier can take `headroom` more than its present volume. A late order costs `late_order_cost` rupees.
+    A carrier can grow by the positive share `headroom`. A late order costs `late_order_cost` rupees.
     A carrier's share of a lane grows e-fold for each `inertia` rupees that it saves per order, so small
     differences move little and no lane falls to a single carrier. A carrier's record on a lane is blended
     with `prior_orders` orders at the rate that its other lanes and the lane's other carriers suggest.
@@ -120,19 +120,17 @@ def _settle_tolls(options: DataFrame, headroom: float) -> tuple[DataFrame, float
     """The demand under the settled tolls, and the share of its shifts that fits every carrier's capacity."""
     load, volume, toll = F.col("load"), F.col("volume"), F.col("toll")
     pressure = F.log(F.greatest(load / (volume * (1 + headroom)), F.lit(0.1)))
-    next_toll = F.greatest(toll + pressure + F.col("change") * MOMENTUM, F.lit(0.0))
-    free = options.select("carrier").distinct().withColumns({"toll": F.lit(0.0), "change": F.lit(0.0)})
-    tolls = Lookup(free, ["carrier"])
+    next_toll = F.greatest(toll + pressure * OVERSHOOT, F.lit(0.0))
+    tolls = Lookup(options.select("carrier").distinct().withColumn("toll", F.lit(0.0)), ["carrier"])
     for _ in range(MAX_PASSES):
         demand = _demand(options, tolls)
-        loads = demand.groupBy("carrier", "toll", "change").agg(
+        loads = demand.groupBy("carrier", "toll").agg(
             F.sum("wanted").alias("load"), F.sum("current_orders").alias("volume")
         )
         tolls = Lookup(
             loads.select(
                 "carrier",
                 next_toll.alias("toll"),
-                (next_toll - toll).alias("change"),
                 F.abs(F.greatest(pressure, -toll)).alias("misfit"),
                 F.when(load > volume, volume * headroom / (load - volume)).alias("fitting_share"),
             ),
@@ -140,7 +138,7 @@ def _settle_tolls(options: DataFrame, headroom: float) -> tuple[DataFrame, float
             misfit=F.coalesce(F.max("misfit"), F.lit(0.0)),
             fitting_share=F.least(F.min("fitting_share"), F.lit(1.0)),
         )
-        if tolls.measures["misfit"] <= LOAD_TOLERANCE:
+        if tolls.measures["misfit"] <= LOAD_TOLERANCE * headroom:
             break
     return demand, tolls.measures["fitting_share"]
 

@@ -52,6 +52,39 @@ def known_carrier_lanes(orders: DataFrame) -> DataFrame:
     return delivered_only(orders).filter(all_known(*CARRIER_LANE)).groupBy(*CARRIER_LANE).agg(*on_time_counts())
 
 
+def carrier_lane_anomalies(orders: DataFrame, min_score: float = 4.0, min_orders: int = 20) -> DataFrame:
+    """Where a carrier is late more often than the rest of a lane, by more than chance explains.
+
+    `z_score` is the gap between the two rates in standard errors; both sides need `min_orders` deliveries. The
+    default limit is high because thousands of pairs are tested at once.
+    """
+    lane, own_orders = Window.partitionBy(*LANE), F.col("total_orders")
+    lane_orders, lane_on_time = F.sum("total_orders").over(lane), F.sum("on_time_orders").over(lane)
+    other_orders, lane_rate = F.col("other_orders"), F.col("lane_rate")
+    gap = F.col("others_percentage") - on_time_percentage()
+    standard_error = F.sqrt(lane_rate * (100 - lane_rate) * (1 / own_orders + F.try_divide(F.lit(1), other_orders)))
+    return (
+        known_carrier_lanes(orders)
+        .withColumns(
+            {
+                "other_orders": lane_orders - own_orders,
+                "others_percentage": percentage(lane_on_time - F.col("on_time_orders"), lane_orders - own_orders),
+                "lane_rate": percentage(lane_on_time, lane_orders),
+            }
+        )
+        .filter(F.least(own_orders, other_orders) >= min_orders)
+        .select(
+            *CARRIER_LANE,
+            "total_orders",
+            on_time_percentage().alias("on_time_percentage"),
+            "others_percentage",
+            (gap * own_orders / 100).alias("excess_late_orders"),
+            F.try_divide(gap, standard_error).alias("z_score"),
+        )
+        .filter(F.col("z_score") >= min_score)
+    )
+
+
 def lane_volume_diversion(
     orders: DataFrame, share: float = 0.5, min_orders: int = 5, targets: ServiceTargets = CONTRACT_TARGETS
 ) -> DataFrame:

@@ -37,6 +37,11 @@ def carrier_lane_otd(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.carrier_lane_otd(tables.raw_shipments(spark, data_dir))
 
 
+def carrier_lane_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carriers that fail on a lane where the others do not, leaving out gaps that could be chance."""
+    return comparison.carrier_lane_anomalies(tables.raw_shipments(spark, data_dir))
+
+
 def late_order_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier-lane pairs ranked by late deliveries, to show how few of them cause most."""
     return comparison.late_order_pareto(tables.raw_shipments(spark, data_dir))

@@ -19,11 +19,6 @@ def promised_days() -> Column:
     return F.datediff("promised_delivery_date", "order_date")
 
 
-def plain_name(column: str) -> Column:
-    """A name without its case and outer spaces, so that a misspelt order is scored like the others."""
-    return F.lower(F.trim(column))
-
-
 def without_outcomes(orders: DataFrame) -> DataFrame:
     """Orders as they were booked. Scoring starts from these, so it cannot see a delivery or a bill."""
     return orders.drop("actual_delivery_date", "freight_cost")

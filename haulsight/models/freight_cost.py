@@ -13,8 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.functions.names import plain_name
 from haulsight.functions.numbers import clamp, shrunk_mean
-from haulsight.models.features import plain_name, without_outcomes
+from haulsight.models.features import without_outcomes
 from haulsight.operators.joins import Lookup
 from haulsight.pricing.distances import with_distance
 from haulsight.quality.rules import DEFAULT_RULES

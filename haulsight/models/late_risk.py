@@ -7,80 +7,88 @@ counts and not over the orders.
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.delivery import is_late
-from haulsight.models.features import plain_name, without_outcomes
+from haulsight.functions.names import plain_name
+from haulsight.models.features import without_outcomes
 from haulsight.pricing.distances import with_distance
 from haulsight.quality.rules import DEFAULT_RULES, delivered_only
 from haulsight.runtime import checkpoint_and_measure
-from haulsight.schemas import LANE
+from haulsight.schemas import CARRIER_LANE
 
-HASHED_FEATURES = 2**17
+HASHED_FEATURES = 2**16
 # The ridge penalty on each weight. A name needs some fifty orders before it gets half of its observed effect.
 RIDGE = 8.0
+MAX_PASSES = 30
 TYPICAL_WEIGHT_KG = 2_000
 
+_CASE = ("shipping_mode", *CARRIER_LANE, "weekday", "weight_doublings")
 
-def _features() -> dict[str, Column]:
-    carrier, origin, destination = map(plain_name, ("carrier", *LANE))
+
+def _with_case(orders: DataFrame) -> DataFrame:
+    """Add what is missing of `_CASE`, the columns in which the model can tell two orders apart."""
     doublings = F.rint(F.log2(F.col("weight_kg") / TYPICAL_WEIGHT_KG))
-    return {
+    return orders.withColumns(
+        {"weekday": F.weekday("order_date"), "weight_doublings": F.when(DEFAULT_RULES.has_usable_weight(), doublings)}
+    )
+
+
+def _with_features(cases: DataFrame, lane_distances: DataFrame) -> DataFrame:
+    carrier, origin, destination = map(plain_name, CARRIER_LANE)
+    features = {
         "by_carrier": carrier,
         "by_mode": plain_name("shipping_mode"),
         "by_origin": origin,
         "by_destination": destination,
         "by_lane": F.concat_ws("|", origin, destination),
         "by_carrier_lane": F.concat_ws("|", carrier, origin, destination),
-        "by_weekday": F.weekday("order_date").cast("string"),
-        "weight_doublings": F.when(DEFAULT_RULES.has_usable_weight(), doublings),
-        "thousand_km": F.col("distance_km") / 1000,
+        "by_weekday": F.col("weekday").cast("string"),
+        "per_doubling": F.col("weight_doublings"),
+        "per_thousand_km": F.col("distance_km") / 1000,
     }
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    return hasher.transform(with_distance(cases, lane_distances).withColumns(features))
 
 
 @dataclass(frozen=True)
 class LateRiskModel:
     """A fitted and stored model, for scoring today's orders and later bookings."""
 
-    pipeline: PipelineModel
+    regression: LogisticRegressionModel
 
     @classmethod
     def train(cls, orders: DataFrame, lane_distances: DataFrame, path: str) -> "LateRiskModel":
         """Learn from the delivered `orders`, each counted once, and replace the model stored at `path`.
 
-        The stored copy is returned, because it has shed the training summary that tasks cannot be sent.
+        The stored copy is returned, because it has shed the training summary, which cannot be sent to tasks.
         """
-        features = _features()
         cases, found = checkpoint_and_measure(
-            with_distance(delivered_only(orders), lane_distances)
-            .withColumns({**features, "label": is_late().cast("double")})
-            .groupBy(*features, "label")
+            _with_case(delivered_only(orders))
+            .groupBy(*_CASE, is_late().cast("double").alias("label"))
             .agg(F.count_distinct("order_id").alias("orders")),
             orders=F.sum("orders"),
         )
-        # Laplace's rule: one featureless case of each outcome keeps the fit defined when history has only one.
+        # Laplace's rule: one blank case of each outcome keeps the fit defined when the history lacks one.
         prior = orders.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS orders")
-        regression = LogisticRegression(
-            weightCol="orders", regParam=RIDGE / (found["orders"] or 1), standardization=False, maxIter=60, tol=1e-4
+        learner = LogisticRegression(
+            weightCol="orders", regParam=RIDGE / (found["orders"] or 1), standardization=False, maxIter=MAX_PASSES
         )
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-        fitted = Pipeline(stages=[hasher, regression]).fit(cases.unionByName(prior, allowMissingColumns=True))
+        fitted = learner.fit(_with_features(cases.unionByName(prior, allowMissingColumns=True), lane_distances))
         fitted.write().overwrite().save(path)
         return cls.load(path)
 
     @classmethod
     def load(cls, path: str) -> "LateRiskModel":
         """The model that `train` stored at `path`."""
-        return cls(PipelineModel.load(path))
+        return cls(LogisticRegressionModel.load(path))
 
     def predict(self, orders: DataFrame, lane_distances: DataFrame) -> DataFrame:
         """Each different order with its `carrier` and `late_probability`."""
-        features = _features()
-        booked = with_distance(without_outcomes(orders), lane_distances).withColumns(features)
-        scored = self.pipeline.transform(booked.select("order_id", "carrier", *features).distinct())
+        cases = _with_case(without_outcomes(orders)).select("order_id", *_CASE).distinct()
+        scored = self.regression.transform(_with_features(cases, lane_distances))
         return scored.select("order_id", "carrier", vector_to_array("probability")[1].alias("late_probability"))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.delivery import delay_days
-from haulsight.models.features import plain_name, promised_days, without_outcomes
+from haulsight.functions.names import plain_name
+from haulsight.models.features import promised_days, without_outcomes
 from haulsight.operators.joins import Lookup
 from haulsight.pricing.distances import with_distance
 from haulsight.quality.rules import delivered_only

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.operators.joins import Lookup
+from haulsight.operators.joins import Lookup, salted_join
 from haulsight.runtime import checkpoint_and_measure
 
 
+def _with_next_edges(paths: DataFrame, edges: Lookup) -> DataFrame:
+    """A hub has both many edges and many paths that end in it, so a shuffle join must be salted."""
+    return edges.join(paths, "inner") if edges.fits_broadcast else salted_join(paths, edges.table, edges.keys)
+
+
 def shortest_paths(sources: DataFrame, edges: DataFrame, with_route: bool = False) -> DataFrame:
     """The shortest path from every `source` to each `node` it can reach: its `length`, `legs` and `route`.
 
@@ -28,7 +33,7 @@ def shortest_paths(sources: DataFrame, edges: DataFrame, with_route: bool = Fals
         *(F.array("source").alias(name) for name in route),
     )
     while True:
-        extended = neighbours.join(paths.filter(~F.col("settled")), "inner").select(
+        extended = _with_next_edges(paths.filter(~F.col("settled")), neighbours).select(
             "source",
             "next_node",
             F.col("length") + F.col("step"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.pricing import audits, bookings, distances
-from haulsight.runtime import checkpoint, output_folder
+from haulsight.runtime import output_folder
 from haulsight.schemas import SHIPMENT_COLUMNS
 from haulsight.sources import tables
 
@@ -15,9 +15,10 @@ def _tariff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def enrich_bookings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give new bookings an order id, a promise, a distance and a price, and write them as orders."""
     booked, levels = tables.bookings(spark, data_dir), tables.service_levels(spark, data_dir)
-    orders = checkpoint(bookings.enrich_bookings(booked, levels, *_tariff(spark, data_dir)))
-    path = f"{output_folder(spark, output, 'enrich_bookings')}/new_orders"
-    tables.write_parquet(orders.select(*SHIPMENT_COLUMNS), path)
+    output = output_folder(spark, output, "enrich_bookings")
+    priced = bookings.enrich_bookings(booked, levels, *_tariff(spark, data_dir))
+    orders = tables.write_parquet(priced, f"{output}/priced_bookings")
+    tables.write_parquet(orders.select(*SHIPMENT_COLUMNS), f"{output}/new_orders")
     return orders.select(
         "booking_no", "order_id", "promised_delivery_date", "distance_km", "rated_cost", "freight_cost"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.operators.sampling import sample_fraction
-from haulsight.quality import audits, depot_lines
+from haulsight.quality import audits, depot_lines, spellings
 from haulsight.quality.cleaning import OrderCleaner, clean_orders
 from haulsight.runtime import output_folder
 from haulsight.sources import depot_files, tables
@@ -72,7 +72,18 @@ def defects_by_carrier_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mode, carrier, region and segment as spelt in the raw orders, with its frequency."""
-    return audits.distinct_values(tables.raw_shipments(spark, data_dir))
+    return spellings.distinct_values(tables.raw_shipments(spark, data_dir))
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that are another spelling of a more frequent one, and how many rows each splits off."""
+    return spellings.name_variants(tables.raw_shipments(spark, data_dir))
+
+
+def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw orders with every name in its usual spelling, so that reports stop counting variants apart."""
+    raw = tables.raw_shipments(spark, data_dir)
+    return spellings.standardize_names(raw, spellings.name_variants(raw))
 
 
 def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:

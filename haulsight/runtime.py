@@ -21,7 +21,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression doubles the time spent building plans.
+    # A refresh generates several hundred classes, and many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # Spark sorts a task's whole input once it holds sketches for over 128 groups, which takes three times as long.

@@ -67,16 +67,11 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 def write_partitioned(rows: DataFrame, path: str, partition: str, keep_others: bool = False) -> DataFrame:
     """Store `rows` in one folder per value of `partition` and return the whole stored table.
 
-    With `keep_others` only the partitions that occur in `rows` are replaced. Rebalancing avoids a file per
-    task and partition, and still splits a large partition over many tasks.
+    With `keep_others` only the partitions that occur in `rows` are replaced. Nothing is shuffled: each task
+    writes a file for each value that it meets, so `partition` should have few values.
     """
-    (
-        rows.hint("rebalance", partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.partitionBy(partition).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from haulsight.carriers import jobs, scorecard
+from haulsight.carriers import comparison, jobs, scorecard
 from haulsight.carriers.allocation import DEFAULT_TERMS, AllocationTerms, allocate
 from tests.building import frame, order, write_tables
 from tests.comparing import assert_same_rows, connect, rows_of
@@ -28,6 +28,20 @@ def test_rates_exactly_on_a_line_are_below_target(spark):
     assert_same_rows(cells, [(75.0, "warning"), (80.0, "below_target"), (85.0, "below_target"), (90.0, "on_target")])
 
 
+def test_a_failing_carrier_is_an_anomaly_but_a_hard_lane_or_a_thin_record_is_not(spark):
+    records = [("Fails", "Easy", 30, 40), ("A", "Easy", 4, 40), ("Thin", "Easy", 3, 3)]
+    records += [("Fails", "Hard", 32, 40), ("A", "Hard", 30, 40)]
+    orders = [
+        order(f"{carrier}{lane}{n}", delay=int(n < late), carrier=carrier, origin_region=lane)
+        for carrier, lane, late, total in records
+        for n in range(total)
+    ]
+
+    found = comparison.carrier_lane_anomalies(frame(spark, orders))
+
+    assert rows_of(found, "carrier", "origin_region") == [("Fails", "Easy")]
+
+
 def adjusted_by_dense_solver(data_dir: str) -> dict[str, float]:
     """Least squares over all carrier and lane effects at once, centred within each connected set of carriers."""
     cells = connect(data_dir).sql("""
