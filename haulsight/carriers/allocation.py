@@ -32,14 +32,15 @@ class AllocationTerms:
     """The planning assumptions, which the order data cannot supply.
 
     A carrier can grow by the positive share `headroom`. A late order costs `late_order_cost` rupees.
-    A carrier's share of a lane grows e-fold for each `inertia` rupees that it saves per order, so small
-    differences move little and no lane falls to a single carrier. A carrier's record on a lane is blended
-    with `prior_orders` orders at the rate that its other lanes and the lane's other carriers suggest.
+    A carrier's share of a lane grows e-fold for each `inertia` times the usual difference between carriers
+    that it saves per order, so small advantages move little and no lane falls to a single carrier. A record
+    on a lane is blended with `prior_orders` orders at the rate that the carrier's other lanes and the lane's
+    other carriers suggest.
     """
 
     headroom: float = 0.2
     late_order_cost: float = 25_000.0
-    inertia: float = 1_000.0
+    inertia: float = 0.6
     prior_orders: int = 20
 
 
@@ -150,8 +151,13 @@ def allocate(options: DataFrame, terms: AllocationTerms = DEFAULT_TERMS) -> Data
     capacity, so the plan is feasible wherever the passes stop. Planned orders are expected values, not whole.
     """
     chance, cost, current = F.col("on_time_probability"), F.col("cost_per_order"), F.col("current_orders")
-    burden = (cost + (1 - chance) * terms.late_order_cost) / terms.inertia
-    demand, fitting_share = _settle_tolls(checkpoint(options.withColumn("burden", burden)), terms.headroom)
+    burden = cost + (1 - chance) * terms.late_order_cost
+    weighed, found = checkpoint_and_measure(
+        options.withColumn("burden", burden - _lane_total(current * burden) / _lane_total(current)),
+        usual_difference=F.greatest(F.sqrt(F.sum(current * F.pow("burden", 2)) / F.sum(current)), F.lit(1.0)),
+    )
+    scaled = weighed.withColumn("burden", F.col("burden") / (terms.inertia * found["usual_difference"]))
+    demand, fitting_share = _settle_tolls(scaled, terms.headroom)
     shift = (F.col("wanted") - current) * fitting_share
     return demand.select(
         *LANE,

@@ -41,12 +41,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     )
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_equal, left, right)), f"found {left}, expected {right}"
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """`result` has the column names, types and rows that DuckDB gives for `statement`."""
     expected = connect(data_dir).sql(statement)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
+    assert result.dtypes == list(zip(expected.columns, types)), f"found {result.dtypes}"
     assert_same_rows(result, expected.fetchall())
