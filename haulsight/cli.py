@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulsight.catalog import Job, all_jobs
 from haulsight.plans.refresh import full_refresh
 from haulsight.runtime import build_session
-from haulsight.schemas import SchemaError
+from haulsight.sources.folders import lies_within
 from haulsight.sources.tables import SHIPMENT_FORMATS, load_shipments, write_parquet
 
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
@@ -28,6 +28,8 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if lies_within(spark, arguments.input, arguments.output):
+        raise ValueError("the input must lie outside the output folder, whose contents are replaced")
     return full_refresh(load_shipments(spark, arguments.input, arguments.format), arguments.output)
 
 
@@ -76,5 +78,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         arguments.action(build_session(arguments.master), arguments).show(arguments.show, truncate=120)
-    except (SchemaError, AnalysisException) as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"haulsight: {error}\n")

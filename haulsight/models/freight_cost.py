@@ -10,7 +10,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsight.functions.names import plain_name
@@ -21,20 +21,23 @@ from haulsight.pricing.distances import with_distance
 from haulsight.quality.rules import DEFAULT_RULES
 from haulsight.runtime import checkpoint
 
-# The terms of a tariff, as SQL.
+# The terms of a tariff, as SQL. A lakh is 100,000 rupees of order value.
 TERMS = ("1.0D", "thousand_km", "thousand_km * tonnes", "tonnes", "lakhs")
+# A bill is a stray, and is not learnt from, if it is more doublings than this from the mode's usual price.
+MAX_DOUBLINGS = 2
 # A carrier's markup is blended with this many bills at par.
 PRIOR_BILLS = 10
 MIN_COST = 1.0
 
-_PRODUCTS = {f"product_{n}": f"{left} * {right}" for n, (left, right) in enumerate(product(TERMS, (*TERMS, "cost")))}
+# The entries of the normal equations, row by row with the right-hand side last.
+_ENTRIES = {f"entry_{n}": f"{left} * {right}" for n, (left, right) in enumerate(product(TERMS, (*TERMS, "cost")))}
 
 
 def _described(orders: DataFrame, lane_distances: DataFrame, *others: Column | str) -> DataFrame:
     return with_distance(orders, lane_distances).select(
         "order_id",
         plain_name("shipping_mode").alias("mode"),
-        plain_name("carrier").alias("carrier"),
+        plain_name("carrier").alias("firm"),
         (F.greatest("distance_km", F.lit(1)) / 1000).alias("thousand_km"),
         F.when(DEFAULT_RULES.has_usable_weight(), F.col("weight_kg") / 1000).alias("tonnes"),
         F.when(F.col("order_value").between(0.01, 1e15), F.col("order_value") / 100_000).alias("lakhs"),
@@ -42,22 +45,53 @@ def _described(orders: DataFrame, lane_distances: DataFrame, *others: Column | s
     )
 
 
-def _least_squares(products: Column) -> Column:
-    """The rates that solve the normal equations, given row by row with the right-hand side last."""
+def _sums(bills: DataFrame) -> DataFrame:
+    """The `_ENTRIES` and totals per mode, carrier and price level, from which stray levels are then removed."""
+    size = F.expr("(thousand_km + 0.1D) * (tonnes + 1)")
+    usual_level = F.percentile("level", 0.5, F.col("bills")).over(Window.partitionBy("mode"))
+    return (
+        bills.withColumn("weight", F.pow(size, -2))
+        .groupBy("mode", "firm", F.rint(F.log2(F.col("cost") / size)).alias("level"))
+        .agg(
+            F.count("*").alias("bills"),
+            F.sum("tonnes").alias("tonnes"),
+            F.sum("lakhs").alias("lakhs"),
+            F.min("cost").alias("lowest"),
+            *(F.expr(f"sum(weight * {entry}) AS {name}") for name, entry in _ENTRIES.items()),
+        )
+        .withColumn("doublings", F.abs(F.col("level") - usual_level))
+        .filter(F.col("doublings") <= MAX_DOUBLINGS)
+    )
+
+
+def _tariff() -> Column:
+    """An aggregate over `_sums`: the least-squares `rates`, the average order and the `lowest` bill."""
     terms = len(TERMS)
 
     @F.pandas_udf("array<double>")
-    def solve(systems: pd.Series) -> pd.Series:
-        matrices = (np.reshape(system, (terms, terms + 1)) for system in systems)
+    def solve(equations: pd.Series) -> pd.Series:
+        matrices = (np.reshape(entries, (terms, terms + 1)) for entries in equations)
         return pd.Series([np.linalg.lstsq(matrix[:, :-1], matrix[:, -1], rcond=1e-12)[0] for matrix in matrices])
 
-    return solve(products)
+    return F.struct(
+        solve(F.array(*map(F.sum, _ENTRIES))).alias("rates"),
+        (F.sum("tonnes") / F.sum("bills")).alias("tonnes"),
+        (F.sum("lakhs") / F.sum("bills")).alias("lakhs"),
+        F.min("lowest").alias("lowest"),
+    ).alias("tariff")
 
 
 def _priced(terms: list[Column]) -> Column:
     return sum(F.get("tariff.rates", place) * term for place, term in enumerate(terms))
 
 
+def _markup() -> Column:
+    """An aggregate over `_sums` with their tariffs. The first equation holds the summed terms and bills."""
+    *terms, billed = map(F.col, list(_ENTRIES)[: len(TERMS) + 1])
+    ratio = clamp(F.coalesce(F.try_divide(billed, _priced(terms)), F.lit(1.0)), 0.25, 4.0)
+    return shrunk_mean(F.sum(ratio * F.col("bills")), F.sum("bills"), 1.0, PRIOR_BILLS).alias("markup")
+
+
 @dataclass(frozen=True)
 class FreightCostModel:
     """The `tariffs` of the modes, the `general` one for other modes, and the carriers' `markups`."""
@@ -71,37 +105,14 @@ class FreightCostModel:
         """Learn from the `orders` with a usable bill, weight and value, each counted once."""
         billed = orders.filter(DEFAULT_RULES.has_usable_bill())
         bills = _described(billed, lane_distances, F.abs("freight_cost").alias("cost"))
-        sums = checkpoint(
-            bills.dropna(subset=["tonnes", "lakhs"])
-            .distinct()
-            .withColumn("weight", F.expr("pow((thousand_km + 0.1D) * (tonnes + 1), -2)"))
-            .groupBy("mode", "carrier")
-            .agg(
-                F.count("*").alias("bills"),
-                F.sum("tonnes").alias("tonnes"),
-                F.sum("lakhs").alias("lakhs"),
-                F.min("cost").alias("lowest"),
-                *(F.expr(f"sum(weight * {term}) AS {name}") for name, term in _PRODUCTS.items()),
-            )
-        )
-        tariff = F.struct(
-            _least_squares(F.array(*map(F.sum, _PRODUCTS))).alias("rates"),
-            (F.sum("tonnes") / F.sum("bills")).alias("tonnes"),
-            (F.sum("lakhs") / F.sum("bills")).alias("lakhs"),
-            F.min("lowest").alias("lowest"),
-        )
-        fitted = checkpoint(
-            sums.rollup("mode").agg(F.grouping("mode").alias("pooled"), F.sum("bills").alias("n"), tariff.alias("tariff"))
-        )
-        by_mode = fitted.filter(F.isnotnull("mode") & (F.col("n") >= min_bills))
-        tariffs = Lookup(by_mode.select("mode", "tariff"), ["mode"])
-
-        # The first equation sets the weighted sums of the terms against the weighted sum of the bills.
-        *terms, billed_sum = map(F.col, list(_PRODUCTS)[: len(TERMS) + 1])
-        ratio = clamp(F.coalesce(F.try_divide(billed_sum, _priced(terms)), F.lit(1.0)), 0.25, 4.0)
-        markup = shrunk_mean(F.sum(ratio * F.col("bills")), F.sum("bills"), 1.0, PRIOR_BILLS)
-        markups = tariffs.join(sums, "inner").groupBy("carrier").agg(markup.alias("markup"))
-        return cls(tariffs, fitted.filter("pooled = 1").select("tariff"), Lookup(markups, ["carrier"]))
+        sums = checkpoint(_sums(bills.dropna(subset=["tonnes", "lakhs"]).distinct()))
+        all_modes = (F.grouping("mode") == 1).alias("all_modes")
+        fitted = checkpoint(sums.rollup("mode").agg(all_modes, F.sum("bills").alias("bills"), _tariff()))
+
+        proven = fitted.filter(F.isnotnull("mode") & (F.col("bills") >= min_bills))
+        tariffs = Lookup(proven.select("mode", "tariff"), ["mode"])
+        markups = Lookup(tariffs.join(sums, "inner").groupBy("firm").agg(_markup()), ["firm"])
+        return cls(tariffs, fitted.filter("all_modes").select("tariff"), markups)
 
     def predict(self, orders: DataFrame, lane_distances: DataFrame, *kept: str) -> DataFrame:
         """Each different order with the `kept` columns and a positive `predicted_cost`.

@@ -1,7 +1,6 @@
 """The building blocks of the larger jobs, each as a job of its own, for inspecting one step's effect."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulsight.functions import costs, dates, delivery
 from haulsight.operators import columns, imputation, sampling, selection

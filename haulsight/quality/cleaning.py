@@ -25,7 +25,7 @@ from haulsight.operators.joins import Lookup
 from haulsight.quality.rules import DEFAULT_RULES, CleaningRules, drop_chrono_violations
 from haulsight.runtime import run_concurrently
 from haulsight.schemas import MODE_CARRIER
-from haulsight.sources.batches import is_complete, write_complete
+from haulsight.sources.folders import is_complete, write_complete
 
 REPAIRABLE = ("customer_segment", "weight_kg", "freight_cost")
 
@@ -91,7 +91,7 @@ class OrderCleaner:
 
     def cost_table(self) -> DataFrame:
         """Per mode and carrier, how its bills divide and what replaces the bad ones."""
-        return self.costs.groups.table.dropna(subset=list(MODE_CARRIER)).select(
+        return self.costs.groups.table.select(
             *MODE_CARRIER,
             *(F.col(f"{kind}_rows").alias(f"{kind}_costs") for kind in GroupMedians.KINDS),
             "group_median",

@@ -12,26 +12,7 @@ from pyspark.sql.types import StructType
 
 from haulsight.operators.joins import Lookup, join_on
 from haulsight.operators.selection import newest_per_key
-
-_MARKER = "_SUCCESS"
-
-
-def _complete_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the completely written folders that match a glob pattern."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/{_MARKER}")
-    file_system = markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [status.getPath().getParent().getName() for status in file_system.globStatus(markers) or []]
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to `path` has run to its end."""
-    return bool(_complete_folders(spark, path))
-
-
-def write_complete(rows: DataFrame, path: str, file_format: str = "parquet", **options: object) -> None:
-    """Replace the folder `path` and mark it complete, even on clusters that turn such markers off."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.save(path, file_format, "overwrite", **options)
+from haulsight.sources.folders import complete_folders, write_complete
 
 
 class BatchTable:
@@ -47,7 +28,7 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, in order."""
-        numbers = (int(name.partition("=")[2]) for name in _complete_folders(self.spark, f"{self.path}/batch=*"))
+        numbers = (int(name.partition("=")[2]) for name in complete_folders(self.spark, f"{self.path}/batch=*"))
         return sorted(number for number in numbers if before is None or number < before)
 
     def next_batch(self) -> int:

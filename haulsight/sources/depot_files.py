@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from haulsight.sources.batches import write_complete
+from haulsight.sources.folders import write_complete
 
 LINES_PER_PART = 500_000
 # The line end that `lay_out_files` writes. Reading with it leaves a lone CR or LF inside its line.

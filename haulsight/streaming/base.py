@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from haulsight.runtime import default_settings
+from haulsight.runtime import default_settings, is_local
 from haulsight.schemas import SHIPMENT_UPDATES, conform
-from haulsight.sources.batches import KeyedTable, is_complete, write_complete
+from haulsight.sources.batches import KeyedTable
+from haulsight.sources.folders import is_complete, write_complete
 
 # Most jobs must recognise a copy however late it comes, so their state lives on disk and not on the heap.
 STATE_SETTINGS = {
@@ -23,6 +24,12 @@ STATE_SETTINGS = {
 }
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never merged, and Spark's default of 200 is far too many for one machine."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_SETTINGS | (one_per_core if is_local(spark) else {})
+
+
 class StreamJob(ABC):
     """A job that follows the files in a landing folder and keeps its tables and its progress under `output`."""
 
@@ -65,7 +72,7 @@ class StreamJob(ABC):
         reader = self.spark.readStream
         source = self.source(reader.option("maxFilesPerTrigger", max_files) if max_files else reader, landing)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, _stream_settings(self.spark)):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/progress/{name}")
                 for name, writer in self.writers(source).items()

@@ -19,6 +19,7 @@ SEGMENTS = ["Manufacturing", "Manufacturing", "Retail", "Retail", "Pharma", "Toy
 VALUES = [None, math.nan, 0.0, -0.0, -5_000.0, 80_000.0, 1_234.7]
 WEIGHTS = [None, math.nan, 0.0, -3.0, 50_000.0, 50_000.01, 4e6]
 COSTS = [None, math.nan, 0.0, -750.0, 8_000.0, 123.47, 1e6, -1e6, 1_000_000.01, -3e6]
+ODD_FIELDS = ["", "2026-02-30", "2026-03-01 23:59:59", "2026-03-01 24:00:00", "2026-3-01", "1e3", "5.", " 5", "٥", "-0"]
 SERVICE_LEVELS = [("Standard", 5), ("Express", 2), ("Same Day", 0), ("Unused", 9)]
 RATE_CARDS = [("Standard", 1.5, 0.002, None), ("Express", 3.0, 0.004, 50.0), ("Same Day", 40.0, 6.0, 5_000.0)]
 LANE_DISTANCES = [
@@ -86,8 +87,7 @@ def _messages(random: Random, count: int) -> list[dict]:
 def _line(random: Random, row: dict) -> str:
     fields = ["" if row[name] is None else str(row[name]).replace("nan", "NaN") for name in SHIPMENT_COLUMNS]
     if random.random() < 0.3:
-        bad = ["", "2026-02-30", "2026-03-01 23:59:59", "2026-03-01 24:00:00", "2026-3-01", "1e3", "5.", " 5", "٥", "-0"]
-        fields[random.randrange(len(fields))] = random.choice(bad)
+        fields[random.randrange(len(fields))] = random.choice(ODD_FIELDS)
     text = io.StringIO()
     csv.writer(text, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator="").writerow(fields)
     line = text.getvalue().replace("\n", " ")

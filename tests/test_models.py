@@ -76,6 +76,16 @@ def test_cost_estimate_more_than_halves_the_error_of_the_group_median(spark, dat
     assert (future.predicted_cost / future.bill - 1).abs().median() <= (simple / future.bill - 1).abs().median() / 2
 
 
+def test_cost_estimate_recovers_a_tariff_despite_stray_bills(spark, tmp_path):
+    bills = [order(kg, weight_kg=float(kg), freight_cost=1_500.0 + 2 * kg) for kg in range(100, 5_000, 100)]
+    strays = [order("high", freight_cost=1_000_000.0), order("low", freight_cost=0.5)]
+    unbilled = order("unbilled", weight_kg=2_250.0, freight_cost=None)
+
+    estimates = jobs.freight_cost_estimate(spark, write_tables(tmp_path, raw_shipments=[*bills, *strays, unbilled]))
+
+    assert rows_of(estimates) == [("unbilled", "needs_estimate", pytest.approx(6_000.0))]
+
+
 @pytest.mark.parametrize("job", SCORING_JOBS)
 def test_every_order_is_scored_once_however_odd(spark, awkward_dir, job):
     orders, scored = history(awkward_dir), rows_of(job(spark, awkward_dir))
