@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from haulsight.functions import costs, dates, delivery
+from haulsight.functions import costs, dates, delivery, sqlite_dates
 from haulsight.operators import columns, imputation, sampling, selection
 from haulsight.pricing import bookings, tariff
 from haulsight.quality import rules
@@ -17,7 +17,7 @@ from haulsight.sources import csv_files, tables
 MODES_BY_SPEED = ("Same Day", "Express", "Standard", "Freight/LTL")
 
 MODE_MIX = """
-WITH volumes AS (SELECT customer_segment, shipping_mode, count(*) AS total_orders FROM {freight_orders} GROUP BY ALL)
+WITH volumes AS (SELECT customer_segment, shipping_mode, count(*) AS total_orders FROM freight_orders GROUP BY ALL)
 SELECT *, 100 * total_orders / sum(total_orders) OVER (PARTITION BY customer_segment) AS segment_share_pct
 FROM volumes
 """
@@ -51,7 +51,8 @@ def replace_table(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str = MODE_MIX) -> DataFrame:
-    """Run SQL on the cleaned orders, which it calls `{freight_orders}`; by default each segment's mix of modes."""
+    """Run a query on the cleaned orders, which it calls `freight_orders`; by default each segment's mix of modes."""
+    sqlite_dates.register_sqlite_dates(spark)
     return standing.run_sql(clean_orders(load_shipments(spark, data_dir)), statement)
 
 

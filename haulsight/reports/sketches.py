@@ -9,7 +9,7 @@ from haulsight.functions.delivery import is_late
 from haulsight.functions.logic import all_known
 from haulsight.operators.medians import SKETCHES_PER_MERGE
 from haulsight.quality.rules import delivered_only, drop_chrono_violations
-from haulsight.runtime import SKETCH_SETTINGS, checkpoint, default_settings
+from haulsight.runtime import SKETCH_SETTINGS, checkpoint, checkpoint_and_measure, default_settings
 from haulsight.schemas import CARRIER_LANE, LANE, MODE_CARRIER
 
 # A quantile is off by at most one row in this many.
@@ -78,14 +78,17 @@ def late_hotspots(orders: DataFrame, min_share: float = 0.0015) -> DataFrame:
         F.to_json(F.struct(*CARRIER_LANE)).alias("pair"),
         F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("part"),
     )
-    parts = items.groupBy("part").agg(
-        F.count("*").alias("late"), F.expr(f"approx_top_k_accumulate(pair, {TRACKED_ITEMS})").alias("sketch")
+    sketch = F.expr(f"approx_top_k_accumulate(pair, {TRACKED_ITEMS})")
+    parts, found = checkpoint_and_measure(
+        items.groupBy("part").agg(F.count("*").alias("late"), sketch.alias("sketch")), late=F.sum("late")
     )
-    whole = parts.agg(F.sum("late").alias("late"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"))
+    if not found["late"]:
+        return late.limit(0).withColumn("approx_late_orders", F.lit(0).cast("long"))
+
+    merged = f"approx_top_k_combine(sketch, {TRACKED_ITEMS})"
     return (
-        whole.filter(F.col("late") > 0)
-        .select("late", F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_ITEMS})")))
-        .filter(F.col("count") >= F.col("late") * min_share)
+        parts.selectExpr(f"inline(approx_top_k_estimate({merged}, {TRACKED_ITEMS}))")
+        .filter(F.col("count") >= found["late"] * min_share)
         .select(F.from_json("item", late.schema).alias("pair"), F.col("count").alias("approx_late_orders"))
         .select("pair.*", "approx_late_orders")
     )

@@ -18,8 +18,9 @@ LABELS = ("label_1", "label_2")
 
 
 def run_sql(orders: DataFrame, statement: str) -> DataFrame:
-    """Run Spark SQL in which `{freight_orders}` stands for `orders`."""
-    return orders.sparkSession.sql(statement, freight_orders=orders)
+    """Run a Spark SQL query in which `freight_orders` means `orders`, whatever the catalog holds by that name."""
+    query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return orders.sparkSession.sql(f"WITH freight_orders AS (TABLE {{orders}}) ({query}\n)", orders=orders)
 
 
 @dataclass(frozen=True)

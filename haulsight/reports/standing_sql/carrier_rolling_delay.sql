@@ -5,7 +5,7 @@ WITH months AS (
         carrier,
         trunc(order_date, 'month') AS month,
         avg(datediff(actual_delivery_date, promised_delivery_date)) AS delay
-    FROM {freight_orders}
+    FROM freight_orders
     WHERE actual_delivery_date >= order_date
     GROUP BY ALL
 )

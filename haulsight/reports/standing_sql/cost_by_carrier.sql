@@ -4,5 +4,5 @@ SELECT
     carrier,
     round(round(avg(try_divide(100 * freight_cost, order_value)), 8), 2) AS avg_freight_cost_pct,
     round(round(avg(freight_cost), 8), 2) AS avg_freight_cost_inr
-FROM {freight_orders}
+FROM freight_orders
 GROUP BY ALL

@@ -6,5 +6,5 @@ SELECT
     round(round(avg(freight_cost), 8), 2) AS avg_freight_cost_inr,
     round(round(avg(order_value), 8), 2) AS avg_order_value_inr,
     count(*) AS total_orders
-FROM {freight_orders}
+FROM freight_orders
 GROUP BY ALL

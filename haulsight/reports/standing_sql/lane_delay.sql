@@ -4,6 +4,6 @@ SELECT
     destination_region,
     round(avg(datediff(actual_delivery_date, promised_delivery_date)), 2) AS avg_delay_days,
     count(*) AS total_orders
-FROM {freight_orders}
+FROM freight_orders
 WHERE actual_delivery_date >= order_date
 GROUP BY ALL

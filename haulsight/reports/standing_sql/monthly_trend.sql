@@ -3,5 +3,5 @@ SELECT
     date_format(trunc(order_date, 'month'), 'yyyy-MM') AS order_month,
     count(*) AS total_orders,
     round(avg(datediff(actual_delivery_date, promised_delivery_date)), 2) AS avg_delay_days
-FROM {freight_orders}
+FROM freight_orders
 GROUP BY trunc(order_date, 'month')

@@ -4,6 +4,6 @@ SELECT
     count(*) AS total_orders,
     count_if(actual_delivery_date <= promised_delivery_date) AS on_time_orders,
     round(100 * on_time_orders / total_orders, 2) AS on_time_percentage
-FROM {freight_orders}
+FROM freight_orders
 WHERE actual_delivery_date >= order_date
 GROUP BY carrier

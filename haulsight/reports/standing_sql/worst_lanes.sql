@@ -6,7 +6,7 @@ WITH worst AS (
         destination_region,
         avg(datediff(actual_delivery_date, promised_delivery_date)) AS delay,
         count(*) AS total_orders
-    FROM {freight_orders}
+    FROM freight_orders
     WHERE actual_delivery_date >= order_date
     GROUP BY ALL
     ORDER BY delay DESC, origin_region NULLS LAST, destination_region NULLS LAST

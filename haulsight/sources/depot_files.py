@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from haulsight.functions.csv_text import matches
 from haulsight.sources.folders import write_complete
 
 LINES_PER_PART = 500_000
@@ -11,23 +12,25 @@ LINES_PER_PART = 500_000
 CSV_LINE_END = "\r\n"
 
 
+def _folder_name(file_name: Column) -> Column:
+    """The name itself if every file system takes it unescaped, or else `~` and its URL-safe Base64."""
+    encoded = F.translate(F.base64(file_name.cast("binary")), "+/=\r\n", "-_")
+    return F.when(matches(file_name, r"[\w.-]+"), file_name).otherwise(F.concat(F.lit("~"), encoded))
+
+
+def _file_name(folder_name: Column) -> Column:
+    decoded = F.unbase64(F.translate(folder_name, "-_~", "+/")).cast("string")
+    return F.when(folder_name.startswith("~"), decoded).otherwise(folder_name)
+
+
 def lay_out_files(lines: DataFrame, path: str) -> None:
     """Write numbered lines back as files. Each file is a folder of parts, so many tasks can write a large one."""
     parts = (
-        lines.withColumn("depot_file", F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20")))
+        lines.select(_folder_name(F.col("file_name")).alias("depot_file"), "line_no", "line_text")
         .repartition("depot_file", F.floor(F.col("line_no") / LINES_PER_PART))
         .sortWithinPartitions("depot_file", "line_no")
     )
-    write_complete(
-        parts.select("depot_file", "line_text"), path, "text", partitionBy="depot_file", lineSep=CSV_LINE_END
-    )
-
-
-def _unescaped(name: Column, times: int = 1) -> Column:
-    decoded = F.replace(name, F.lit("+"), F.lit("%2B"))
-    for _ in range(times):
-        decoded = F.url_decode(decoded)
-    return F.when(name.contains("%"), decoded).otherwise(name)
+    write_complete(parts.drop("line_no"), path, "text", partitionBy="depot_file", lineSep=CSV_LINE_END)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str, line_end: str | None = None) -> DataFrame:
@@ -37,8 +40,8 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, line_end:
     """
     location = F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(location, "/depot_file=", -1), "/", 1)
-    # The name was escaped three times: by `lay_out_files`, as a partition value and as part of a URI.
-    laid_out = _unescaped(F.replace(folder, F.lit("__HIVE_DEFAULT_PARTITION__")), times=3)
-    name = F.when(location.contains("/depot_file="), laid_out).otherwise(_unescaped(F.col("_metadata.file_name")))
+    # Spark reports a file's name as in a URI, where a plus sign is not a space.
+    plain = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.when(location.contains("/depot_file="), _file_name(folder)).otherwise(plain)
     lines = reader.text(path, lineSep=line_end, recursiveFileLookup=True)
     return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))

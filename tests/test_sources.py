@@ -90,7 +90,7 @@ def test_exactly_the_real_days_are_dates(spark):
 
 def test_depot_files_keep_their_names_and_lines(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(depot_files, "LINES_PER_PART", 2)
-    names = ["a.csv", "", "_a b+c%20.csv", "डिपो/*.csv"]
+    names = ["a.csv", "", "_a b+c%20.csv", "~डिपो/*?" * 9]
     lines = [(name, n, text) for name in names for n, text in enumerate(["x", "", "a\rb\r", "c\nd", "x"])]
     depot_files.lay_out_files(frame(spark, lines, EXPORT_LINES), str(tmp_path / "restored"))
     (tmp_path / "sent 1+1%.csv").write_bytes(b"plain\r\n")
