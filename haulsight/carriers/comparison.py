@@ -53,7 +53,7 @@ def known_carrier_lanes(orders: DataFrame) -> DataFrame:
 
 
 def carrier_lane_anomalies(orders: DataFrame, min_score: float = 4.0, min_orders: int = 20) -> DataFrame:
-    """Where a carrier is late more often than the rest of a lane, by more than chance explains.
+    """Where a carrier is late more often than the rest of a lane, by more than chance explains, clearest first.
 
     `z_score` is the gap between the two rates in standard errors; both sides need `min_orders` deliveries. The
     default limit is high because thousands of pairs are tested at once.
@@ -82,6 +82,7 @@ def carrier_lane_anomalies(orders: DataFrame, min_score: float = 4.0, min_orders
             F.try_divide(gap, standard_error).alias("z_score"),
         )
         .filter(F.col("z_score") >= min_score)
+        .orderBy(*highest_first("z_score", CARRIER_LANE))
     )
 
 

@@ -22,6 +22,8 @@ from haulsight.schemas import LANE
 TOLERANCE_POINTS = 0.005
 # Floating-point sums cannot shrink the residual much below this share of where it started.
 SMALLEST_RESIDUAL = 1e-12
+# Exact arithmetic would need at most one step per carrier. A well-linked network needs about a dozen in all.
+STEPS_PER_CARRIER = 10
 
 
 def _excess_over_lane(value: Column) -> Column:
@@ -50,6 +52,7 @@ def _with_product(cells: DataFrame, state: Lookup, update: dict[str, Column]) ->
 
 
 def _step(length: float, momentum: float) -> dict[str, Column]:
+    """Move the effects by `length` along a new `direction`, whose product with the matrix is its `response`."""
     direction = F.col("residual") / F.col("total_orders") + F.col("direction") * momentum
     response = F.col("product") + F.col("response") * momentum
     return {
@@ -81,12 +84,14 @@ def _carrier_effects(cells: DataFrame, tolerance: float) -> DataFrame:
     # However weakly the carriers are linked, no effect is off by more than the residual times their number.
     goal = max(tolerance / carriers, SMALLEST_RESIDUAL * state.measures["unexplained"])
     length, momentum = 1.0, 0.0
-    while state.measures["unexplained"] > goal:
+    for _ in range(STEPS_PER_CARRIER * carriers):
+        if state.measures["unexplained"] <= goal:
+            return state.table
         energy = state.measures["energy"]
         length = energy / (state.measures["curvature"] - momentum * energy / length)
         state = _with_product(cells, state, _step(length, momentum))
         momentum = state.measures["energy"] / energy
-    return state.table
+    raise ArithmeticError(f"the carrier effects did not settle to within {tolerance} points")
 
 
 def lane_adjusted_otd(orders: DataFrame, tolerance: float = TOLERANCE_POINTS) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulsight.catalog import Job, all_jobs
 from haulsight.plans.refresh import full_refresh
 from haulsight.runtime import build_session
-from haulsight.sources.folders import lies_within
-from haulsight.sources.tables import SHIPMENT_FORMATS, load_shipments, write_parquet
+from haulsight.sources.tables import SHIPMENT_FORMATS, write_parquet
 
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 _OPTION_HELP = {
@@ -28,9 +27,7 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if lies_within(spark, arguments.input, arguments.output):
-        raise ValueError("the input must lie outside the output folder, whose contents are replaced")
-    return full_refresh(load_shipments(spark, arguments.input, arguments.format), arguments.output)
+    return full_refresh(spark, arguments.input, arguments.output, arguments.format)
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

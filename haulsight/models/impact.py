@@ -17,6 +17,8 @@ from haulsight.quality.rules import delivered_only
 from haulsight.runtime import checkpoint_and_measure
 from haulsight.schemas import LANE
 
+ACCOUNT = ("customer_segment", *LANE)
+
 
 def _sum_where(condition: Column, value: Column | str) -> Column:
     return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value).otherwise(0))
@@ -94,14 +96,13 @@ def margin_erosion(
 
 def _account_months(cleaned: DataFrame) -> DataFrame:
     """Each month in which an account had a delivery: whether one `was_late`, and whether the account `lapsed`."""
-    account = ["customer_segment", *LANE]
     months, found = checkpoint_and_measure(
         cleaned.filter(all_known(*LANE))
-        .groupBy(*account, month_index().alias("month"))
+        .groupBy(*ACCOUNT, month_index().alias("month"))
         .agg(F.count_distinct("order_id").alias("orders"), F.bool_or(is_late()).alias("was_late")),
         last_month=F.max("month"),
     )
-    next_active = F.lead("month").over(Window.partitionBy(*account).orderBy("month"))
+    next_active = F.lead("month").over(Window.partitionBy(*ACCOUNT).orderBy("month"))
     outcomes = months.withColumn("lapsed", ~next_active.eqNullSafe(F.col("month") + 1))
     return outcomes.filter(F.isnotnull("was_late") & (F.col("month") < F.lit(found["last_month"])))
 

@@ -13,6 +13,7 @@ from haulsight.models.lane_clusters import cluster_lanes, lane_profiles
 from haulsight.models.late_risk import LateRiskModel
 from haulsight.models.transit_time import TransitTimeModel
 from haulsight.models.volume_forecast import forecast_daily_volume
+from haulsight.quality import spellings
 from haulsight.quality.cleaning import clean_orders
 from haulsight.quality.rules import DEFAULT_RULES
 from haulsight.runtime import output_folder
@@ -70,4 +71,7 @@ def margin_erosion_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment, how much more often its business on a lane pauses after a late delivery."""
-    return impact.churn_risk(clean_orders(tables.raw_shipments(spark, data_dir), ["customer_segment"]))
+    orders = clean_orders(tables.raw_shipments(spark, data_dir), ["customer_segment"])
+    # Each misspelling would pass for an account that orders once and never returns.
+    variants = spellings.name_variants(orders, impact.ACCOUNT)
+    return impact.churn_risk(spellings.standardize_names(orders, variants, impact.ACCOUNT))

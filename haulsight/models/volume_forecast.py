@@ -40,6 +40,8 @@ def _network_week(history_days: int, recent_orders: float, weekday_orders: list[
 
 def forecast_daily_volume(orders: DataFrame, start: date, days: int) -> DataFrame:
     """The `predicted_orders` of every known carrier on `days` days from `start`, from earlier orders alone."""
+    if days < 1:
+        raise ValueError(f"days must be at least 1, not {days}")
     age = F.datediff(F.lit(start), "order_date") - 1
     past = drop_chrono_violations(orders).filter(F.isnotnull("carrier") & (F.col("order_date") < start))
     by_weekday = (F.when(F.col("age") % 7 == slot, _faded_orders(RHYTHM_MEMORY)).otherwise(0.0) for slot in range(7))

@@ -9,7 +9,8 @@ from haulsight.sources import tables
 
 def full_refresh_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the raw orders and publish the file, the table, eight reports and six dashboard datasets."""
-    return refresh.full_refresh(tables.raw_shipments(spark, data_dir), output_folder(spark, output, "full_refresh"))
+    source = tables.location(data_dir, "raw_shipments")
+    return refresh.full_refresh(spark, source, output_folder(spark, output, "full_refresh"))
 
 
 def replace_orders_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

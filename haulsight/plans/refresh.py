@@ -23,8 +23,9 @@ from haulsight.quality.audits import write_cleaned
 from haulsight.quality.cleaning import OrderCleaner
 from haulsight.reports.dashboard import publish_dashboard
 from haulsight.reports.standing import headlines, publish_reports
-from haulsight.runtime import run_concurrently
+from haulsight.runtime import output_folder, run_concurrently
 from haulsight.sources.csv_files import write_csv
+from haulsight.sources.folders import lies_within
 from haulsight.sources.tables import ORDERS_TABLE, load_shipments, replace_table, write_parquet
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,8 @@ FROM IDENTIFIER(:table)
 GROUP BY trunc(order_date, 'month')
 """
 
+_FOLDERS = (ORDERS_TABLE, "cleaned_csv", "reports", "headlines", "panels", "manifest")
+
 Outputs = Mapping[str, DataFrame]
 
 
@@ -82,12 +85,21 @@ def _publish_panels(orders: DataFrame, output: str) -> Outputs:
     return {panel.name: rows for panel, rows in panels.items()}
 
 
-def full_refresh(raw: DataFrame, output: str) -> DataFrame:
-    """Publish all outputs from one cleaning of `raw`, and return the manifest."""
+def _read_input(spark: SparkSession, source: str, file_format: str) -> DataFrame:
+    """CSV is first copied to Parquet: it is then parsed only once, and a bad value is found before anything is lost."""
+    raw = load_shipments(spark, source, file_format)
+    return write_parquet(raw, output_folder(spark, None, "parsed_orders")) if file_format == "csv" else raw
+
+
+def full_refresh(spark: SparkSession, source: str, output: str, file_format: str = "parquet") -> DataFrame:
+    """Publish all outputs from one cleaning of the raw orders at `source`, and return the manifest."""
+    if any(lies_within(spark, source, f"{output}/{folder}") for folder in _FOLDERS):
+        raise ValueError(f"{source} is one of the outputs, and would be replaced while it is read")
+    raw = _read_input(spark, source, file_format)
     write_parquet(_manifest({"table": {ORDERS_TABLE: raw}}).limit(0), f"{output}/manifest")
     orders = load_orders_table(raw, output)
     file, reports, panels = run_concurrently(
-        raw.sparkSession,
+        spark,
         [
             lambda: _publish_file(orders, output),
             lambda: _publish_reports(orders, output),

@@ -13,10 +13,14 @@ def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return file_system, file_system.makeQualified(given)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from the root."""
+    return _located(spark, path)[1].toString()
+
+
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether `path` is `folder` or something inside it."""
-    inner, outer = (f"{_located(spark, location)[1].toString()}/" for location in (path, folder))
-    return inner.startswith(outer)
+    return f"{full_path(spark, path)}/".startswith(f"{full_path(spark, folder)}/")
 
 
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:

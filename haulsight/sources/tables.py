@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from haulsight import schemas
 from haulsight.sources.csv_files import read_csv
+from haulsight.sources.folders import full_path
 
 ORDERS_TABLE = "freight_orders"
 SHIPMENT_FORMATS = ("parquet", "orc", "csv")
@@ -19,13 +20,18 @@ def load_shipments(spark: SparkSession, path: str, file_format: str = "parquet")
     return schemas.conform(spark.read.format(file_format).load(path), schemas.SHIPMENTS)
 
 
+def location(data_dir: str, table: str) -> str:
+    """Where a data folder holds an input table."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return schemas.conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), schema)
+    return schemas.conform(spark.read.parquet(location(data_dir, name)), schema)
 
 
 def raw_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders before cleaning. Rows with the same `order_id` are copies."""
-    return load_shipments(spark, f"{data_dir}/raw_shipments.parquet")
+    return load_shipments(spark, location(data_dir, "raw_shipments"))
 
 
 def shipment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +83,6 @@ def write_partitioned(rows: DataFrame, path: str, partition: str, keep_others: b
 
 def replace_table(rows: DataFrame, path: str, name: str = ORDERS_TABLE) -> DataFrame:
     """Create or wholly replace the catalog table `name`, stored at `path`, and return it."""
-    rows.write.format("parquet").mode("overwrite").option("path", path).saveAsTable(name)
+    # The catalog would take a relative path to lie in the warehouse folder.
+    rows.write.saveAsTable(name, "parquet", "overwrite", path=full_path(rows.sparkSession, path))
     return rows.sparkSession.table(name)

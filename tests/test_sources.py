@@ -15,6 +15,7 @@ from tests.building import frame, order
 from tests.comparing import assert_same_rows, rows_of
 
 ODD_TEXTS = ["".join(parts) for parts in product(['"', ",", "\n", "\r", "\\", " ", "#", "é", "\t"], repeat=3)]
+ODD_TEXTS += ["\0", "a\0b", "\0\0\"", "\ufeffa", "a\u2028b", "\x85", "NULL", "NaN", "\\N", "long " * 2_000]
 LINE = "O1,2026-01-02,Standard,A,North,South,10.5,2,Retail,2026-01-07,,-3"
 
 
