@@ -20,6 +20,8 @@ DATE = rf"(?!0000)(?:\d{{4}}-{_DAY_OF_ANY_YEAR}|{_LEAP_YEAR}-02-29)(?: {_TIME})?
 AMOUNT = r"-?\d++(?:\.\d++)?|NaN"
 # A field is quoted, with inner quotes doubled, or holds neither quote nor comma.
 ANY_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+# The options with which Spark's CSV parser knows no escape but the doubled quote.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -40,4 +42,4 @@ def has_fields(line: Column, fields: Iterable[str]) -> Column:
 
 def split_fields(line: Column, names: Iterable[str]) -> Column:
     """The fields of a well-formed line as a struct of untrimmed text. An empty field, quoted or not, is null."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    return F.from_csv(line, ", ".join(f"{name} string" for name in names), DOUBLED_QUOTES)

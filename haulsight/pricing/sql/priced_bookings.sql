@@ -14,8 +14,8 @@ SELECT
     ) AS price
 FROM (
     SELECT * REPLACE (
-        if(isnan(order_value), NULL, order_value) AS order_value,
-        if(isnan(weight_kg), NULL, weight_kg) AS weight_kg
+        if(order_value::VARCHAR LIKE '%nan', NULL, order_value) AS order_value,
+        if(weight_kg::VARCHAR LIKE '%nan', NULL, weight_kg) AS weight_kg
     )
     FROM bookings
 ) AS booked

@@ -16,7 +16,7 @@ from haulsight.schemas import CARRIER_LANE, LANE, MODE_CARRIER
 QUANTILE_ACCURACY = 2_000
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_COUNT_BITS = 14
-# The count of a frequent item is off by at most 3.5 rows in this many.
+# A sketch of this size miscounts an item by under 0.022% of the rows, and may omit one of twice that size.
 TRACKED_ITEMS = 10_000
 
 
@@ -70,25 +70,23 @@ def carrier_coverage(summaries: DataFrame) -> DataFrame:
 def late_hotspots(orders: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The carrier-lane pairs estimated to hold at least `min_share` of all late deliveries.
 
-    Estimates come from a frequent-items sketch and are within 0.04% of all late deliveries. The sketches are
-    merged in two levels, so no task receives one from every input partition.
+    Estimates come from frequent-items sketches and are within 0.05% of all late deliveries. There is one
+    sketch for every `SKETCHES_PER_MERGE` input partitions, and their counts are added up.
     """
     late = delivered_only(orders).filter(is_late()).select(*CARRIER_LANE)
     items = late.select(
         F.to_json(F.struct(*CARRIER_LANE)).alias("pair"),
         F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("part"),
     )
-    sketch = F.expr(f"approx_top_k_accumulate(pair, {TRACKED_ITEMS})")
+    frequent = F.expr(f"approx_top_k(pair, {TRACKED_ITEMS}, {TRACKED_ITEMS})")
     parts, found = checkpoint_and_measure(
-        items.groupBy("part").agg(F.count("*").alias("late"), sketch.alias("sketch")), late=F.sum("late")
+        items.groupBy("part").agg(F.count("*").alias("late"), frequent.alias("frequent")),
+        notable=F.sum("late") * min_share,
     )
-    if not found["late"]:
-        return late.limit(0).withColumn("approx_late_orders", F.lit(0).cast("long"))
-
-    merged = f"approx_top_k_combine(sketch, {TRACKED_ITEMS})"
     return (
-        parts.selectExpr(f"inline(approx_top_k_estimate({merged}, {TRACKED_ITEMS}))")
-        .filter(F.col("count") >= found["late"] * min_share)
-        .select(F.from_json("item", late.schema).alias("pair"), F.col("count").alias("approx_late_orders"))
+        parts.select(F.inline("frequent"))
+        .groupBy(F.from_json("item", late.schema).alias("pair"))
+        .agg(F.sum("count").alias("approx_late_orders"))
+        .filter(F.col("approx_late_orders") >= F.lit(found["notable"]))
         .select("pair.*", "approx_late_orders")
     )

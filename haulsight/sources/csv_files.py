@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from haulsight.functions.csv_text import DOUBLED_QUOTES
+
 # RFC 4180 quoting, with nothing trimmed.
-_DIALECT = {
+_DIALECT = DOUBLED_QUOTES | {
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
