@@ -111,10 +111,9 @@ def carrier_options(
 
 def _demand(options: DataFrame, tolls: Lookup) -> DataFrame:
     """The options with the orders that each lane `wanted` to give them under `tolls`."""
-    penalty = F.col("burden") + F.col("toll")
-    appeal = F.col("current_orders") * F.exp(F.min(penalty).over(Window.partitionBy(*LANE)) - penalty)
-    wanted = _lane_total("current_orders") * F.col("appeal") / _lane_total("appeal")
-    return tolls.join(options).withColumn("appeal", appeal).withColumn("wanted", wanted)
+    # The limits only keep the exponential finite and above zero.
+    appeal = F.col("current_orders") * F.exp(-clamp(F.col("burden") + F.col("toll"), -200.0, 200.0))
+    return tolls.join(options).withColumn("wanted", F.col("lane_orders") * appeal / _lane_total(appeal))
 
 
 def _settle_tolls(options: DataFrame, headroom: float) -> tuple[DataFrame, float]:
@@ -152,8 +151,9 @@ def allocate(options: DataFrame, terms: AllocationTerms = DEFAULT_TERMS) -> Data
     """
     chance, cost, current = F.col("on_time_probability"), F.col("cost_per_order"), F.col("current_orders")
     burden = cost + (1 - chance) * terms.late_order_cost
+    above_lane_mean = burden - _lane_total(current * burden) / _lane_total(current)
     weighed, found = checkpoint_and_measure(
-        options.withColumn("burden", burden - _lane_total(current * burden) / _lane_total(current)),
+        options.withColumns({"burden": above_lane_mean, "lane_orders": _lane_total(current)}),
         usual_difference=F.greatest(F.sqrt(F.sum(current * F.pow("burden", 2)) / F.sum(current)), F.lit(1.0)),
     )
     scaled = weighed.withColumn("burden", F.col("burden") / (terms.inertia * found["usual_difference"]))
@@ -164,7 +164,7 @@ def allocate(options: DataFrame, terms: AllocationTerms = DEFAULT_TERMS) -> Data
         "carrier",
         "current_orders",
         (current + shift).alias("planned_orders"),
-        ((current + shift) / _lane_total(current)).alias("planned_share"),
+        ((current + shift) / F.col("lane_orders")).alias("planned_share"),
         "on_time_probability",
         "cost_per_order",
         (shift * chance).alias("on_time_change"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haulsight.operators.joins import Lookup, lookup
 from haulsight.runtime import checkpoint
 
-MAX_ROWS_PER_WINDOW = 1_000_000
+MAX_ROWS_PER_WINDOW = 20_000
 
 
 def _windowed(

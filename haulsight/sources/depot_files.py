@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamReader
 from haulsight.functions.csv_text import matches
 from haulsight.sources.folders import write_complete
 
-LINES_PER_PART = 500_000
 # The line end that `lay_out_files` writes. Reading with it leaves a lone CR or LF inside its line.
 CSV_LINE_END = "\r\n"
 
@@ -27,7 +26,7 @@ def lay_out_files(lines: DataFrame, path: str) -> None:
     """Write numbered lines back as files. Each file is a folder of parts, so many tasks can write a large one."""
     parts = (
         lines.select(_folder_name(F.col("file_name")).alias("depot_file"), "line_no", "line_text")
-        .repartition("depot_file", F.floor(F.col("line_no") / LINES_PER_PART))
+        .repartitionByRange("depot_file", "line_no")
         .sortWithinPartitions("depot_file", "line_no")
     )
     write_complete(parts.drop("line_no"), path, "text", partitionBy="depot_file", lineSep=CSV_LINE_END)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulsight.quality.depot_lines import HEADER, validate_lines
+from haulsight.runtime import default_settings
 from haulsight.schemas import EXPORT_LINES, SchemaError
 from haulsight.sources import depot_files, tables
 from haulsight.sources.batches import BatchTable, KeyedTable
@@ -89,11 +90,12 @@ def test_exactly_the_real_days_are_dates(spark):
     assert sorted(days) == sorted({(day,) for day in calendar if day.year in years})
 
 
-def test_depot_files_keep_their_names_and_lines(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(depot_files, "LINES_PER_PART", 2)
+def test_depot_files_keep_their_names_and_lines(spark, tmp_path):
     names = ["a.csv", "", "_a b+c%20.csv", "~डिपो/*?" * 9]
     lines = [(name, n, text) for name in names for n, text in enumerate(["x", "", "a\rb\r", "c\nd", "x"])]
-    depot_files.lay_out_files(frame(spark, lines, EXPORT_LINES), str(tmp_path / "restored"))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        depot_files.lay_out_files(frame(spark, lines, EXPORT_LINES), str(tmp_path / "restored"))
+    assert len(list(tmp_path.glob("restored/*/part-*"))) > len(names)
     (tmp_path / "sent 1+1%.csv").write_bytes(b"plain\r\n")
 
     found = depot_files.read_lines(spark.read, str(tmp_path), depot_files.CSV_LINE_END)
