@@ -3,9 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,14 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return write_parquet(result, f"{arguments.save}/{arguments.command}_result") if arguments.save else result
 
 
+def _causes(error: Py4JJavaError) -> Iterator[str]:
+    """A failure in the JVM and what led to it, without the stack traces."""
+    cause = error.java_exception
+    while cause is not None:
+        yield cause.toString().partition("\n")[0]
+        cause = cause.getCause()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A command for the refresh, and one for each job with an option for each of its parameters."""
     common = argparse.ArgumentParser(add_help=False)
@@ -77,3 +86,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.action(build_session(arguments.master), arguments).show(arguments.show, truncate=120)
     except (ValueError, AnalysisException) as error:
         parser.exit(1, f"haulsight: {error}\n")
+    except Py4JJavaError as error:
+        parser.exit(1, "".join(f"haulsight: {cause}\n" for cause in _causes(error)))
