@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from haulsight.functions.logic import all_known, all_of
 from haulsight.runtime import checkpoint_and_measure
@@ -54,7 +54,7 @@ def _row_bytes(rows: DataFrame) -> Column:
     """Roughly what a row takes in a broadcast hash table."""
     size = F.lit(32 + 16 * len(rows.columns))
     for field in rows.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif not isinstance(field.dataType, AtomicType):
             size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))

@@ -1,8 +1,13 @@
 """Questions about folders, put to the file system that Spark itself uses for them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from haulsight.runtime import output_folder
+
 _MARKER = "_SUCCESS"
 
 
@@ -38,3 +43,15 @@ def write_complete(rows: DataFrame, path: str, file_format: str = "parquet", **o
     """Replace the folder `path` and mark it complete, even on clusters that turn such markers off."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.save(path, file_format, "overwrite", partitionOverwriteMode="static", **options)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder inside the shared one, which is removed again at the end of the block."""
+    path = output_folder(spark, None, purpose)
+    file_system, folder = _located(spark, path)
+    file_system.mkdirs(folder)
+    try:
+        yield path
+    finally:
+        file_system.delete(folder, True)
