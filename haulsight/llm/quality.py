@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.functions.records import record
 from haulsight.llm.corpus import annotate, doc_key, store, store_lookup, whole_text
 from haulsight.operators.joins import Lookup
-from haulsight.runtime import SKETCH_SETTINGS, default_settings
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -50,7 +50,7 @@ class QualityRules:
 
     Otherwise it fails if a signal lies more than `fence` interquartile ranges outside the quartiles of its
     language and source. Those with fewer than `min_group_docs` use the quartiles of their language, and
-    failing that of the corpus. The quartiles come from sketches with a rank error of 1 / `accuracy`.
+    failing that of the corpus. The quartiles come from sketches, and are within `relative_error` of the true ones.
     """
 
     min_words: int = 20
@@ -58,7 +58,7 @@ class QualityRules:
     signals: Sequence[Signal] = SIGNALS
     fence: float = 4.0
     min_group_docs: int = 50
-    accuracy: int = 1000
+    relative_error: float = 0.005
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -123,22 +123,32 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
     return counted.withColumn("base_failed", (F.col("n_words") < rules.min_words) | is_repetitive)
 
 
-def _thresholds(measured: DataFrame, rules: QualityRules) -> Lookup:
-    """The `limits` of every signal for each language and source, from the documents that have not failed outright.
+def _sketches(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """A quantile sketch of each `signal` per language and source: the `docs` in the bucket around each `value`.
 
-    Each task sketches its own rows and only the sketches are merged, so a large source does not fill one task.
+    The buckets are evenly spaced on a log scale (DDSketch: Masson, Rim and Lee, 2019), so a sketch has a few
+    thousand at most. Sketches merge by adding their counts, which gives the same result in any order. Each task
+    sketches its own rows, and the buckets of a large source are merged by different tasks.
     """
+    growth = (1 + rules.relative_error) ** 2
+    values = F.posexplode(F.array(*(signal.value() for signal in rules.signals))).alias("signal", "value")
+    bucket = F.coalesce(F.pow(growth, F.rint(F.log(growth, "value"))), F.lit(0.0)).alias("value")
+    return measured.select(*_GROUP, values).groupBy(*_GROUP, "signal", bucket).agg(F.count("*").alias("docs"))
 
-    def limits(signal: Signal) -> Column:
-        quartiles = F.percentile_approx(signal.value(), [0.25, 0.75], rules.accuracy)
+
+def _thresholds(sketches: DataFrame, rules: QualityRules) -> Lookup:
+    """The `limits` of every signal for each language and source, from its own sketches or from merged ones."""
+
+    def limits(number: int, signal: Signal) -> Column:
+        quartiles = F.percentile(F.when(F.col("signal") == number, F.col("value")), [0.25, 0.75], F.col("docs"))
         margin = rules.fence * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.min_spread))
-        return F.struct((quartiles[0] - margin).alias("low"), (quartiles[1] + margin).alias("high")).alias(signal.name)
+        return record(low=quartiles[0] - margin, high=quartiles[1] + margin).alias(signal.name)
 
-    sketched = measured.filter(~F.col("base_failed")).rollup(*_GROUP)
-    all_limits = F.struct(*map(limits, rules.signals)).alias("limits")
-    levels = store(sketched.agg(F.grouping_id().alias("level"), F.count("*").alias("docs"), all_limits))
+    all_limits = F.struct(*(limits(*numbered) for numbered in enumerate(rules.signals))).alias("limits")
+    size = (F.sum("docs") / len(rules.signals)).alias("size")
+    levels = store(sketches.rollup(*_GROUP).agg(F.grouping_id().alias("level"), size, all_limits))
 
-    trusted = F.when(F.col("docs") >= rules.min_group_docs, F.col("limits"))
+    trusted = F.when(F.col("size") >= rules.min_group_docs, F.col("limits"))
     by_source, by_language, overall = (levels.filter(F.col("level") == level) for level in (0, 1, 3))
     languages = store_lookup(by_language.select("lang", trusted.alias("of_language")), "lang")
     chosen = F.coalesce(trusted, "of_language", overall.select("limits").scalar())
@@ -154,9 +164,9 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
         return F.when(is_low | (signal.value() - slack > limits["high"]), signal.name)
 
     measured = store(_measure(docs, rules))
-    with default_settings(docs.sparkSession, SKETCH_SETTINGS):
-        thresholds = _thresholds(measured, rules)
-    judged = thresholds.join(measured).withColumn("outliers", F.array_compact(F.array(*map(if_outside, rules.signals))))
+    thresholds = _thresholds(_sketches(measured.filter(~F.col("base_failed")), rules), rules)
+    outliers = F.array_compact(F.array(*map(if_outside, rules.signals)))
+    judged = thresholds.join(measured).withColumn("outliers", outliers)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
 
 

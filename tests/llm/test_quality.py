@@ -1,9 +1,11 @@
 """Quality counts against plain Python, and thresholds that follow each group."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from haulsight.llm import jobs
-from haulsight.llm.quality import QualityRules, drop_low_quality, judge_quality
+from haulsight.llm.quality import QualityRules, Signal, drop_low_quality, judge_quality
 from tests.llm import brute_force
 from tests.llm.building import documents, odd_rows, prose, unordered, with_clashing_columns, words
 
@@ -40,6 +42,17 @@ def test_thresholds_follow_the_source_then_the_language_then_the_corpus(spark, w
     assert {row.doc_id: row.outliers for row in judged if not row.kept} == dict.fromkeys([400, 401, 403], ["symbols"])
 
 
+def test_sketched_quartiles_are_close_and_do_not_depend_on_the_partitioning(spark):
+    sizes = [20 + number * number % 997 for number in range(120)]
+    docs = documents(spark, [(size, prose(size, size)) for size in sizes])
+    rules = QualityRules(signals=[Signal("line_length", "n_words", "n_lines", min_spread=0.0)], fence=0.0)
+
+    whole, split = (judge_quality(docs.repartition(parts), rules).first().limits.line_length for parts in (1, 7))
+
+    assert whole == split
+    assert tuple(whole) == pytest.approx(tuple(np.percentile(sizes, [25, 75])), rel=rules.relative_error)
+
+
 def test_dropping_keeps_whole_rows(spark):
     rows = [(number, prose(number, 100)) for number in (1, 1, 2, 3, 4, None)] + [(5, littered(5)), (6, None)]
     docs = with_clashing_columns(documents(spark, rows))
