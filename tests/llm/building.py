@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +65,11 @@ def odd_rows(first_id: int = 1000) -> list[tuple]:
 
 def unordered(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def packed(ids: Sequence[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
+def unpacked(ids: bytes) -> list[int]:
+    return np.frombuffer(ids, "<u4").tolist()

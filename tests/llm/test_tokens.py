@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from haulsight.llm import bpe, jobs
 from haulsight.llm.packing import assemble, pack
 from haulsight.llm.token_counts import count_tokens, piece_counts
-from haulsight.llm.vocabulary import ID, Vocabulary, tokenizer_file
-from tests.llm.building import ODD_TEXTS, documents, odd_rows, unordered, with_clashing_columns, words
+from haulsight.llm.vocabulary import Vocabulary, tokenizer_file
+from tests.llm.building import ODD_TEXTS, documents, odd_rows, packed, unordered, unpacked, with_clashing_columns, words
 
 FRAGMENTS = [*" \t\n\xa0\x85\u3000'<|>.9Σİe\u0301日", "  ", "'s", "'LL", "the", "Tion", "<|endoftext|>", "<|startoftext|>"]
 ANY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
@@ -26,14 +26,6 @@ def library_ids(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-def packed(ids):
-    return np.array(ids, ID).tobytes()
-
-
-def unpacked(ids):
-    return np.frombuffer(ids, ID).tolist()
-
-
 def assert_encodes_as_library(tokenizer_pair, texts):
     vocabulary, library = tokenizer_pair
     found = vocabulary.encode(pa.array(texts, pa.string())).to_pylist()
