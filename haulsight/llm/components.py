@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.llm.corpus import store, store_lookup
+from haulsight.llm.corpus import Groups, store
 from haulsight.sources.folders import scratch_folder
 from haulsight.sources.tables import write_parquet
 
@@ -21,8 +21,8 @@ def _oriented(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the least of them."""
-    least = store_lookup(links.groupBy("high").agg(F.min("low").alias("least")), "high")
-    return least.join(links, "inner").select("low", "least").union(least.table)
+    least = Groups(links.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("members")), "high")
+    return least.join(links).select(F.explode(F.array("high", "low")), "least")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -36,11 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             # Unlike a checkpoint, a table also resets the planner's size estimates, which each join multiplies.
             links = write_parquet(_oriented(links), f"{folder}/{step}")
             ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
-            nodes = ends.groupBy("node").agg(F.min("low").alias("component"), F.count("*").alias("degree"))
-            is_unsettled = (F.col("component") < F.col("node")) & (F.col("degree") > 1)
-            least = store_lookup(nodes, "node", unsettled=F.count_if(is_unsettled))
+            nodes = ends.groupBy("node").agg(F.min("low").alias("component"), F.count("*").alias("members"))
+            is_unsettled = (F.col("component") < F.col("node")) & (F.col("members") > 1)
+            least = Groups(nodes, "node", unsettled=F.count_if(is_unsettled))
             if not least.measures["unsettled"]:
                 return least.table.select("node", "component")
             # Large star: link each node's larger neighbours to the least node that it knows.
-            moved = least.join(links.withColumnRenamed("low", "node"), "inner").select("high", "component")
+            moved = least.join(links.withColumnRenamed("low", "node")).select("high", "component")
             links = _small_star(store(moved.toDF("high", "low")))

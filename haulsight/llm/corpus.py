@@ -1,11 +1,15 @@
 """Identifying documents, storing what has been found out about them, and joining it back to them."""
 
 import string
+import uuid
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulsight.operators import joins
 from haulsight.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from haulsight.runtime import checkpoint, default_settings
 
@@ -65,11 +69,46 @@ def store_lookup(table: DataFrame, *keys: str, **measures: Column) -> Lookup:
         return Lookup(table, keys, **measures)
 
 
+class Groups:
+    """Stored totals with one row per key, which count the `members` that they are to be joined back to.
+
+    So it is known, without another pass over those, whether any key is hot and must be kept out of the shuffle.
+    """
+
+    def __init__(self, totals: DataFrame, *keys: str, **measures: Column):
+        self._lookup = store_lookup(totals, *keys, largest=F.coalesce(F.max("members"), F.lit(0)), **measures)
+        self.table, self.measures = self._lookup.table, self._lookup.measures
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        return self._lookup.join(rows, how, skewed=self.measures["largest"] >= joins.HOT_KEY_ROWS)
+
+
+def with_group(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, min_members: int = 1, how: str = "inner"
+) -> DataFrame:
+    """`rows` with the number of `members` and the `aggregates` of their group: a window that withstands hot keys."""
+    totals = rows.groupBy(*keys).agg(F.count("*").alias("members"), *aggregates)
+    return Groups(totals.filter(F.col("members") >= min_members), *keys).join(rows, how)
+
+
+def heaviest(rows: DataFrame, weight: Column, max_rows: int) -> DataFrame:
+    """At most `max_rows` rows, those of the greatest positive `weight`. Rows of nearly equal weight go together.
+
+    A sorted limit would send that many rows of every partition to one task. Here a histogram finds the cut.
+    """
+    step = F.floor(8 * F.log2(weight))
+    sizes = dict(sorted(rows.groupBy(step).count().collect(), reverse=True))
+    fitting = [lowest for lowest, total in zip(sizes, accumulate(sizes.values())) if total <= max_rows]
+    return rows.filter(step >= fitting[-1] if fitting else F.lit(False))
+
+
 def annotate(docs: DataFrame, findings: Lookup, how: str = "left") -> DataFrame:
     """Join `docs` to `findings` about them, which are keyed by `doc`, and add the findings' other columns."""
     table = F.broadcast(findings.table) if findings.fits_broadcast else findings.table
     others = docs.drop(*(name for name in table.columns if name != "doc"))
-    return others.join(table, doc_key() == table["doc"], how).drop(table["doc"])
+    # As a column the key is computed once. In the join condition it would drag every text through the shuffle.
+    key = f"doc_{uuid.uuid4().hex}"
+    return others.withColumn(key, doc_key()).join(table.withColumnRenamed("doc", key), key, how).drop(key)
 
 
 def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:

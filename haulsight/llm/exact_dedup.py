@@ -10,8 +10,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.functions.records import record
 from haulsight.llm.batches import flatten, map_batches
-from haulsight.llm.corpus import DOC, annotate, doc_key, one_row_each, store, store_lookup, text_bytes, whole_text
+from haulsight.llm.corpus import (
+    DOC,
+    annotate,
+    doc_key,
+    one_row_each,
+    store,
+    store_lookup,
+    text_bytes,
+    whole_text,
+    with_group,
+)
 
 COMPARED_BYTES_PER_KEY = 1 << 20
 
@@ -47,9 +58,9 @@ class Fingerprints:
         """Each binary `text` as rows of `offset` and `chunk`, beside the other columns. An empty text has one."""
 
         def cut(text: Column) -> Column:
-            offsets = F.sequence(F.lit(0), F.greatest(F.octet_length(text) - 1, F.lit(0)), F.lit(self.chunk_bytes))
             size = F.lit(self.chunk_bytes)
-            return F.transform(offsets, lambda at: F.struct(at.alias("offset"), text.substr(at + 1, size).alias("chunk")))
+            offsets = F.sequence(F.lit(0), F.greatest(F.octet_length(text) - 1, F.lit(0)), size)
+            return F.transform(offsets, lambda at: record(offset=at, chunk=text.substr(at + 1, size)))
 
         # As a lambda's argument the text is fetched from its row once, and not once per chunk.
         return texts.select("*", F.inline(F.transform(F.array("text"), cut)[0])).drop("text")
@@ -106,17 +117,20 @@ def _differing(docs: DataFrame, suspects: DataFrame, method: Fingerprints) -> Da
 
 
 def _classes(docs: DataFrame, method: Fingerprints) -> DataFrame:
-    """Each `doc`, its `rows`, and the `leader` of its equal texts. Texts that only collide go round again."""
-    keys = ("fingerprint", "n_bytes")
+    """Each `doc`, its `rows`, whether its fingerprint `is_repeated`, and the `leader` of its equal texts.
+
+    Texts whose fingerprints only collide with their leader's go round again.
+    """
+    keys, leader = ("fingerprint", "n_bytes"), F.max("doc").alias("leader")
     unsettled, settled = store(method.of(docs)), []
     while True:
-        groups = unsettled.groupBy(*keys).agg(F.max("doc").alias("leader"), F.count("*").alias("members"))
-        grouped = store_lookup(groups.filter(F.col("members") > 1), *keys).join(unsettled)
+        grouped = store(with_group(unsettled, keys, leader, min_members=2, how="left"))
         suspects = grouped.filter(F.isnotnull("leader"))
         differing = store_lookup(_differing(docs, suspects, method), "doc", docs=F.count("*"))
-        led = grouped.select("doc", "rows", F.coalesce("leader", "doc").alias("leader"))
+        is_repeated = (F.isnotnull("leader") | (F.col("rows") > 1)).alias("is_repeated")
+        led = grouped.select("doc", "rows", is_repeated, F.coalesce("leader", "doc").alias("leader"))
         if not differing.measures["docs"]:
-            return store(reduce(DataFrame.union, settled, led))
+            return reduce(DataFrame.union, settled, led)
         settled.append(differing.join(led, "left_anti", skewed=False))
         unsettled = store(differing.join(unsettled, "left_semi", skewed=False))
 
@@ -127,10 +141,10 @@ def mark_copies(docs: DataFrame, method: Fingerprints = Fingerprints()) -> DataF
     Null and empty texts are equal. Repeated rows each count towards the size, and rows that tie for the largest
     id are all marked as kept. A null id is smaller than any other.
     """
-    classes = _classes(docs, method)
-    sizes = classes.groupBy("leader").agg(F.sum("rows").alias("group_size")).filter(F.col("group_size") > 1)
-    copies = store_lookup(sizes, "leader").join(classes, "inner")
-    marked = annotate(docs, store_lookup(copies.select("doc", F.col("leader.id").alias("keep_id"), "group_size"), "doc"))
+    repeated = _classes(docs, method).filter("is_repeated")
+    copies = with_group(repeated, ["leader"], F.sum("rows").alias("group_size"))
+    findings = copies.select("doc", F.col("leader.id").alias("keep_id"), "group_size")
+    marked = annotate(docs, store_lookup(findings, "doc"))
     keep_id = F.when(F.isnull("group_size"), F.col("doc_id")).otherwise(F.col("keep_id"))
     size = F.coalesce("group_size", F.lit(1))
     return marked.withColumns({"keep_id": keep_id, "group_size": size, "kept": keep_id.eqNullSafe(F.col("doc_id"))})

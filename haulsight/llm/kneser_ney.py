@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsight.llm.batches import flatten
-from haulsight.llm.corpus import store, store_lookup
+from haulsight.llm.corpus import heaviest, store, with_group
 
 ORDER = 4
 SYMBOL_BITS = 16
@@ -100,8 +100,8 @@ class CharacterModel:
 def estimate(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
     """A model for each `lang`, from rows that `count` a `gram` of the highest order.
 
-    Each lower order counts the distinct symbols that precede its n-grams. Only the `max_ngrams` that are most
-    frequent within their language and order leave the cluster; what the others held goes to the order below.
+    Each lower order counts the distinct symbols that precede its n-grams. At most `max_ngrams`, the most
+    frequent within their language and order, leave the cluster; what the others held goes to the order below.
     """
     level = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     levels = level.withColumn("order", F.lit(ORDER))
@@ -112,12 +112,12 @@ def estimate(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
 
     count = F.col("count")
     once, twice = F.count_if(count == 1) + 1, F.count_if(count == 2) + 1
-    orders = levels.groupBy("lang", "order").agg((once / (once + 2 * twice)).alias("discount"), F.sum(count).alias("all"))
+    discount = (once / (once + 2 * twice)).alias("discount")
+    weighed = with_group(levels, ["lang", "order"], discount, F.sum(count).alias("all"))
     # A context has at most one row per symbol.
     context = Window.partitionBy("lang", "order", F.shiftrightunsigned("gram", SYMBOL_BITS))
-    weighed = store_lookup(orders, "lang", "order").join(levels, "inner")
     weighed = weighed.withColumn("discounted", (count - F.col("discount")) / F.sum(count).over(context))
-    frequent = weighed.orderBy(F.desc(count / F.col("all")), "lang", "order", "gram").limit(max_ngrams)
+    frequent = heaviest(weighed, count / F.col("all"), max_ngrams)
     table = frequent.select("lang", "order", "gram", "discounted").toArrow().to_pandas(strings_to_categorical=True)
     return {
         lang: CharacterModel(rows["order"].values, rows["gram"].values.view(np.uint64), rows["discounted"].values)

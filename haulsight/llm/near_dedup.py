@@ -20,7 +20,17 @@ from xxhash import xxh3_128_digest
 
 from haulsight.llm.batches import map_batches, map_groups
 from haulsight.llm.components import connected_components
-from haulsight.llm.corpus import DOC, annotate, doc_key, one_row_each, store, store_lookup, text_bytes
+from haulsight.llm.corpus import (
+    DOC,
+    Groups,
+    annotate,
+    doc_key,
+    one_row_each,
+    store,
+    store_lookup,
+    text_bytes,
+    with_group,
+)
 from haulsight.llm.minhash import SIGNATURE, MinHash, signature
 
 # A tile has two blocks of about this many shingles, where each node counts `NODE_WEIGHT` more than it has.
@@ -53,9 +63,8 @@ def _members(nodes: DataFrame, method: MinHash) -> DataFrame:
     bands = range(method.hashes // method.band_width())
     buckets = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in bands]
     banded = nodes.select("node", "n_shingles", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
-    crowded = store_lookup(banded.groupBy("bucket").count().filter(F.col("count") > 1), "bucket")
-    by_node = crowded.join(banded, "inner").groupBy("node", "n_shingles")
-    return by_node.agg(F.sum("count").alias("centrality"), F.collect_list(F.struct("bucket", "band")).alias("buckets"))
+    by_node = with_group(banded, ["bucket"], min_members=2).groupBy("node", "n_shingles")
+    return by_node.agg(F.sum("members").alias("centrality"), F.collect_list(F.struct("bucket", "band")).alias("buckets"))
 
 
 def _tiles(members: DataFrame, block_weight: int, among_rest: bool) -> DataFrame:
@@ -65,17 +74,18 @@ def _tiles(members: DataFrame, block_weight: int, among_rest: bool) -> DataFrame
     parts = places.groupBy("bucket", "component").agg(
         F.sum(F.col("centrality").cast("double")).alias("centrality"),
         F.sum("weight").alias("weight"),
-        F.count("*").alias("nodes"),
+        F.count("*").alias("members"),
     )
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("centrality", "component", "weight")).alias("lead"),
         F.sum("weight").alias("weight"),
-        F.sum("nodes").alias("nodes"),
+        F.sum("members").alias("members"),
     )
     # The only pair of a bucket of two has been compared by the time that the rest meet.
-    split = buckets.filter((F.col("weight") > F.col("lead.weight")) & (F.col("nodes") > (2 if among_rest else 1)))
+    split = buckets.filter((F.col("weight") > F.col("lead.weight")) & (F.col("members") > (2 if among_rest else 1)))
     layouts = split.select(
         "bucket",
+        "members",
         F.col("lead.component").alias("leader"),
         F.ceil((F.col("weight") - F.col("lead.weight")) / block_weight).alias("rest_blocks"),
         F.ceil(F.col("lead.weight") / block_weight).alias("lead_blocks"),
@@ -86,7 +96,7 @@ def _tiles(members: DataFrame, block_weight: int, among_rest: bool) -> DataFrame
     own = F.when(leads, -1 - F.pmod(spread, "lead_blocks")).otherwise(F.pmod(spread, "rest_blocks"))
     first = F.when(leads, 0).otherwise(-F.col("lead_blocks"))
     last = F.when(leads | F.lit(among_rest), F.col("rest_blocks") - 1).otherwise(-1)
-    dealt = store_lookup(layouts, "bucket").join(places, "inner").withColumn("other", F.explode(F.sequence(first, last)))
+    dealt = Groups(layouts, "bucket").join(places).withColumn("other", F.explode(F.sequence(first, last)))
     blocks = own.alias("block"), F.least(own, "other").alias("low_block"), F.greatest(own, "other").alias("high_block")
     return dealt.select("bucket", "band", "node", "component", *blocks)
 
@@ -158,17 +168,17 @@ def _components(texts: DataFrame, nodes: DataFrame, method: MinHash, block_weigh
 def _groups(docs: DataFrame, method: MinHash, block_weight: int) -> DataFrame:
     """Each distinct `doc`, its `n_shingles`, and the `keeper` of its group."""
     texts = docs.select(doc_key(), text_bytes())
-    sketches = store(_sketches(texts, method))
-    by_set = sketches.filter(F.col("n_shingles") > 0).groupBy("set_digest", "n_shingles")
-    sets = by_set.agg(_earliest("doc").alias("doc"), F.first("signature").alias("signature"))
+    sketches, has_words = store(_sketches(texts, method)), F.col("n_shingles") > 0
+    by_set = sketches.filter(has_words).groupBy("set_digest", "n_shingles")
+    sets = by_set.agg(_earliest("doc").alias("doc"), F.first("signature").alias("signature"), F.count("*").alias("rows"))
     nodes = store(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    placed = nodes.drop("signature").join(_components(texts, nodes, method, block_weight), "node", "left")
-    placed = store(placed.select("set_digest", "doc", F.coalesce("component", "node").alias("component")))
-    keepers = store_lookup(placed.groupBy("component").agg(_earliest("doc").alias("keeper")), "component")
-    by_digest = store_lookup(keepers.join(placed, "inner").select("set_digest", "keeper"), "set_digest")
-    kept_for = by_digest.join(sketches.drop("signature"))
-    return kept_for.select("doc", "n_shingles", F.coalesce("keeper", "doc").alias("keeper")).distinct()
+    placed = nodes.join(_components(texts, nodes, method, block_weight), "node", "left")
+    placed = store(placed.select("set_digest", "doc", "rows", F.coalesce("component", "node").alias("component")))
+    keepers = with_group(placed, ["component"], _earliest("doc").alias("keeper"))
+    by_digest = Groups(keepers.select("set_digest", "keeper", F.col("rows").alias("members")), "set_digest")
+    grouped = by_digest.join(sketches.filter(has_words)).select("doc", "n_shingles", "keeper")
+    return grouped.union(sketches.filter(~has_words).select("doc", "n_shingles", "doc")).distinct()
 
 
 def mark_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_weight: int = BLOCK_WEIGHT) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haulsight.llm.batches import map_batches
 from haulsight.llm.bpe import TOKENIZER_BATCH_BYTES
-from haulsight.llm.corpus import doc_id, store, store_lookup, valid_text
+from haulsight.llm.corpus import doc_id, heaviest, store, store_lookup, valid_text
 from haulsight.llm.vocabulary import Vocabulary
 
 MAX_COMMON_BYTES = 32
@@ -65,7 +65,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, common_pre_tokens: int
     """
     pieces = store_lookup(piece_counts(docs, vocabulary), "pre_token")
     short = pieces.table.filter((F.octet_length("pre_token") <= MAX_COMMON_BYTES) & (F.col("occurrences") > 1))
-    common = short.orderBy(F.desc("occurrences")).limit(common_pre_tokens).select("pre_token", "pieces").toArrow()
+    common = heaviest(short, F.col("occurrences"), common_pre_tokens).select("pre_token", "pieces").toArrow()
     frequencies = store(_frequencies(docs, vocabulary, common).withColumn("row", F.monotonically_increasing_id()))
 
     rare = pieces.join(frequencies.select("row", F.inline("rare")), "inner")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.llm.corpus import lower_ascii, store, store_lookup, whole_text
+from haulsight.llm.corpus import Groups, lower_ascii, store, store_lookup, whole_text, with_group
 from haulsight.operators.joins import Lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -80,10 +80,9 @@ def _distinct_branches(shapes: DataFrame, settings: TreeSettings) -> Lookup:
     branches = store(_totals(segments.withColumn("segment", F.when(is_known, F.col("segment"))), *_BRANCH))
 
     share = F.try_divide("bad", "labelled")
-    parents = branches.groupBy("host", "template").agg(
-        F.percentile_approx(share, 0.5).alias("typical"), ((F.sum("bad") + 1) / (F.sum("labelled") + 2)).alias("pooled")
-    )
-    compared = store_lookup(parents, "host", "template").join(branches.filter(F.isnotnull("segment")), "inner")
+    typical = F.percentile_approx(share, 0.5).alias("typical")
+    pooled = ((F.sum("bad") + 1) / (F.sum("labelled") + 2)).alias("pooled")
+    compared = with_group(branches, ["host", "template"], typical, pooled).filter(F.isnotnull("segment"))
     error = F.sqrt(F.try_divide(F.col("pooled") * (1 - F.col("pooled")), "labelled"))
     distinct = compared.filter(F.abs(share - F.col("typical")) > settings.max_z * error)
     return store_lookup(distinct.select(*_BRANCH, F.lit(True).alias("is_distinct")), *_BRANCH)
@@ -104,17 +103,16 @@ def _grow_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return shapes
 
 
-def _purities(shapes: DataFrame, settings: TreeSettings) -> Lookup:
-    """The smoothed share of bad pages in each template of each host."""
+def _purities(shapes: DataFrame, settings: TreeSettings) -> Groups:
+    """For each shape, its `template` and the `purity` of that: the smoothed share of bad pages in it."""
 
     def smoothed(prior: Column) -> Column:
-        return F.try_divide(F.col("bad") + settings.prior_pages * prior, F.col("labelled") + settings.prior_pages)
+        return F.try_divide(F.sum("bad") + settings.prior_pages * prior, F.sum("labelled") + settings.prior_pages)
 
-    templates = store(_totals(shapes, "host", "template"))
-    overall = _totals(templates).select(smoothed(F.lit(0))).scalar()
-    hosts = store_lookup(_totals(templates, "host").select("host", smoothed(overall).alias("of_host")), "host")
-    scored = hosts.join(templates, "inner").select("host", "template", smoothed(F.col("of_host")).alias("purity"))
-    return store_lookup(scored, "host", "template")
+    overall = shapes.agg(smoothed(F.lit(0))).first()[0]
+    of_hosts = store(with_group(shapes, ["host"], smoothed(F.lit(overall)).alias("of_host")).drop("members"))
+    scored = with_group(of_hosts, ["host", "template"], smoothed(F.first("of_host")).alias("purity"))
+    return Groups(scored.select("host", "shape", "template", "purity", F.col("pages").alias("members")), "host", "shape")
 
 
 def judge_urls(
@@ -132,9 +130,8 @@ def judge_urls(
     urls = store(located.withColumn("shape", _shape(F.col("path"), settings.max_depth)))
     counts = F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
     shapes = _grow_templates(urls.groupBy("host", "shape").agg(*counts), settings)
-    scored = _purities(shapes, settings).join(shapes, "inner").drop(*_COUNTS)
 
-    judged = store_lookup(scored, "host", "shape").join(urls)
+    judged = _purities(shapes, settings).join(urls)
     learned = F.when(F.col("purity") >= settings.block_purity, BLOCK).otherwise(ALLOW)
     return judged.withColumn("fitting", longest_rule(F.col("host"), F.col("path"), rules)).select(
         "page_id",

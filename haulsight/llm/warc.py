@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.llm.batches import in_columns, map_partitions
-from haulsight.llm.corpus import store_lookup, text_bytes
+from haulsight.llm.corpus import text_bytes, with_group
 from haulsight.sources.folders import full_path
 
 MAX_FILE_BYTES = 1 << 30
@@ -104,11 +104,9 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Add `refers_to`: the smallest id among the pages with the same payload, unless that is the page's own."""
     # Two different payloads with one SHA-1 can be made on purpose, so equality does not rest on it.
     hashed = pages.withColumn("content", F.unhex(F.sha2("html", 256)))
-    groups = hashed.filter(F.octet_length("html") >= min_bytes).groupBy("content")
-    shared = groups.agg(F.min("page_id").alias("first"), F.count("*").alias("pages")).filter(F.col("pages") > 1)
-    originals = store_lookup(shared.drop("pages"), "content")
-    is_later = ~F.col("page_id").eqNullSafe(F.col("first"))
-    return originals.join(hashed).select(*pages.columns, F.when(is_later, F.col("first")).alias("refers_to"))
+    grouped = with_group(hashed, ["content"], F.min("page_id").alias("first"), min_members=2, how="left")
+    revisits = (F.octet_length("html") >= min_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
+    return grouped.select(*pages.columns, F.when(revisits, F.col("first")).alias("refers_to"))
 
 
 class WarcArchive:
