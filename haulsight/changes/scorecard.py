@@ -54,13 +54,7 @@ class StoredScorecard:
         moved, _ = run_concurrently(
             self.spark, [lambda: Lookup(self._count_changes(changes), CELL), lambda: self.orders.commit(batch, changes)]
         )
-        counts = (
-            self.cells.read(before=batch, only=moved)
-            .select(*CELL, *COUNTS)
-            .union(moved.table)
-            .groupBy(*CELL)
-            .agg(*(F.sum(name).alias(name) for name in COUNTS))
-        )
+        counts = self.cells.totals_with(batch, moved)
         self.cells.upsert(batch, graded(counts), delete_where=F.col("total_orders") == 0)
 
     def read(self) -> DataFrame:

@@ -5,14 +5,20 @@ replaces it, so a job that is stopped and rerun neither loses nor doubles rows.
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haulsight.functions.logic import any_of
 from haulsight.operators.joins import Lookup, join_on
 from haulsight.operators.selection import newest_per_key
-from haulsight.sources.folders import complete_folders, write_complete
+from haulsight.sources.folders import complete_folders, is_complete, write_complete
+
+MAX_KEY_RANGES = 100
+# Parquet records the least and greatest value of every page, so a page is the least that a lookup reads.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
 
 
 class BatchTable:
@@ -26,16 +32,23 @@ class BatchTable:
     def folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
+    def has(self, batch: int) -> bool:
+        return is_complete(self.spark, self.folder(batch))
+
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, in order."""
         numbers = (int(name.partition("=")[2]) for name in complete_folders(self.spark, f"{self.path}/batch=*"))
         return sorted(number for number in numbers if before is None or number < before)
 
+    def last_batch(self, before: int | None = None) -> int:
+        """The newest complete batch, or -1. A stream that names its own batch is spared listing all the others."""
+        return before - 1 if before and self.has(before - 1) else max(self.batches(before), default=-1)
+
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        return self.last_batch() + 1
 
-    def write(self, batch: int, rows: DataFrame) -> None:
-        write_complete(rows.select(*self.schema.names), self.folder(batch))
+    def write(self, batch: int, rows: DataFrame, **options: object) -> None:
+        write_complete(rows.select(*self.schema.names), self.folder(batch), **options)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
@@ -47,68 +60,99 @@ class BatchTable:
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch, for tables in which each batch replaces the one before."""
-        return self.read(self.batches(before)[-1:])
+        last = self.last_batch(before)
+        return self.read([last] if last >= 0 else [])
+
+
+def _within_ranges_of(wanted: DataFrame, key: str) -> Column:
+    """A filter that Parquet can answer from its statistics: a few narrow ranges that hold every `key` of `wanted`.
+
+    Keys that differ only in their last characters share a range, so a stray old key widens no range of new ones.
+    """
+    text = F.col(key).cast("string")
+    for ignored in count(2, 2):
+        stems = wanted.groupBy(F.left(text, F.length(text) - ignored))
+        ranges = stems.agg(F.min(key), F.max(key)).take(MAX_KEY_RANGES + 1)
+        if len(ranges) <= MAX_KEY_RANGES:
+            return any_of([F.isnull(key), *(F.col(key).between(low, high) for _, low, high in ranges)])
 
 
 class KeyedTable:
-    """A table with one current row per key, changed by batches of upserts and deletes.
+    """A table with one current row per key, changed by consecutive batches of upserts and deletes.
 
-    A batch writes only the rows it changes, and readers lay those over the last full snapshot. After
-    `snapshot_every` batches a new snapshot is written, which bounds the work of a read. Nothing is ever
-    removed, so running readers are safe; `superseded_folders` lists what a retention policy may clear.
+    A batch writes only the rows it changes, sorted by key, and readers lay newer folders over older ones. Every
+    `merge_every`-th batch takes in the folders since the last such one, every `merge_every`-th of those does
+    likewise, and so on. So the folders that a read needs, and the times that a row is rewritten, grow with the
+    logarithm of the batches, and batch 0 is never rewritten. Nothing is ever removed, so running readers are
+    safe; `superseded_folders` lists what a retention policy may clear.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 50
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], merge_every: int = 8
     ):
+        if merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        stamped = StructType(list(self.snapshots.schema)).add("_batch", "long").add("_deleted", "boolean")
-        self.changes = BatchTable(spark, f"{path}/changes", stamped)
+        self.merge_every = merge_every
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        stamped = StructType(list(self.schema)).add("_batch", "long").add("_deleted", "boolean")
+        self.folders = BatchTable(spark, path, stamped)
 
     def next_batch(self) -> int:
-        return max(self.snapshots.next_batch(), self.changes.next_batch())
+        return self.folders.next_batch()
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows as batch 0, unless the table exists already."""
         if self.next_batch() == 0:
-            self.snapshots.write(0, rows)
+            self.upsert(0, rows.repartitionByRange(*self.keys))
+
+    def _span(self, batch: int) -> int:
+        """The number of batches, ending with this one, whose changes its folder holds."""
+        return self.merge_every * self._span(batch // self.merge_every) if batch and not batch % self.merge_every else 1
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the batches of changes after it."""
-        snapshot = self.snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self.changes.batches(before) if batch > max(snapshot, default=-1)]
+    def _layers(self, before: int | None) -> list[int]:
+        """The batches whose folders make up the table, oldest first. A table need not have a batch 0."""
+        batch, layers = self.folders.last_batch(before), []
+        while batch > 0 or (batch == 0 and self.folders.has(0)):
+            layers.insert(0, batch)
+            batch -= self._span(batch)
+        return layers
 
     def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
-        """The current rows, or those as they stood `before` a batch; with `only`, just the ones it has keys for."""
-        snapshot, pending = self._parts(before)
-
-        def rows_of(table: BatchTable, batches: list[int]) -> DataFrame:
-            return only.join(table.read(batches), "left_semi", skewed=False) if only else table.read(batches)
-
-        if not pending:
-            return rows_of(self.snapshots, snapshot)
-        changes = rows_of(self.changes, pending)
-        newest = newest_per_key(changes, self.keys, ["_batch"]) if len(pending) > 1 else changes
-        changed = newest.filter(~F.col("_deleted")).drop("_batch", "_deleted")
-        if not snapshot:
-            return changed
-        unchanged = join_on(rows_of(self.snapshots, snapshot), changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(changed)
+        """The current rows, or those as they stood `before` a batch.
+
+        `only` is keyed by the first keys or by all. Just its rows are returned, and just their ranges are read.
+        """
+        layers = self._layers(before)
+        in_ranges = _within_ranges_of(only.table, self.keys[0]) if only and layers else F.lit(True)
+
+        def rows_of(batches: list[int]) -> DataFrame:
+            rows = self.folders.read(batches).filter(in_ranges)
+            return only.join(rows, "left_semi", skewed=only.keys != self.keys) if only and batches else rows
+
+        rows = rows_of(layers[:1])
+        if newer := layers[1:]:
+            changes = rows_of(newer)
+            unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
+            rows = unchanged.union(newest_per_key(changes, self.keys, ["_batch"]) if len(newer) > 1 else changes)
+        return rows.filter(~F.col("_deleted")).select(*self.schema.names)
+
+    def totals_with(self, batch: int, increments: Lookup) -> DataFrame:
+        """The figures of `increments` added to those that their keys had before `batch`."""
+        figures = [name for name in increments.table.columns if name not in self.keys]
+        stored = self.read(before=batch, only=increments).select(*increments.table.columns)
+        return stored.union(increments.table).groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in figures))
 
     def upsert(self, batch: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or replace `rows`, one per key. Those that match `delete_where` delete their key instead."""
-        _, pending = self._parts(before=batch)
-        if len(pending) >= self.snapshot_every:
-            self.snapshots.write(pending[-1], self.read(before=batch))
         deleted = F.lit(False) if delete_where is None else delete_where
-        self.changes.write(batch, rows.withColumns({"_batch": F.lit(batch).cast("long"), "_deleted": deleted}))
+        rows = rows.select(*self.schema.names, F.lit(batch).cast("long").alias("_batch"), deleted.alias("_deleted"))
+        if (span := self._span(batch)) > 1:
+            taken_in = self.folders.read([layer for layer in self._layers(batch) if layer > batch - span])
+            rows = newest_per_key(rows.union(taken_in), self.keys, ["_batch"]).repartitionByRange(*self.keys)
+        self.folders.write(batch, rows.sortWithinPartitions(*self.keys), **_SMALL_PAGES)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that the last snapshot has made unnecessary for reading the current rows."""
-        last = max(self.snapshots.batches(), default=-1)
-        return [
-            *map(self.snapshots.folder, self.snapshots.batches(before=last)),
-            *map(self.changes.folder, self.changes.batches(before=last + 1)),
-        ]
+        """The folders that neither the current rows nor a rerun of the last batch need."""
+        needed = {*self._layers(None), *self._layers(self.folders.last_batch())}
+        return [self.folders.folder(batch) for batch in self.folders.batches() if batch not in needed]

@@ -24,8 +24,10 @@ def _file_name(folder_name: Column) -> Column:
 
 def lay_out_files(lines: DataFrame, path: str) -> None:
     """Write numbered lines back as files. Each file is a folder of parts, so many tasks can write a large one."""
+    # A reader drops a byte-order mark that opens a part, so an empty line goes before any line that starts with one.
+    text = F.regexp_replace("line_text", r"\A(?=\uFEFF)", CSV_LINE_END).alias("line_text")
     parts = (
-        lines.select(_folder_name(F.col("file_name")).alias("depot_file"), "line_no", "line_text")
+        lines.select(_folder_name(F.col("file_name")).alias("depot_file"), "line_no", text)
         .repartitionByRange("depot_file", "line_no")
         .sortWithinPartitions("depot_file", "line_no")
     )

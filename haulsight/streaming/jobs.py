@@ -5,7 +5,6 @@ Given a `landing` folder, a job reads the files that have arrived there since it
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulsight.runtime import output_folder
 from haulsight.sources import tables
@@ -85,12 +84,8 @@ def stream_lane_delay_windows(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Keep each lane's delay over sliding seven-day windows of the confirmations received within 72 hours."""
-    output, limits = output_folder(spark, output, "stream_lane_delay_windows"), {}
-    if not landing:
-        # A stored feed shows how far ahead its senders' clocks were, so no message need be set aside for that.
-        lead = F.greatest(F.ceil(-F.min(monitors.hours_in_transmission())), F.lit(0))
-        limits["max_lead_hours"] = tables.shipment_updates(spark, data_dir).agg(lead).first()[0]
-    return _follow_feed(monitors.LaneDelayWindows(spark, output, **limits), data_dir, landing)
+    output = output_folder(spark, output, "stream_lane_delay_windows")
+    return _follow_feed(monitors.LaneDelayWindows(spark, output), data_dir, landing)
 
 
 def stream_match_deliveries(

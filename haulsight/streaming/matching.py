@@ -1,8 +1,8 @@
 """Pairing delivery confirmations with their bookings as both stream in.
 
 Spark's stream-stream join keeps all the messages of an order in one task, and needs a watermark to forget any.
-Here either half may come any time later and one order may flood the feed. So the halves are kept in a table,
-and each batch meets the stored halves of its own orders in a salted join.
+Here either half may come any time later and one order may flood the feed. So the halves are kept in a table
+sorted by order, and each batch meets the stored halves of its own orders in a salted join.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from haulsight.changes.orders import BOOKED, DELIVERED
 from haulsight.functions.dates import MICROS_PER_HOUR, utc_micros
 from haulsight.operators.joins import Lookup, salted_join
-from haulsight.sources.batches import BatchTable
+from haulsight.runtime import checkpoint
+from haulsight.sources.batches import BatchTable, KeyedTable
 from haulsight.streaming.base import StreamJob, drop_copies
 
 
@@ -23,10 +24,11 @@ class DeliveryMatches(StreamJob):
         super().__init__(spark, output)
         self.max_micros = max_hours * MICROS_PER_HOUR
         # `day` is the promised date in a booking and the actual date in a delivery.
-        self.halves = BatchTable(
+        self.halves = KeyedTable(
             spark,
             f"{output}/halves",
             "update_id long, order_id string, is_booking boolean, micros long, carrier string, day date",
+            keys=["order_id", "update_id"],
         )
         self.pairs = BatchTable(
             spark,
@@ -48,20 +50,18 @@ class DeliveryMatches(StreamJob):
         return {"pairs": drop_copies(halves, ["update_id"]).writeStream.foreachBatch(self._match)}
 
     def _match(self, halves: DataFrame, batch: int) -> None:
-        self.halves.write(batch, halves)
-        new = self.halves.read([batch])
+        new = checkpoint(halves)
+        self.halves.upsert(batch, new)
         # A pair within the batch is found once, from its delivery.
-        partners = new.filter("is_booking")
-        if earlier := self.halves.batches(before=batch):
-            partners = partners.union(self._within_reach(self.halves.read(earlier), new))
-        self.pairs.write(batch, self._pairs(new, partners))
+        partners = new.filter("is_booking").union(self._within_reach(new, batch))
+        self.pairs.write(batch, self._pairs(new, checkpoint(partners)))
 
-    def _within_reach(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        """The stored halves of the orders in `new`. The bounds in time let the scan skip old batches."""
+    def _within_reach(self, new: DataFrame, batch: int) -> DataFrame:
+        """The earlier halves of the orders in `new`, as far as they are near enough in time to pair with any."""
         spans = new.groupBy("order_id").agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
         orders = Lookup(spans, ["order_id"], low=F.min("first") - self.max_micros, high=F.max("last") + self.max_micros)
-        in_time = stored.filter(F.col("micros").between(orders.measures["low"], orders.measures["high"]))
-        return orders.join(in_time, "left_semi")
+        stored = self.halves.read(before=batch, only=orders)
+        return stored.filter(F.col("micros").between(orders.measures["low"], orders.measures["high"]))
 
     def _pairs(self, seekers: DataFrame, partners: DataFrame) -> DataFrame:
         """Time is cut into periods of the longest cycle, so a half only looks in its own and in one neighbour."""

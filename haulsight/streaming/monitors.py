@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from haulsight.changes.orders import DELIVERED, VERSION, is_cancellation
 from haulsight.changes.scorecard import StoredScorecard
 from haulsight.functions.costs import healthy_cost, needs_sign_off
-from haulsight.functions.dates import MICROS_PER_HOUR, utc_date, utc_micros
-from haulsight.functions.delivery import delay_days, is_delivered, is_in_transit, is_late
+from haulsight.functions.dates import MICROS_PER_HOUR, utc_micros
+from haulsight.functions.delivery import delay_days, is_delivered, is_in_transit
+from haulsight.operators.joins import Lookup
 from haulsight.operators.selection import newest_per_key
 from haulsight.runtime import checkpoint
 from haulsight.schemas import LANE
@@ -89,56 +90,69 @@ def hours_in_transmission() -> Column:
 class LaneDelayWindows(StreamJob):
     """Keeps each lane's deliveries and delay over sliding windows of `days` days, one starting every midnight.
 
-    Files must land in order of `received_at`. A confirmation goes to `set_aside` if it was received more than
-    `max_lag_hours` after its change, or more than `max_lead_hours` before it, since a wrong clock would close
-    windows early. The watermark is held back by both, so it frees state and never drops a message.
+    A confirmation goes to `set_aside` if it was received more than `max_lag_hours` after its change. All others
+    count, however far ahead their sender's clock is: no window is ever closed, and each batch adds its counts
+    to the stored ones.
+
+    Files must land in order of `received_at`, give or take `landing_slack_hours`. Copies share that time, so a
+    watermark on it frees the ids by which they are recognised. Without a slack any order will do, and ids stay.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, days: int = 7, max_lag_hours: int = 72, max_lead_hours: int = 24
+        self,
+        spark: SparkSession,
+        output: str,
+        days: int = 7,
+        max_lag_hours: int = 72,
+        landing_slack_hours: int | None = 168,
     ):
         super().__init__(spark, output)
         self.days = days
         self.max_lag_hours = max_lag_hours
-        self.max_lead_hours = max_lead_hours
+        self.landing_slack_hours = landing_slack_hours
         self.windows = KeyedTable(
             spark,
             f"{output}/windows",
             "window_start date, origin_region string, destination_region string, "
-            "deliveries long, late_deliveries long, avg_delay_days double",
+            "deliveries long, late_deliveries long, delay_days long",
             keys=["window_start", *LANE],
         )
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         confirmations = source.filter((F.col("change_type") == DELIVERED) & is_delivered())
-        in_time = hours_in_transmission().between(-self.max_lead_hours, self.max_lag_hours)
+        in_time = hours_in_transmission() <= self.max_lag_hours
         events = confirmations.filter(in_time).select(
             "update_id",
-            F.timestamp_micros(utc_micros("changed_at")).alias("event_time"),
+            F.timestamp_micros(utc_micros("received_at")).alias("received"),
+            F.to_date("changed_at").alias("day"),
             *LANE,
-            is_late().alias("late"),
             delay_days().alias("delay"),
         )
-        windows = (
-            thin_out_copies(events, ["update_id"])
-            .withWatermark("event_time", f"{self.max_lag_hours + self.max_lead_hours + 1} hours")
-            .dropDuplicates(["update_id", "event_time"])
-            .groupBy(F.window("event_time", f"{self.days} days", "1 day"), *LANE)
+        events = thin_out_copies(events, ["update_id"])
+        if self.landing_slack_hours:
+            events = events.withWatermark("received", f"{self.landing_slack_hours} hours")
+        return {
+            "windows": events.dropDuplicates(["update_id", "received"]).writeStream.foreachBatch(self._add),
+            "set_aside": self.append_to("set_aside", confirmations.filter(~in_time)),
+        }
+
+    def _add(self, events: DataFrame, batch: int) -> None:
+        starts = F.date_sub("day", F.col("days_before")).alias("window_start")
+        increments = (
+            events.withColumn("days_before", F.explode(F.sequence(F.lit(0), F.lit(self.days - 1))))
+            .groupBy(starts, *LANE)
             .agg(
                 F.count("*").alias("deliveries"),
-                F.count_if("late").alias("late_deliveries"),
-                F.avg("delay").alias("avg_delay_days"),
+                F.count_if(F.col("delay") > 0).alias("late_deliveries"),
+                F.sum("delay").alias("delay_days"),
             )
-            .withColumn("window_start", utc_date("window.start"))
         )
-        return {
-            "windows": self.upsert_into(self.windows, windows),
-            "set_aside": self.append_to("set_aside", confirmations.filter(~in_time)),
-        }
+        self.windows.upsert(batch, self.windows.totals_with(batch, Lookup(increments, self.windows.keys)))
 
     def set_aside(self) -> DataFrame:
         """The confirmations that count in no window, each once."""
         return self.appended("set_aside", self.schema).distinct()
 
     def read(self) -> DataFrame:
-        return self.windows.read()
+        mean = F.col("delay_days") / F.col("deliveries")
+        return self.windows.read().withColumn("avg_delay_days", mean).drop("delay_days")

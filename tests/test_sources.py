@@ -6,13 +6,15 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from haulsight.quality import jobs as quality
 from haulsight.quality.depot_lines import HEADER, validate_lines
 from haulsight.runtime import default_settings
 from haulsight.schemas import EXPORT_LINES, SchemaError
 from haulsight.sources import depot_files, tables
 from haulsight.sources.batches import BatchTable, KeyedTable
 from haulsight.sources.csv_files import write_csv
-from tests.building import frame, order
+from haulsight.streaming.jobs import stream_ingest_exports
+from tests.building import frame, order, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 ODD_TEXTS = ["".join(parts) for parts in product(['"', ",", "\n", "\r", "\\", " ", "#", "é", "\t"], repeat=3)]
@@ -103,6 +105,18 @@ def test_depot_files_keep_their_names_and_lines(spark, tmp_path):
     assert_same_rows(found, [(name, text) for name, _, text in lines] + [("sent 1+1%.csv", "plain")])
 
 
+def test_the_depot_jobs_agree_on_a_header_with_a_byte_order_mark(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", export_lines=[("a.csv", 1, f"\ufeff{HEADER}"), ("a.csv", 2, LINE)])
+
+    loaded = quality.ingest_export_files(spark, data_dir, str(tmp_path))
+
+    assert rows_of(loaded, "order_id") == [("O1",)]
+    quarantine = spark.read.parquet(str(tmp_path / "depot_lines" / "outcome=quarantined"))
+    listed = quality.quarantine_export_lines(spark, data_dir)
+    assert rows_of(quarantine, "line_text") == rows_of(listed, "line_text") == [(f"\ufeff{HEADER}",)]
+    assert rows_of(stream_ingest_exports(spark, data_dir), "loaded_lines", "quarantined_lines") == [(1, 1)]
+
+
 def test_one_partition_can_be_replaced_alone(spark, tmp_path):
     path, schema = str(tmp_path / "facts"), "n int, month string"
     tables.write_partitioned(frame(spark, [(1, "2026-01"), (2, "2026-02")], schema), path, "month")
@@ -123,8 +137,8 @@ def test_a_half_written_batch_is_invisible_until_it_is_written_again(spark, tmp_
     assert_same_rows(table.read(), [(0,), (1,), (5,)])
 
 
-def test_a_keyed_table_follows_its_upserts_and_deletes_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], snapshot_every=2)
+def test_a_keyed_table_follows_its_upserts_and_deletes_across_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], merge_every=2)
     states = [{"a": 1, None: 1, "kept": 1}]
     table.create(frame(spark, list(states[0].items()), "key string, n int"))
 
@@ -133,5 +147,4 @@ def test_a_keyed_table_follows_its_upserts_and_deletes_across_snapshots(spark, t
         states.append({key: n for key, n in (states[-1] | changes).items() if n})
 
     assert [dict(rows_of(table.read(before=batch + 1))) for batch in range(6)] == states
-    assert table.snapshots.batches() == [0, 2, 4]
-    assert len(table.superseded_folders()) == 6 and table.changes.folder(5) not in table.superseded_folders()
+    assert table.superseded_folders() == [table.folders.folder(batch) for batch in (1, 2, 3)]
