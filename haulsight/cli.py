@@ -1,4 +1,4 @@
-"""The `haulsight` command: list the jobs, run one, or refresh everything."""
+"""The `haulsight` command: list the jobs, run one, refresh everything, or query what has been published."""
 
 import argparse
 import inspect
@@ -11,10 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.catalog import Job, all_jobs
+from haulsight.plans.published import query_published
 from haulsight.plans.refresh import full_refresh
 from haulsight.runtime import build_session
 from haulsight.sources.tables import SHIPMENT_FORMATS, write_parquet
 
+_FORMAT_HELP = "csv-lines is CSV without line breaks inside records, of which many tasks can read one file"
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 _OPTION_HELP = {
     "output": "folder for the job's tables; a rerun continues from them",
@@ -28,7 +30,11 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return full_refresh(spark, arguments.input, arguments.output, arguments.format)
+    return full_refresh(spark, arguments.input, arguments.output, arguments.format, arguments.coerce_dates)
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return query_published(spark, arguments.published, arguments.statement)
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -55,10 +61,16 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     refresh = commands.add_parser("refresh", parents=[common], help="Publish everything from one file of raw orders.")
     refresh.add_argument("--input", required=True, help="file or folder of raw orders")
-    refresh.add_argument("--format", choices=SHIPMENT_FORMATS, default="parquet")
+    refresh.add_argument("--format", choices=SHIPMENT_FORMATS, default="parquet", help=_FORMAT_HELP)
+    refresh.add_argument("--coerce-dates", action="store_true", help="accept text and timestamps as dates")
     refresh.add_argument("--output", required=True, help="folder under which the outputs are replaced")
     refresh.set_defaults(action=_refresh)
 
+    query = commands.add_parser("query", parents=[common], help="Query published orders without cleaning them again.")
+    query.add_argument("--published", required=True, help="output folder of a refresh or of a table load")
+    query.add_argument("--statement", help="Spark SQL on freight_orders (default: the eight standing reports)")
+    query.set_defaults(action=_query)
+
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")

@@ -6,16 +6,20 @@ _DEFINITIONS = (
     # The Unix epoch began half-way through Julian day 2,440,587.
     "julianday(day DATE) RETURNS DOUBLE RETURN unix_date(day) + 2440587.5D",
     """
-    strftime(pattern STRING, day DATE) RETURNS STRING RETURN replace(
-        replace(replace(pattern, '%Y', date_format(day, 'yyyy')), '%m', date_format(day, 'MM')),
-        '%d',
-        date_format(day, 'dd')
+    strftime(pattern STRING, day DATE) RETURNS STRING RETURN if(
+        contains(regexp_replace(pattern, '%[Ymd]', ''), '%'),
+        raise_error('strftime supports only %Y, %m and %d, not all of ' || pattern),
+        replace(
+            replace(replace(pattern, '%Y', date_format(day, 'yyyy')), '%m', date_format(day, 'MM')),
+            '%d',
+            date_format(day, 'dd')
+        )
     )
     """,
 )
 
 
 def register_sqlite_dates(spark: SparkSession) -> None:
-    """Define `julianday(day)` and `strftime(pattern, day)`, with `%Y`, `%m` and `%d`, for this session."""
+    """Define `julianday(day)` and `strftime(pattern, day)` for this session. Codes but `%Y`, `%m` and `%d` fail."""
     for definition in _DEFINITIONS:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

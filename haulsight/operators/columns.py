@@ -5,6 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.functions.csv_text import matches
+from haulsight.functions.dates import utc_date
+
+_DAY_AND_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?)?"
+
 
 def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """SQL's `UPDATE ... SET ... WHERE`: every expression sees the row as it was, and null does not match."""
@@ -19,11 +24,17 @@ def project_columns(rows: DataFrame, add: Mapping[str, Column], drop: Sequence[s
 
 
 def normalize_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn text or timestamp columns into dates. Unreadable text fails the job, in ANSI mode or not."""
+    """Turn those of `columns` that hold text or timestamps into the day as written, or for an instant its day in UTC.
+
+    Text must be a real `YYYY-MM-DD` day, with or without a time. Any other fails the job, in ANSI mode or not.
+    """
 
-    def as_date(name: str) -> Column:
+    def from_text(name: str) -> Column:
         given = F.col(name)
-        failure = F.raise_error(F.concat(F.lit(f"{name} is not a date: "), given.cast("string")))
-        return F.when(given.isNotNull(), F.coalesce(given.try_cast("date"), failure))
+        day = F.when(matches(given, _DAY_AND_TIME), F.substring(given, 1, 10).try_cast("date"))
+        return F.when(given.isNotNull(), F.coalesce(day, F.raise_error(F.concat(F.lit(f"{name} is not a date: "), given))))
 
-    return rows.withColumns({name: as_date(name) for name in columns})
+    conversions = {"string": from_text, "timestamp": utc_date, "timestamp_ntz": F.to_date}
+    return rows.withColumns(
+        {name: conversions[kind](name) for name, kind in rows.dtypes if name in columns and kind in conversions}
+    )

@@ -11,21 +11,19 @@ from pyspark.sql import functions as F
 from haulsight.functions.logic import all_known
 from haulsight.operators.columns import update_where
 from haulsight.operators.joins import Lookup
-from haulsight.operators.medians import Tally, approximate_tally, exact_tally
+from haulsight.operators.medians import Measure, Tally, exact_tally
 from haulsight.runtime import run_concurrently
 
 
-def most_frequent(rows: DataFrame, column: str) -> Any:
-    """The commonest non-null value, the smallest on a tie; None if there is none."""
-    counts = rows.filter(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("_rows"))
-    top = counts.orderBy(F.desc("_rows"), column).first()
+def most_frequent(counts: DataFrame, column: str) -> Any:
+    """The non-null value with the most `rows`, the smallest on a tie; None if there is none."""
+    top = counts.filter(F.isnotnull(column)).orderBy(F.desc("rows"), column).first()
     return top[column] if top else None
 
 
-def median_up_to(rows: DataFrame, column: str, upper: float, approximate: bool = False) -> float | None:
-    """The median of the values that do not exceed `upper`; None if there are none."""
-    take_tally = approximate_tally if approximate else exact_tally
-    return take_tally(rows.filter(F.col(column) <= upper), F.col(column)).pooled_median()
+def up_to(column: str, upper: float) -> Column:
+    """The value if it does not exceed `upper`, else null."""
+    return F.when(F.col(column) <= upper, F.col(column))
 
 
 @dataclass(frozen=True)
@@ -47,6 +45,17 @@ class GroupMedians:
     overall: float | None
     blank_group_fill: float | None
 
+    @staticmethod
+    def measure(amount: Column, upper: float, by: Sequence[str]) -> Measure:
+        """What has to be tallied: the amounts, with the extreme ones unsettled."""
+        return Measure(F.when(amount > upper, float("nan")).otherwise(amount), by)
+
+    @classmethod
+    def store(cls, groups: DataFrame, by: Sequence[str]) -> Lookup:
+        """A table of `groups`, ready for joining, with their number, those `with_median`, and all their `rows`."""
+        rows = F.sum(sum(F.col(f"{kind}_rows") for kind in cls.KINDS))
+        return Lookup(groups, by, groups=F.count("*"), with_median=F.count("group_median"), rows=rows)
+
     @classmethod
     def fit(
         cls,
@@ -54,21 +63,19 @@ class GroupMedians:
         amount: Column,
         upper: float,
         by: Sequence[str],
-        approximate: bool = False,
         count_repaired: bool = True,
+        tally: Tally | None = None,
     ) -> "GroupMedians":
-        """Take all the medians from one tally of `rows`.
+        """Take all the medians from one `tally` of the `measure` of `rows`, which is made here unless it is given.
 
         With `count_repaired`, `blank_group_fill` is the overall median once the extreme amounts have been
         replaced; without, it is `overall`.
         """
-        take_tally = approximate_tally if approximate else exact_tally
-        tally = take_tally(rows, F.when(amount > upper, float("nan")).otherwise(amount), by)
+        tally = tally or exact_tally(rows, *cls.measure(amount, upper, by))
 
         def fit_groups() -> Lookup:
             names = {"settled_rows": "valid_rows", "unsettled_rows": "extreme_rows", "median": "group_median"}
-            groups = tally.group_medians().filter(all_known(*by)).withColumnsRenamed(names)
-            return Lookup(groups, by, groups=F.count("*"), with_median=F.count("group_median"))
+            return cls.store(tally.group_medians().filter(all_known(*by)).withColumnsRenamed(names), by)
 
         groups, overall = run_concurrently(rows.sparkSession, [fit_groups, tally.pooled_median])
         medians = cls(upper, groups, overall, blank_group_fill=overall)
@@ -114,7 +121,8 @@ class GroupMedians:
 
 def impute_mode(rows: DataFrame, column: str) -> DataFrame:
     """Fill nulls with the most frequent value."""
-    return rows.withColumn(column, F.coalesce(column, F.lit(most_frequent(rows, column))))
+    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
+    return rows.withColumn(column, F.coalesce(column, F.lit(most_frequent(counts, "value"))))
 
 
 def fix_negative_values(rows: DataFrame, column: str) -> DataFrame:
@@ -124,7 +132,8 @@ def fix_negative_values(rows: DataFrame, column: str) -> DataFrame:
 
 def replace_outliers_global_median(rows: DataFrame, column: str, upper: float) -> DataFrame:
     """Replace values above `upper` by the median of the others. Nulls stay null."""
-    return update_where(rows, F.col(column) > upper, {column: F.lit(median_up_to(rows, column, upper))})
+    median = exact_tally(rows, up_to(column, upper)).pooled_median()
+    return update_where(rows, F.col(column) > upper, {column: F.lit(median)})
 
 
 def replace_outliers_group_median(rows: DataFrame, column: str, upper: float, by: Sequence[str]) -> DataFrame:

@@ -12,6 +12,8 @@ from haulsight.runtime import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.haulsight.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# Rows with distinct keys take far less than this many times their bytes on disk.
+MAX_EXPANSION = 1_000
 # A key is hot if a sample of this share shows it to have this many rows, and to be among the most frequent.
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_ROWS = 20_000
@@ -61,6 +63,10 @@ def _row_bytes(rows: DataFrame) -> Column:
     return size
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 class Lookup:
     """A table with one row per key, stored and measured once so that it can be joined to large tables.
 
@@ -73,8 +79,7 @@ class Lookup:
         self.table, self.measures = checkpoint_and_measure(
             table, bytes=F.sum(_row_bytes(table)), null_keys=F.count_if(~all_known(*keys)), **measures
         )
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        self.fits_broadcast = (self.measures["bytes"] or 0) <= limit
+        self.fits_broadcast = (self.measures["bytes"] or 0) <= _broadcast_limit(table)
 
     def join(self, facts: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
         """Join `facts` to the table, by default keeping those without a match. Null matches null.
@@ -92,8 +97,18 @@ class Lookup:
         return self.join(facts, "left_semi") if self.fits_broadcast else facts
 
 
+def _is_small_file(table: DataFrame) -> bool:
+    """Whether `table` merely selects from files so small that it fits a broadcast however well they are compressed."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.stats().sizeInBytes() * MAX_EXPANSION <= _broadcast_limit(table)
+
+
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a table with one row per key that is needed only once; see `Lookup`."""
+    if _is_small_file(table):
+        return join_on(facts, F.broadcast(table), keys, how)
     return Lookup(table, keys).join(facts, how)
 
 

@@ -4,6 +4,7 @@ Spark's own `median` gathers every distinct value of a group in one task. But on
 middle matter; of the others it is enough to know how many lie on each side. So one scan builds a histogram
 that locates the middle, and a second counts the values found there. Both aggregate on the map side, so the
 input is never shuffled. The outcome is a `Tally`: a small weighted table with the same medians as the input.
+Any number of columns, each with its own grouping, can share the two scans.
 
 Null is a missing value and NaN an unsettled one, whose replacement is still to be decided. Both are counted,
 and neither takes part in a median.
@@ -12,10 +13,12 @@ and neither takes part in a median.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import inf, nan
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulsight.functions.logic import any_of
 from haulsight.functions.records import record
 from haulsight.operators.joins import Lookup
 from haulsight.runtime import SKETCH_SETTINGS, checkpoint, checkpoint_and_measure, default_settings
@@ -33,6 +36,13 @@ SKETCHES_PER_MERGE = 500
 _STAND_INS = {"_below": -inf, "_above": inf, "_unsettled": nan, "_missing": None}
 
 
+class Measure(NamedTuple):
+    """A `value` whose medians are wanted, overall and for each group of `keys`."""
+
+    value: Column
+    keys: Sequence[str] = ()
+
+
 def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
@@ -47,6 +57,16 @@ def _with_pool(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.select("*", copies).withColumns({key: F.when(~F.col("_pooled"), F.col(key)) for key in keys})
 
 
+def _stacked(rows: DataFrame, measures: Sequence[Measure]) -> tuple[DataFrame, list[str]]:
+    """Every row once per `_measure`, with that one's `value` and null for the others' keys; and all the keys."""
+    keys = list(dict.fromkeys(key for measure in measures for key in measure.keys))
+    which, numbered = F.col("_measure"), list(enumerate(measures))
+    own_keys = (F.when(which.isin([n for n, of in numbered if key in of.keys]), F.col(key)).alias(key) for key in keys)
+    value = F.coalesce(*(F.when(which == n, measure.value.cast("double")) for n, measure in numbered))
+    copies = rows.withColumn("_measure", F.explode(F.lit(list(range(len(measures))))) if measures[1:] else F.lit(0))
+    return copies.select("_measure", *own_keys, value.alias("value")), keys
+
+
 def _histogram(table: DataFrame, keys: Sequence[str], resolution: float) -> DataFrame:
     """Buckets on a log scale, which keep the order of the values and need no knowledge of their range."""
     bucket = F.rint(F.signum("value") * F.log1p(F.abs("value")) * resolution)
@@ -123,6 +143,10 @@ class Tally:
         """Per group, its `settled_rows`, `unsettled_rows`, `missing_rows` and `median`, averaging the middle two."""
         return Tally(self.table.filter(~F.col("_pooled")), self.keys, self.largest)._medians().drop("_pooled")
 
+    def group_sizes(self) -> DataFrame:
+        """The number of `rows` in each group, with or without a value."""
+        return self.table.filter(~F.col("_pooled")).groupBy(*self.keys).agg(F.sum("rows").alias("rows")).drop("_pooled")
+
     def unsettled(self) -> DataFrame:
         """The entries that stand for each group's unsettled values."""
         return self.table.filter(~F.col("_pooled") & F.isnan("value"))
@@ -139,11 +163,12 @@ class Tally:
         return found[0]["median"] if found else None
 
 
-def _tally_of(table: DataFrame, keys: Sequence[str]) -> Tally:
-    """Reduce a `table` of `keys`, `value` and `rows`, reading it twice."""
-    pooled, groups = F.col("_pooled"), [*keys, "_pooled"]
+def _tallies_of(table: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> list[Tally]:
+    """Reduce a `table` of `_measure`, `keys`, `value` and `rows`, reading it twice."""
+    pooled, groups = F.col("_pooled"), ["_measure", *keys, "_pooled"]
+    is_measure = [F.col("_measure") == number for number in range(len(measures))]
     histogram = (
-        _with_pool(_histogram(table, keys, FIRST_RESOLUTION), keys)
+        _with_pool(_histogram(table, groups[:-1], FIRST_RESOLUTION), keys)
         .groupBy(*groups, "_bucket")
         .agg(
             F.sum("rows").alias("rows"),
@@ -152,35 +177,43 @@ def _tally_of(table: DataFrame, keys: Sequence[str]) -> Tally:
             F.max("_high").alias("_high"),
         )
     )
-    middles = Lookup(
-        _middles(histogram, groups, allow_for_unsettled=True),
-        groups,
-        largest=F.max("_entries"),
-        pool_low=F.min(F.when(pooled, F.col("_low"))),
-        pool_high=F.max(F.when(pooled, F.col("_high"))),
+    pools = F.array(*(F.max(F.when(pooled & own, F.struct("_low", "_high"))) for own in is_measure))
+    middles = Lookup(_middles(histogram, groups, allow_for_unsettled=True), groups, largest=F.max("_entries"), pools=pools)
+    near_pool = any_of(
+        own & F.col("value").between(*(pool or (None, None))) for own, pool in zip(is_measure, middles.measures["pools"])
     )
-    near_pool = F.col("value").between(middles.measures["pool_low"], middles.measures["pool_high"])
-    return Tally.around(middles, _with_pool(table, keys).filter(~pooled | near_pool))
+    shared = Tally.around(middles, _with_pool(table, keys).filter(~pooled | near_pool))
+
+    def share_of(own: Column, measure: Measure) -> Tally:
+        own_keys = [*measure.keys, "_pooled"]
+        return Tally(shared.table.filter(own).select(*own_keys, "value", "rows"), own_keys, shared.largest)
+
+    return list(map(share_of, is_measure, measures))
+
+
+def exact_tallies(rows: DataFrame, measures: Sequence[Measure]) -> list[Tally]:
+    """For each measure, a tally with exactly the medians that it has in `rows`. Together they take two scans."""
+    table, keys = _stacked(rows, measures)
+    return _tallies_of(table.withColumn("rows", F.lit(1)), keys, measures)
 
 
 def exact_tally(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> Tally:
-    """A tally with exactly the medians that `value` has in `rows`, from two scans."""
-    return _tally_of(rows.select(*keys, value.cast("double").alias("value"), F.lit(1).alias("rows")), keys)
+    """`exact_tallies` for a single measure."""
+    return exact_tallies(rows, [Measure(value, keys)])[0]
 
 
-def approximate_tally(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> Tally:
-    """A tally from a single scan, whose medians are within 0.1% of the rows of the true ones.
+def sketched_runs(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stored table of `keys`, `value` and `rows` whose quantiles are within 0.1% of the rows of those of `table`.
 
     Each group is cut into `SKETCH_POINTS` runs of equal length, and a quantile sketch supplies the first
     value of each run. A group with no more rows than that is reproduced exactly. A group that spans more
     than `SKETCHES_PER_MERGE` input partitions is sketched in several parts, so no task merges more than that.
     """
     starts = F.expr(f"array({', '.join(f'{(run + 1e-6) / SKETCH_POINTS}D' for run in range(SKETCH_POINTS))})")
-    part = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
     settled = _is_settled("value")
     sketch = F.percentile_approx(F.when(settled, F.col("value")), starts, SKETCH_ACCURACY)
     runs = (
-        rows.select(*keys, value.cast("double").alias("value"), part.alias("_part"))
+        table.withColumn("_part", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
         .groupBy(*keys, "_part", F.when(settled, 0.0).otherwise(F.col("value")).alias("_kind"))
         .agg(F.count("*").alias("_rows"), sketch.alias("_starts"))
         .select(*keys, "_kind", "_rows", F.posexplode_outer("_starts").alias("_run", "_start"))
@@ -189,5 +222,11 @@ def approximate_tally(rows: DataFrame, value: Column, keys: Sequence[str] = ())
     entries = runs.select(
         *keys, F.coalesce("_start", "_kind").alias("value"), F.coalesce(after - first, "_rows").alias("rows")
     )
-    with default_settings(rows.sparkSession, SKETCH_SETTINGS):
-        return _tally_of(checkpoint(entries.filter("rows > 0")), keys)
+    with default_settings(table.sparkSession, SKETCH_SETTINGS):
+        return checkpoint(entries.filter("rows > 0"))
+
+
+def approximate_tallies(rows: DataFrame, measures: Sequence[Measure]) -> list[Tally]:
+    """For each measure, a tally whose medians are within 0.1% of the rows of the true ones, all from one scan."""
+    table, keys = _stacked(rows, measures)
+    return _tallies_of(sketched_runs(table, ["_measure", *keys]), keys, measures)

@@ -37,9 +37,12 @@ def _lowest_tickets(rows: DataFrame, n: int, candidates: int, key: str, seed: in
     return with_position(shortlist, order).filter(F.col("position") <= n).drop("position")
 
 
-def sample_n(rows: DataFrame, n: int, seed: int, key: str = "order_id") -> DataFrame:
-    """Exactly `n` different keys with their rows, or all of them if there are fewer."""
-    candidates = rows.agg(F.approx_count_distinct(key)).first()[0]
+def sample_n(rows: DataFrame, n: int, seed: int, key: str = "order_id", expected_keys: int | None = None) -> DataFrame:
+    """Exactly `n` different keys with their rows, or all of them if there are fewer.
+
+    A rough number of `expected_keys` saves the scan that would estimate it, and does not affect the sample.
+    """
+    candidates = expected_keys or rows.agg(F.approx_count_distinct(key)).first()[0]
     return _lowest_tickets(rows, n, candidates, key, seed)
 
 

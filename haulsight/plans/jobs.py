@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulsight.plans import refresh
+from haulsight.plans import consolidation, published, refresh
 from haulsight.runtime import output_folder
 from haulsight.sources import tables
 
@@ -17,3 +17,17 @@ def replace_orders_table(spark: SparkSession, data_dir: str, output: str | None
     """Replace the table `freight_orders` with the cleaned orders, and return its monthly control totals."""
     refresh.load_orders_table(tables.raw_shipments(spark, data_dir), output_folder(spark, output, "orders_table"))
     return refresh.control_totals(spark)
+
+
+def query_published_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer the standing reports from the orders published under `output`, which are cleaned only if none are."""
+    output = output_folder(spark, output, "orders_table")
+    if not tables.is_published(spark, f"{output}/{tables.ORDERS_TABLE}"):
+        refresh.load_orders_table(tables.raw_shipments(spark, data_dir), output)
+    return published.query_published(spark, output)
+
+
+def consolidate_and_republish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Republish the table and the reports with the change feed and the depots' orders, accounting for every order."""
+    sources = (table(spark, data_dir) for table in (tables.shipment_updates, tables.raw_shipments, tables.export_lines))
+    return consolidation.republish(*sources, output_folder(spark, output, "consolidation"))

@@ -2,7 +2,7 @@
 
 Under the output folder it replaces:
 
-    freight_orders/    the cleaned orders, registered as the table `freight_orders`
+    freight_orders/    the cleaned orders, as the table `freight_orders` that `published` reopens
     cleaned_csv/       the same rows as CSV
     reports/<name>/    the eight standing reports
     headlines/         one finding per report
@@ -15,18 +15,18 @@ of them are whole and from one run. After a stop, run again: every output is rep
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.quality.audits import write_cleaned
 from haulsight.quality.cleaning import OrderCleaner
 from haulsight.reports.dashboard import publish_dashboard
-from haulsight.reports.standing import headlines, publish_reports
-from haulsight.runtime import output_folder, run_concurrently
+from haulsight.reports.standing import STANDING_REPORTS, Report, headlines
+from haulsight.runtime import concurrent_jobs
 from haulsight.sources.csv_files import write_csv
-from haulsight.sources.folders import lies_within
-from haulsight.sources.tables import ORDERS_TABLE, load_shipments, replace_table, write_parquet
+from haulsight.sources.folders import lies_within, scratch_folder
+from haulsight.sources.tables import CSV_FORMATS, ORDERS_TABLE, load_shipments, replace_table, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -53,9 +53,9 @@ def control_totals(spark: SparkSession, table: str = ORDERS_TABLE) -> DataFrame:
     return spark.sql(CONTROL_TOTALS, args={"table": table})
 
 
-def load_orders_table(raw: DataFrame, output: str) -> DataFrame:
+def load_orders_table(raw: DataFrame, output: str, cleaner: OrderCleaner | None = None) -> DataFrame:
     """Clean `raw`, log what was wrong, and wholly replace the table `freight_orders` with the result."""
-    write_cleaned(raw, OrderCleaner.fit(raw), lambda cleaned: replace_table(cleaned, f"{output}/{ORDERS_TABLE}"))
+    write_cleaned(raw, cleaner or OrderCleaner.fit(raw), partial(replace_table, path=f"{output}/{ORDERS_TABLE}"))
     return raw.sparkSession.table(ORDERS_TABLE)
 
 
@@ -73,38 +73,44 @@ def _publish_file(orders: DataFrame, output: str) -> Outputs:
     return {"cleaned_csv": load_shipments(orders.sparkSession, f"{output}/cleaned_csv", "csv")}
 
 
-def _publish_reports(orders: DataFrame, output: str) -> Outputs:
-    reports = publish_reports(orders, f"{output}/reports")
+def publish_headlines(reports: Mapping[Report, DataFrame], output: str) -> None:
+    """Store and log the finding of each report."""
     for finding in write_parquet(headlines(reports), f"{output}/headlines").collect():
         log.info("%s: %s", finding["report"], finding["sentence"])
-    return {report.name: rows for report, rows in reports.items()}
 
 
-def _publish_panels(orders: DataFrame, output: str) -> Outputs:
-    panels = publish_dashboard(orders.sparkSession, lambda panel: orders, f"{output}/panels")
-    return {panel.name: rows for panel, rows in panels.items()}
-
-
-def _read_input(spark: SparkSession, source: str, file_format: str) -> DataFrame:
-    """CSV is first copied to Parquet: it is then parsed only once, and a bad value is found before anything is lost."""
-    raw = load_shipments(spark, source, file_format)
-    return write_parquet(raw, output_folder(spark, None, "parsed_orders")) if file_format == "csv" else raw
+def _refresh(raw: DataFrame, output: str) -> DataFrame:
+    write_parquet(_manifest({"table": {ORDERS_TABLE: raw}}).limit(0), f"{output}/manifest")
+    cleaner = OrderCleaner.fit(raw)
+    orders = load_orders_table(raw, output, cleaner)
+    with concurrent_jobs(raw.sparkSession) as start:
+        file = start(partial(_publish_file, orders, output))
+        pending = {report: start(partial(report.publish, orders, f"{output}/reports")) for report in STANDING_REPORTS}
+
+        def stored(report: Report) -> DataFrame:
+            return pending[report].result()
+
+        findings = start(lambda: publish_headlines({report: stored(report) for report in pending}, output))
+        panels = publish_dashboard(orders, stored, f"{output}/panels", cleaner.fitted_rows())
+    findings.result()
+    outputs = {
+        "file": file.result(),
+        "table": {ORDERS_TABLE: orders},
+        "report": {report.name: stored(report) for report in pending},
+        "panel": {panel.name: rows for panel, rows in panels.items()},
+    }
+    return write_parquet(_manifest(outputs).coalesce(1), f"{output}/manifest")
 
 
-def full_refresh(spark: SparkSession, source: str, output: str, file_format: str = "parquet") -> DataFrame:
+def full_refresh(
+    spark: SparkSession, source: str, output: str, file_format: str = "parquet", coerce_dates: bool = False
+) -> DataFrame:
     """Publish all outputs from one cleaning of the raw orders at `source`, and return the manifest."""
     if any(lies_within(spark, source, f"{output}/{folder}") for folder in _FOLDERS):
         raise ValueError(f"{source} is one of the outputs, and would be replaced while it is read")
-    raw = _read_input(spark, source, file_format)
-    write_parquet(_manifest({"table": {ORDERS_TABLE: raw}}).limit(0), f"{output}/manifest")
-    orders = load_orders_table(raw, output)
-    file, reports, panels = run_concurrently(
-        spark,
-        [
-            lambda: _publish_file(orders, output),
-            lambda: _publish_reports(orders, output),
-            lambda: _publish_panels(orders, output),
-        ],
-    )
-    outputs = {"file": file, "table": {ORDERS_TABLE: orders}, "report": reports, "panel": panels}
-    return write_parquet(_manifest(outputs).coalesce(1), f"{output}/manifest")
+    raw = load_shipments(spark, source, file_format, coerce_dates)
+    if file_format not in CSV_FORMATS and not coerce_dates:
+        return _refresh(raw, output)
+    # With a passing copy, text is parsed only once, and a bad value is found before any output is touched.
+    with scratch_folder(spark, "parsed_orders") as copy:
+        return _refresh(write_parquet(raw, copy), output)

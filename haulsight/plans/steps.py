@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from haulsight.functions import costs, dates, delivery, sqlite_dates
 from haulsight.operators import columns, imputation, sampling, selection
+from haulsight.plans.published import query_published
 from haulsight.pricing import bookings, tariff
 from haulsight.quality import rules
 from haulsight.quality.cleaning import clean_orders
@@ -51,7 +52,12 @@ def replace_table(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str = MODE_MIX) -> DataFrame:
-    """Run a query on the cleaned orders, which it calls `freight_orders`; by default each segment's mix of modes."""
+    """Run a query on the cleaned orders, which it calls `freight_orders`; by default each segment's mix of modes.
+
+    If `data_dir` holds that table, as the output of a refresh does, it is read. Otherwise the raw orders are cleaned.
+    """
+    if tables.is_published(spark, f"{data_dir}/{tables.ORDERS_TABLE}"):
+        return query_published(spark, data_dir, statement)
     sqlite_dates.register_sqlite_dates(spark)
     return standing.run_sql(clean_orders(load_shipments(spark, data_dir)), statement)
 

@@ -16,8 +16,7 @@ def enrich_bookings(spark: SparkSession, data_dir: str, output: str | None = Non
     """Give new bookings an order id, a promise, a distance and a price, and write them as orders."""
     booked, levels = tables.bookings(spark, data_dir), tables.service_levels(spark, data_dir)
     output = output_folder(spark, output, "enrich_bookings")
-    priced = bookings.enrich_bookings(booked, levels, *_tariff(spark, data_dir))
-    orders = tables.write_parquet(priced, f"{output}/priced_bookings")
+    orders = bookings.enrich_bookings(booked, levels, *_tariff(spark, data_dir))
     tables.write_parquet(orders.select(*SHIPMENT_COLUMNS), f"{output}/new_orders")
     return orders.select(
         "booking_no", "order_id", "promised_delivery_date", "distance_km", "rated_cost", "freight_cost"

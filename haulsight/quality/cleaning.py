@@ -10,18 +10,19 @@ Six rules apply in order:
 6. A missing cost becomes the median cost of its mode and carrier, else of all orders, as rule 5 left them.
 
 Chaining the rules as six aggregate-and-join steps would read the input many times over. `OrderCleaner`
-instead fits all statistics first and then repairs in one pass without a shuffle. A fitted cleaner can be
+instead fits all statistics in two scans and then repairs in one pass without a shuffle. A fitted cleaner can be
 saved, so that later loads and streams are repaired with the same figures.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.operators.imputation import GroupMedians, median_up_to, most_frequent
-from haulsight.operators.joins import Lookup
+from haulsight.operators.imputation import GroupMedians, most_frequent, up_to
+from haulsight.operators.medians import Measure, approximate_tallies, exact_tallies
 from haulsight.quality.rules import DEFAULT_RULES, CleaningRules, drop_chrono_violations
 from haulsight.runtime import run_concurrently
 from haulsight.schemas import MODE_CARRIER
@@ -49,20 +50,26 @@ class OrderCleaner:
         approximate: bool = False,
         count_repaired: bool = True,
     ) -> "OrderCleaner":
-        """Take the statistics for `columns` from raw orders; leaving a column out saves its scans.
+        """Take the statistics for `columns` from raw orders, in two scans that all of them share.
 
         `approximate` halves the scans and keeps every median within 0.1% of the rows of the true one.
         Without `count_repaired`, no figure rests on a cost that rule 5 has replaced.
         """
-        kept, cost = drop_chrono_violations(orders), F.abs("freight_cost")
-        fits = {
-            "customer_segment": lambda: most_frequent(kept, "customer_segment"),
-            "weight_kg": lambda: median_up_to(kept, "weight_kg", rules.max_weight_kg, approximate),
-            "freight_cost": lambda: GroupMedians.fit(
-                kept, cost, rules.max_cost, MODE_CARRIER, approximate, count_repaired
-            ),
+        kept, costs = drop_chrono_violations(orders), (F.abs("freight_cost"), rules.max_cost, MODE_CARRIER)
+        measures = {
+            "customer_segment": Measure(F.lit(None), ["customer_segment"]),
+            "weight_kg": Measure(up_to("weight_kg", rules.max_weight_kg)),
+            "freight_cost": GroupMedians.measure(*costs),
         }
-        found = dict(zip(columns, run_concurrently(orders.sparkSession, (fits[column] for column in columns))))
+        statistics = {
+            "customer_segment": lambda tally: most_frequent(tally.group_sizes(), "customer_segment"),
+            "weight_kg": lambda tally: tally.pooled_median(),
+            "freight_cost": lambda tally: GroupMedians.fit(kept, *costs, count_repaired, tally),
+        }
+        take_tallies = approximate_tallies if approximate else exact_tallies
+        tallies = take_tallies(kept, [measures[column] for column in columns]) if columns else []
+        fits = (partial(statistics[column], tally) for column, tally in zip(columns, tallies))
+        found = dict(zip(columns, run_concurrently(orders.sparkSession, fits)))
         return cls(rules, tuple(columns), *(found.get(column) for column in REPAIRABLE))
 
     def attach(self, orders: DataFrame) -> DataFrame:
@@ -89,6 +96,10 @@ class OrderCleaner:
         wanted = [name for name in orders.columns if name in self.columns or name not in REPAIRABLE]
         return self.attach(drop_chrono_violations(orders)).withColumns(self.repairs()).select(*wanted)
 
+    def fitted_rows(self) -> int:
+        """About how many orders the cost statistics were taken from: those with a mode and a carrier."""
+        return self.costs.groups.measures["rows"] or 0
+
     def cost_table(self) -> DataFrame:
         """Per mode and carrier, how its bills divide and what replaces the bad ones."""
         return self.costs.groups.table.select(
@@ -133,9 +144,8 @@ class OrderCleaner:
                 *(F.col(f"{kind}_costs").alias(f"{kind}_rows") for kind in GroupMedians.KINDS),
                 "group_median",
             )
-            costs = GroupMedians(
-                rules.max_cost, Lookup(groups, MODE_CARRIER), summary["median_cost"], summary["unbilled_cost"]
-            )
+            stored = GroupMedians.store(groups, MODE_CARRIER)
+            costs = GroupMedians(rules.max_cost, stored, summary["median_cost"], summary["unbilled_cost"])
         return cls(rules, tuple(summary["columns"]), summary["segment_fill"], summary["median_weight_kg"], costs)
 
 

@@ -23,6 +23,11 @@ def clean_shipments(spark: SparkSession, data_dir: str, output: str | None = Non
     return cleaner.transform(raw)
 
 
+def coerce_dates_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair raw orders whose dates arrive as text or timestamps, after turning those into dates."""
+    return clean_orders(tables.load_shipments(spark, tables.location(data_dir, "raw_shipments"), coerce_dates=True))
+
+
 def clean_shipments_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the raw orders with medians from a single scan, each within 0.1% of the rows of the true one."""
     return clean_orders(tables.raw_shipments(spark, data_dir), approximate=True)

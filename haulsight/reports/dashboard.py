@@ -2,59 +2,66 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from haulsight.reports import panels
-from haulsight.reports.standing import MONTHLY_TREND, OTD_BY_CARRIER
-from haulsight.runtime import run_concurrently
+from haulsight.reports.standing import LANE_DELAY, MONTHLY_TREND, OTD_BY_CARRIER, Report
+from haulsight.runtime import checkpoint, run_concurrently
 from haulsight.sources.tables import write_parquet
 
 
 @dataclass(frozen=True)
 class Panel:
-    """A panel's dataset, the SQL expressions for the two ends of what it plots, and the `repairs` it needs."""
+    """A panel, and the SQL expressions for the two ends of what it plots."""
 
     number: int
     name: str
-    build: Callable[[DataFrame], DataFrame]
     low: str = "NULL"
     high: str | None = None
-    repairs: tuple[str, ...] = ()
-
-
-HEAT_MAP = Panel(5, "lane_delay_matrix", panels.lane_delay_matrix, "avg_delay_days")
-PANELS = (
-    Panel(1, "otd_by_carrier", OTD_BY_CARRIER.run, "on_time_percentage"),
-    Panel(2, "delay_box_stats", panels.delay_box_stats, "whisker_low", "whisker_high"),
-    Panel(3, "cost_value_sample", panels.cost_value_sample, repairs=("freight_cost",)),
-    Panel(4, "monthly_trend", MONTHLY_TREND.run, "total_orders"),
-    HEAT_MAP,
-    Panel(
-        6,
-        "segment_status_counts",
-        panels.segment_status_counts,
-        "late_orders + on_time_orders",
-        repairs=("customer_segment",),
-    ),
-)
-
-
-def publish_panel(panel: Panel, orders: DataFrame, path: str) -> DataFrame:
-    """Replace the panel's folder under `path` and return it as stored. The heat map is also written wide."""
-    stored = write_parquet(panel.build(orders), f"{path}/{panel.name}")
-    if panel is HEAT_MAP:
-        write_parquet(panels.wide_matrix(stored), f"{path}/{panel.name}_wide")
-    return stored
+
+    def publish(self, rows: DataFrame, path: str) -> dict["Panel", DataFrame]:
+        """Replace the panel's folder under `path`, and return the panel with its dataset as stored."""
+        return {self: write_parquet(rows, f"{path}/{self.name}")}
+
+
+CARRIER_BARS = Panel(1, "otd_by_carrier", "on_time_percentage")
+BOX_PLOT = Panel(2, "delay_box_stats", "whisker_low", "whisker_high")
+SCATTER_PLOT = Panel(3, "cost_value_sample")
+TREND_LINES = Panel(4, "monthly_trend", "total_orders")
+HEAT_MAP = Panel(5, "lane_delay_matrix", "avg_delay_days")
+SEGMENT_BARS = Panel(6, "segment_status_counts", "late_orders + on_time_orders")
+
+
+def publish_heat_map(lane_delays: DataFrame, path: str) -> dict[Panel, DataFrame]:
+    """Publish the report `lane_delay` as a grid, both cell by cell and with a row per origin."""
+    published = HEAT_MAP.publish(panels.lane_delay_matrix(checkpoint(lane_delays)), path)
+    write_parquet(panels.wide_matrix(published[HEAT_MAP]), f"{path}/{HEAT_MAP.name}_wide")
+    return published
+
+
+def _publish_delay_panels(cleaned: DataFrame, path: str) -> dict[Panel, DataFrame]:
+    counts = checkpoint(panels.delay_counts(cleaned, "shipping_mode", "customer_segment"))
+    boxes = BOX_PLOT.publish(panels.delay_box_stats(counts), path)
+    return boxes | SEGMENT_BARS.publish(panels.segment_status_counts(counts), path)
 
 
 def publish_dashboard(
-    spark: SparkSession, orders_for: Callable[[Panel], DataFrame], path: str
+    cleaned: DataFrame, rows_of: Callable[[Report], DataFrame], path: str, expected_orders: int | None = None
 ) -> dict[Panel, DataFrame]:
-    """Publish all panels side by side. `orders_for` gives the orders with at least a panel's `repairs` made."""
-    writes = (partial(publish_panel, panel, orders_for(panel), path) for panel in PANELS)
-    return dict(zip(PANELS, run_concurrently(spark, writes)))
+    """Publish all panels side by side. Three show the `rows_of` a standing report, and the others take two scans."""
+    parts = run_concurrently(
+        cleaned.sparkSession,
+        [
+            lambda: publish_heat_map(rows_of(LANE_DELAY), path),
+            lambda: _publish_delay_panels(cleaned, path),
+            lambda: SCATTER_PLOT.publish(panels.cost_value_sample(cleaned, expected_orders=expected_orders), path),
+            lambda: CARRIER_BARS.publish(OTD_BY_CARRIER.in_order(rows_of(OTD_BY_CARRIER)), path),
+            lambda: TREND_LINES.publish(MONTHLY_TREND.in_order(rows_of(MONTHLY_TREND)), path),
+        ],
+    )
+    return dict(sorted((item for part in parts for item in part.items()), key=lambda item: item[0].number))
 
 
 def axis_ranges(datasets: Mapping[Panel, DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The reporting jobs. Each reads its tables from `data_dir` and repairs only the columns that it uses."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,11 +71,7 @@ def report_suite(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main finding of each standing report, as a sentence for managers."""
-    raw = tables.raw_shipments(spark, data_dir)
-    cleaner = OrderCleaner.fit(raw, _SEGMENT_AND_COST)
-    return standing.headlines(
-        {report: report.rows(cleaner.limited_to(report.repairs).transform(raw)) for report in standing.STANDING_REPORTS}
-    )
+    return standing.headlines(standing.headline_figures(_cleaned(spark, data_dir, _SEGMENT_AND_COST)))
 
 
 def dashboard_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -82,29 +79,34 @@ def dashboard_datasets(spark: SparkSession, data_dir: str, output: str | None =
     raw = tables.raw_shipments(spark, data_dir)
     cleaner = OrderCleaner.fit(raw, _SEGMENT_AND_COST)
     path = f"{output_folder(spark, output, 'dashboard_datasets')}/panels"
-    datasets = dashboard.publish_dashboard(spark, lambda panel: cleaner.limited_to(panel.repairs).transform(raw), path)
+    cleaned, kept = cleaner.transform(raw), cleaner.limited_to(()).transform(raw)
+    datasets = dashboard.publish_dashboard(cleaned, lambda report: report.rows(kept), path, cleaner.fitted_rows())
     return dashboard.axis_ranges(datasets)
 
 
 def delay_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles and whiskers of the delay in each shipping mode."""
-    return panels.delay_box_stats(tables.raw_shipments(spark, data_dir))
+    return panels.delay_box_stats(panels.delay_counts(tables.raw_shipments(spark, data_dir), "shipping_mode"))
 
 
 def cost_value_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same 2,000 orders on every run, for plotting cost against value."""
-    return panels.cost_value_sample(_cleaned(spark, data_dir, _COST))
+    raw = tables.raw_shipments(spark, data_dir)
+    cleaner = OrderCleaner.fit(raw, _COST)
+    return panels.cost_value_sample(cleaner.transform(raw), expected_orders=cleaner.fitted_rows())
 
 
 def lane_delay_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the heat map of delay between origins and destinations, cell by cell and with a row per origin."""
     path = f"{output_folder(spark, output, 'lane_delay_matrix')}/panels"
-    return dashboard.publish_panel(dashboard.HEAT_MAP, tables.raw_shipments(spark, data_dir), path)
+    lane_delays = standing.LANE_DELAY.rows(tables.raw_shipments(spark, data_dir))
+    return dashboard.publish_heat_map(lane_delays, path)[dashboard.HEAT_MAP]
 
 
 def segment_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late and on-time deliveries of the four main customer segments."""
-    return panels.segment_status_counts(_cleaned(spark, data_dir, ["customer_segment"]))
+    orders = _cleaned(spark, data_dir, ["customer_segment"])
+    return panels.segment_status_counts(panels.delay_counts(orders, "customer_segment"))
 
 
 def delivery_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -161,6 +163,11 @@ def volume_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.volume_delay_correlation(tables.raw_shipments(spark, data_dir))
 
 
+def delay_change_attribution(spark: SparkSession, data_dir: str, split: date = date(2026, 1, 1)) -> DataFrame:
+    """Each lane's part in the change of the mean delay since `split`, from worse service and from shifted volume."""
+    return trends.delay_change_attribution(tables.raw_shipments(spark, data_dir), split)
+
+
 def in_transit_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's undelivered orders and their value, by how long they are overdue."""
     return backlog.in_transit_aging(tables.raw_shipments(spark, data_dir))

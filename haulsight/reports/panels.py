@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsight.functions.costs import exceeds_healthy_cost, healthy_cost
-from haulsight.functions.delivery import delay_days, is_late, is_on_time
+from haulsight.functions.delivery import delay_days
 from haulsight.functions.logic import all_known
-from haulsight.functions.numbers import round2
 from haulsight.operators.sampling import sample_n
 from haulsight.operators.selection import reorder_categories
 from haulsight.quality.rules import delivered_only
-from haulsight.runtime import checkpoint
 from haulsight.schemas import LANE
 
 # The customer segments that the dashboard shows, in its order.
@@ -20,13 +18,15 @@ MAIN_SEGMENTS = ("Manufacturing", "Retail", "Automotive", "Pharma")
 GRID_STRIPS = 64
 
 
-def delay_box_stats(orders: DataFrame, by: str = "shipping_mode", reach: float = 1.5) -> DataFrame:
-    """Exact quartiles of the delay per non-null `by`, and whiskers out to `reach` times the box's height.
+def delay_counts(orders: DataFrame, *keys: str) -> DataFrame:
+    """The `count` of deliveries per group and `delay`. Delays are whole days, so any group shrinks on the map side."""
+    return delivered_only(orders).groupBy(*keys, delay_days().alias("delay")).count()
 
-    Delays are whole days, so a group of any size shrinks on the map side to a count per day.
-    """
+
+def delay_box_stats(counts: DataFrame, by: str = "shipping_mode", reach: float = 1.5) -> DataFrame:
+    """From `delay_counts`, exact quartiles per non-null `by`, and whiskers out to `reach` times the box's height."""
     delay, q1, q3 = F.col("delay"), F.col("q1"), F.col("q3")
-    days = delivered_only(orders).filter(F.isnotnull(by)).groupBy(by, delay_days().alias("delay")).count()
+    days = counts.filter(F.isnotnull(by))
     quartiles = F.percentile(delay, [0.25, 0.5, 0.75], F.col("count")).over(Window.partitionBy(by))
     in_reach = F.when(delay.between(q1 - (q3 - q1) * reach, q3 + (q3 - q1) * reach), delay)
     return (
@@ -42,19 +42,21 @@ def delay_box_stats(orders: DataFrame, by: str = "shipping_mode", reach: float =
     )
 
 
-def cost_value_sample(orders: DataFrame, size: int = 2_000, seed: int = 42) -> DataFrame:
+def cost_value_sample(
+    orders: DataFrame, size: int = 2_000, seed: int = 42, expected_orders: int | None = None
+) -> DataFrame:
     """A repeatable sample of different orders, each placed against the healthy-cost line."""
-    points = sample_n(orders.select("order_id", "carrier", "order_value", "freight_cost"), size, seed)
+    amounts = orders.select("order_id", "carrier", "order_value", "freight_cost")
+    points = sample_n(amounts, size, seed, expected_keys=expected_orders)
     return points.withColumns({"healthy_cost": healthy_cost(), "above_threshold": exceeds_healthy_cost()})
 
 
-def lane_delay_matrix(orders: DataFrame) -> DataFrame:
-    """The mean delay in every cell of the grid of origins and destinations; null where nothing was delivered.
+def lane_delay_matrix(lane_delays: DataFrame) -> DataFrame:
+    """A stored report of `lane_delays` as the full grid of origins and destinations; null where nothing was delivered.
 
-    The empty cells are added after aggregating, in strips of destinations, so neither axis is broadcast.
+    The empty cells are added in strips of destinations, so neither axis is broadcast.
     """
-    delivered = delivered_only(orders).filter(all_known(*LANE))
-    lanes = checkpoint(delivered.groupBy(*LANE).agg(round2(F.avg(delay_days())).alias("avg_delay_days")))
+    lanes = lane_delays.filter(all_known(*LANE)).select(*LANE, "avg_delay_days")
     origins, destinations = (lanes.select(end).distinct() for end in LANE)
     grid = origins.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(GRID_STRIPS - 1)))).join(
         destinations.withColumn("strip", F.pmod(F.hash("destination_region"), GRID_STRIPS)), "strip"
@@ -75,11 +77,10 @@ def wide_matrix(matrix: DataFrame, destinations: Sequence[str] | None = None) ->
     return by_origin.agg(F.map_from_entries(cells).alias("avg_delay_days"))
 
 
-def segment_status_counts(orders: DataFrame, segments: Sequence[str] = MAIN_SEGMENTS) -> DataFrame:
-    """Late and on-time deliveries of the listed segments, in that order; null for one without deliveries."""
-    counts = (
-        delivered_only(orders)
-        .groupBy("customer_segment")
-        .agg(F.count_if(is_late()).alias("late_orders"), F.count_if(is_on_time()).alias("on_time_orders"))
+def segment_status_counts(counts: DataFrame, segments: Sequence[str] = MAIN_SEGMENTS) -> DataFrame:
+    """From `delay_counts`, late and on-time deliveries of the listed segments, in order; null for one without any."""
+    late = F.sum(F.when(F.col("delay") > 0, F.col("count")).otherwise(0))
+    totals = counts.groupBy("customer_segment").agg(
+        late.alias("late_orders"), (F.sum("count") - late).alias("on_time_orders")
     )
-    return reorder_categories(counts, "customer_segment", segments)
+    return reorder_categories(totals, "customer_segment", segments)

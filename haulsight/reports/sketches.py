@@ -7,13 +7,11 @@ from haulsight.functions.costs import cost_ratio_pct
 from haulsight.functions.dates import month_label, month_start
 from haulsight.functions.delivery import is_late
 from haulsight.functions.logic import all_known
-from haulsight.operators.medians import SKETCHES_PER_MERGE
+from haulsight.operators.medians import SKETCHES_PER_MERGE, sketched_runs
 from haulsight.quality.rules import delivered_only, drop_chrono_violations
 from haulsight.runtime import SKETCH_SETTINGS, checkpoint, checkpoint_and_measure, default_settings
 from haulsight.schemas import CARRIER_LANE, LANE, MODE_CARRIER
 
-# A quantile is off by at most one row in this many.
-QUANTILE_ACCURACY = 2_000
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_COUNT_BITS = 14
 # A sketch of this size miscounts an item by under 0.022% of the rows, and may omit one of twice that size.
@@ -28,11 +26,12 @@ def _sketched(groups: DataFrame) -> DataFrame:
 def cost_ratio_quantiles(orders: DataFrame) -> DataFrame:
     """Per mode and carrier, the median, 90th and 99th percentile of cost as a percentage of order value."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx(cost_ratio_pct(), list(shares.values()), QUANTILE_ACCURACY)
-    return _sketched(
-        orders.filter(F.isnotnull("freight_cost") & (F.col("order_value") > 0))
+    billed = orders.filter(F.isnotnull("freight_cost") & (F.col("order_value") > 0))
+    quantiles = F.percentile("value", list(shares.values()), F.col("rows"))
+    return (
+        sketched_runs(billed.select(*MODE_CARRIER, cost_ratio_pct().alias("value")), MODE_CARRIER)
         .groupBy(*MODE_CARRIER)
-        .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+        .agg(F.sum("rows").alias("n"), quantiles.alias("quantiles"))
         .select(*MODE_CARRIER, "n", *(F.get("quantiles", place).alias(name) for place, name in enumerate(shares)))
     )
 

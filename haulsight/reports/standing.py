@@ -5,9 +5,13 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from importlib.resources import files
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulsight.functions.costs import cost_ratio_pct
+from haulsight.functions.dates import month_label, month_start
+from haulsight.functions.delivery import delay_days, is_on_time
+from haulsight.functions.numbers import round2
 from haulsight.operators.ordering import with_position
 from haulsight.operators.selection import ascending, best_and_worst
 from haulsight.runtime import checkpoint, run_concurrently
@@ -47,9 +51,17 @@ class Report:
         """The report in no particular order."""
         return run_sql(orders, (files(__package__) / "standing_sql" / f"{self.name}.sql").read_text("utf-8"))
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """The report's `rows` in reading order."""
+        return rows.orderBy(F.expr(self.order).asc_nulls_last(), *ascending(*self.labels))
+
     def run(self, orders: DataFrame) -> DataFrame:
         """The report in reading order."""
-        return self.rows(orders).orderBy(F.expr(self.order).asc_nulls_last(), *ascending(*self.labels))
+        return self.in_order(self.rows(orders))
+
+    def publish(self, orders: DataFrame, path: str) -> DataFrame:
+        """Write the report, in reading order, to a folder of its name under `path`, and return it as stored."""
+        return write_parquet(self.run(orders), f"{path}/{self.name}")
 
     def in_common_form(self, rows: DataFrame) -> DataFrame:
         """The report's rows under column names that all reports share."""
@@ -140,13 +152,39 @@ STANDING_REPORTS = (
 
 
 def publish_reports(orders: DataFrame, path: str) -> dict[Report, DataFrame]:
-    """Write each report, in reading order, to a folder of its name under `path`, and return them as stored."""
+    """Publish all reports side by side under `path`."""
+    stored = run_concurrently(orders.sparkSession, (partial(report.publish, orders, path) for report in STANDING_REPORTS))
+    return dict(zip(STANDING_REPORTS, stored))
 
-    def publish(report: Report) -> DataFrame:
-        return write_parquet(report.run(orders), f"{path}/{report.name}")
 
-    stored = run_concurrently(orders.sparkSession, (partial(publish, report) for report in STANDING_REPORTS))
-    return dict(zip(STANDING_REPORTS, stored))
+def headline_figures(cleaned: DataFrame) -> dict[Report, DataFrame]:
+    """As much of every report as `headlines` needs, from a single scan of the orders."""
+    groupings = list(dict.fromkeys(report.labels for report in STANDING_REPORTS))
+    keys = list(dict.fromkeys(label for labels in groupings for label in labels))
+    groups = checkpoint(
+        cleaned.withColumn("order_month", month_start())
+        .groupingSets(groupings, *keys)
+        .agg(
+            F.concat_ws(" ", *(F.when(F.grouping(key) == 0, key) for key in sorted(keys))).alias("labels"),
+            F.count("*").alias("total_orders"),
+            round2(F.avg(is_on_time().cast("int") * 100)).alias("on_time_percentage"),
+            round2(F.avg(cost_ratio_pct())).alias("avg_freight_cost_pct"),
+            F.avg(delay_days()).alias("delay"),
+        )
+    )
+    # Months without a delivery have no delay, and are kept out of the frames of the others.
+    last_three = Window.partitionBy("carrier", F.isnull("delay")).orderBy("order_month").rowsBetween(-2, 0)
+    figures = {
+        "avg_delay_days": round2("delay"),
+        "rolling_3m_avg_delay": round2(F.avg("delay").over(last_three)),
+        # Only the order of the ranks matters here.
+        "delay_rank": -F.col("delay"),
+    }
+    labelled = groups.withColumn("order_month", month_label("order_month"))
+    return {
+        report: labelled.filter(F.col("labels") == " ".join(sorted(report.labels))).withColumns(figures)
+        for report in STANDING_REPORTS
+    }
 
 
 def _stacked(results: Mapping[Report, DataFrame]) -> DataFrame:

@@ -1,13 +1,16 @@
 """How volume and delay move from month to month. Cleaning changes none of these, so raw orders will do."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsight.functions.dates import month_index, month_label, month_start
 from haulsight.functions.delivery import delay_days
+from haulsight.functions.logic import all_of
 from haulsight.quality.rules import delivered_only, drop_chrono_violations
+from haulsight.runtime import checkpoint_and_measure
 from haulsight.schemas import LANE
 
 
@@ -54,8 +57,40 @@ def volume_delay_correlation(orders: DataFrame) -> DataFrame:
     """One row: the Pearson correlation of monthly volume and mean delay; null if either never varies."""
     series = ("total_orders", "avg_delay_days")
     volume_spread, delay_spread = map(F.stddev_pop, series)
+    # Merging partial aggregates leaves noise in the spread of a constant series, so it is not tested for zero.
+    both_vary = all_of(F.min(name) < F.max(name) for name in series)
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop(*series), volume_spread * delay_spread))
     months = _monthly(drop_chrono_violations(orders)).filter(F.isnotnull("avg_delay_days"))
-    return months.agg(
-        F.count("*").alias("months"),
-        F.try_divide(F.covar_pop(*series), volume_spread * delay_spread).alias("correlation"),
+    return months.agg(F.count("*").alias("months"), correlation.alias("correlation"))
+
+
+def delay_change_attribution(orders: DataFrame, split: date) -> DataFrame:
+    """By how many days each lane moved the network's mean delay from the orders before `split` to the later ones.
+
+    The lanes' `contribution_days` add up to that change. `service_days` is the part that comes from the lane's
+    own delay changing, and `mix_days` the part from volume moving to or from a lane that was slower than the
+    network. All three are null if either period has no deliveries at all.
+    """
+    periods = {"before": F.col("order_date") < split, "after": F.col("order_date") >= split}
+    totals = delivered_only(orders).groupBy(*LANE).agg(
+        *(F.count_if(within).alias(f"orders_{period}") for period, within in periods.items()),
+        *(F.avg(F.when(within, delay_days())).alias(f"delay_{period}") for period, within in periods.items()),
+    )
+    lanes, network = checkpoint_and_measure(
+        totals,
+        before=F.sum("orders_before"),
+        after=F.sum("orders_after"),
+        delay=F.try_divide(F.sum(F.col("orders_before") * F.col("delay_before")), F.sum("orders_before")),
+    )
+
+    def by_share(period: str, days: Column) -> Column:
+        if not (network["before"] and network["after"]):
+            return F.lit(None).cast("double")
+        return F.coalesce(F.col(f"orders_{period}") / network[period] * days, F.lit(0.0))
+
+    before, after, usual = F.col("delay_before"), F.col("delay_after"), F.lit(network["delay"])
+    contribution = by_share("after", after - usual) - by_share("before", before - usual)
+    service = by_share("after", after - before)
+    return lanes.withColumns(
+        {"contribution_days": contribution, "service_days": service, "mix_days": contribution - service}
     )

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 10
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -75,11 +75,17 @@ def checkpoint_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Data
     return stored, observation.get
 
 
+@contextmanager
+def concurrent_jobs(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """A function that starts Spark actions side by side, in the order given. The block waits for all of them."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    with concurrent_jobs(spark) as start:
+        return [future.result() for future in list(map(start, actions))]
 
 
 @contextmanager

@@ -56,6 +56,13 @@ RATE_CARDS = StructType(
         shipping_mode=StringType(), base_rate=DoubleType(), weight_rate=DoubleType(), surcharge=DoubleType()
     )
 )
+CARRIER_CAPACITY = StructType(
+    _fields(commitment_id=LongType(), carrier=StringType(), capacity_month=DateType(), max_orders=IntegerType())
+)
+PENALTY_TERMS = StructType(
+    _fields(shipping_mode=StringType(), daily_penalty_pct=DoubleType(), max_penalty_pct=DoubleType())
+)
+SEGMENT_MARGINS = StructType(_fields(customer_segment=StringType(), gross_margin_pct=DoubleType()))
 
 SHIPMENT_COLUMNS = tuple(SHIPMENTS.names)
 DATE_COLUMNS = ("order_date", "promised_delivery_date", "actual_delivery_date")
@@ -72,6 +79,12 @@ class SchemaError(ValueError):
     """An input lacks a declared column or holds it in another type."""
 
 
+def with_text_dates(declared: StructType) -> StructType:
+    """The same columns with text in place of dates."""
+    types = {field.name: StringType() if field.dataType == DateType() else field.dataType for field in declared}
+    return StructType(_fields(**types))
+
+
 def check_schema(found: StructType, declared: StructType) -> None:
     """Raise `SchemaError` naming every declared column that is missing or mistyped."""
     types = {field.name: field.dataType for field in found}

@@ -21,10 +21,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(maxRecordsPerFile=MAX_ROWS_PER_FILE, lineSep="\n", **_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header. Empty fields are null; a wrong header or a bad value fails the job."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+    """Read CSV files with a header. Empty fields are null; a wrong header or a bad value fails the job.
+
+    With `multiline`, quoted text may hold line breaks, and so each file is read by one task. Without, every
+    line must be a whole record or the job fails, and a large file is read by many tasks.
+    """
+    # Every field is parsed, so that a broken record is noticed whichever columns are used.
+    reader = spark.read.schema(schema).options(enforceSchema=False, mode="FAILFAST", columnPruning=False, **_DIALECT)
+    if not multiline:
+        return reader.csv(path)
     # The parser must be told the line end, or it rewrites the line breaks inside quoted text.
     header = spark.read.text(path, lineSep="\n").first()
-    line_end = "\r\n" if header and header["value"].endswith("\r") else "\n"
-    reader = spark.read.schema(schema).options(multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.options(lineSep=line_end, **_DIALECT).csv(path)
+    return reader.csv(path, multiLine=True, lineSep="\r\n" if header and header["value"].endswith("\r") else "\n")

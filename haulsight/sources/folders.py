@@ -39,6 +39,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(complete_folders(spark, path))
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Make `path` a complete folder without any data, as a record that something has been done."""
+    file_system, marker = _located(spark, f"{path}/{_MARKER}")
+    file_system.create(marker).close()
+
+
 def write_complete(rows: DataFrame, path: str, file_format: str = "parquet", **options: object) -> None:
     """Replace the folder `path` and mark it complete, even on clusters that turn such markers off."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -4,20 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from haulsight import schemas
+from haulsight.operators.columns import normalize_dates
 from haulsight.sources.csv_files import read_csv
-from haulsight.sources.folders import full_path
+from haulsight.sources.folders import complete_folders, full_path, mark_complete
 
 ORDERS_TABLE = "freight_orders"
-SHIPMENT_FORMATS = ("parquet", "orc", "csv")
+# In `csv-lines` no record spans lines, which lets many tasks read one file.
+CSV_FORMATS = ("csv", "csv-lines")
+SHIPMENT_FORMATS = ("parquet", "orc", *CSV_FORMATS)
 
 
-def load_shipments(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Orders in the twelve-column schema, with NaN as null. A missing or mistyped column is an error."""
+def load_shipments(spark: SparkSession, path: str, file_format: str = "parquet", coerce_dates: bool = False) -> DataFrame:
+    """Orders in the twelve-column schema, with NaN as null. A missing or mistyped column is an error.
+
+    With `coerce_dates`, the three date columns may hold text or timestamps instead; see `normalize_dates`.
+    """
     if file_format not in SHIPMENT_FORMATS:
         raise ValueError(f"format must be one of {', '.join(SHIPMENT_FORMATS)}, not {file_format}")
-    if file_format == "csv":
-        return schemas.conform(read_csv(spark, path, schemas.SHIPMENTS), schemas.SHIPMENTS)
-    return schemas.conform(spark.read.format(file_format).load(path), schemas.SHIPMENTS)
+    if file_format in CSV_FORMATS:
+        schema = schemas.with_text_dates(schemas.SHIPMENTS) if coerce_dates else schemas.SHIPMENTS
+        rows = read_csv(spark, path, schema, multiline=file_format == "csv")
+    else:
+        rows = spark.read.format(file_format).load(path)
+    return schemas.conform(normalize_dates(rows, schemas.DATE_COLUMNS) if coerce_dates else rows, schemas.SHIPMENTS)
 
 
 def location(data_dir: str, table: str) -> str:
@@ -64,6 +73,21 @@ def rate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "rate_cards", schemas.RATE_CARDS)
 
 
+def carrier_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks of orders that carriers commit to take. Rows with the same `commitment_id` are copies."""
+    return _read(spark, data_dir, "carrier_capacity", schemas.CARRIER_CAPACITY)
+
+
+def penalty_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a late order owes in each shipping mode, per day and at most, in percent of its value."""
+    return _read(spark, data_dir, "penalty_terms", schemas.PENALTY_TERMS)
+
+
+def segment_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gross margin of each customer segment before freight, in percent of order value."""
+    return _read(spark, data_dir, "segment_margins", schemas.SEGMENT_MARGINS)
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet folder at `path` and return the rows as stored."""
     rows.write.mode("overwrite").parquet(path)
@@ -81,8 +105,36 @@ def write_partitioned(rows: DataFrame, path: str, partition: str, keep_others: b
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def replace_table(rows: DataFrame, path: str, name: str = ORDERS_TABLE) -> DataFrame:
-    """Create or wholly replace the catalog table `name`, stored at `path`, and return it."""
+def _last_load(spark: SparkSession, path: str) -> int:
+    return max(map(int, complete_folders(spark, f"{path}/loads/*")), default=-1)
+
+
+def _copy(path: str, load: int) -> str:
+    return f"{path}/copy-{load % 2}"
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether `replace_table` has completed a load at `path`."""
+    return _last_load(spark, path) >= 0
+
+
+def open_table(spark: SparkSession, path: str, name: str = ORDERS_TABLE) -> DataFrame:
+    """Make the last load that `replace_table` completed at `path`, in any process, the catalog table `name`."""
+    if (load := _last_load(spark, path)) < 0:
+        raise ValueError(f"no table has been published at {path}")
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
     # The catalog would take a relative path to lie in the warehouse folder.
-    rows.write.saveAsTable(name, "parquet", "overwrite", path=full_path(rows.sparkSession, path))
-    return rows.sparkSession.table(name)
+    return spark.catalog.createTable(name, full_path(spark, _copy(path, load)), "parquet")
+
+
+def replace_table(rows: DataFrame, path: str, name: str = ORDERS_TABLE) -> DataFrame:
+    """Create or wholly replace the catalog table `name`, stored at `path`, and return it.
+
+    Loads take turns between two copies, and are recorded under `loads` once they are whole. So a load that
+    fails leaves the one before it readable, and old loads do not pile up. Only one may run at a time.
+    """
+    spark = rows.sparkSession
+    load = _last_load(spark, path) + 1
+    rows.write.mode("overwrite").parquet(_copy(path, load))
+    mark_complete(spark, f"{path}/loads/{load}")
+    return open_table(spark, path, name)

@@ -22,6 +22,9 @@ TABLES = {
     "lane_distances": schemas.LANE_DISTANCES,
     "service_levels": schemas.SERVICE_LEVELS,
     "rate_cards": schemas.RATE_CARDS,
+    "carrier_capacity": schemas.CARRIER_CAPACITY,
+    "penalty_terms": schemas.PENALTY_TERMS,
+    "segment_margins": schemas.SEGMENT_MARGINS,
 }
 
 

@@ -6,6 +6,8 @@ import pytest
 
 from haulsight import runtime
 from haulsight.catalog import all_jobs
+from haulsight.sources.tables import raw_shipments
+from tests.measuring import records_read
 
 JOBS = all_jobs()
 
@@ -41,13 +43,25 @@ def operators(plan: str) -> list[str]:
     ],
 )
 def test_the_orders_are_scanned_once_inside_the_jvm(plan_of, name, shuffles):
-    steps = operators(plan_of(name))
+    plan = plan_of(name)
+    steps, scanned = operators(plan), re.findall(r"^Location: .*/(\w+)\.parquet", plan, re.MULTILINE)
 
-    assert steps.count("Scan parquet") == 1
+    assert "raw_shipments" in scanned and steps.count("Scan parquet") == len(set(scanned))
     assert steps.count("Exchange") == shuffles
     assert not [step for step in steps if re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", step)]
 
 
+@pytest.mark.parametrize(
+    ("name", "reads"),
+    [("clean_shipments", 4), ("report_headlines", 3), ("cost_value_sample", 3), ("full_refresh_run", 17)],
+)
+def test_a_whole_job_reads_the_orders_few_times(spark, large_dir, name, reads):
+    def run() -> None:
+        JOBS[name](spark, large_dir).write.format("noop").mode("overwrite").save()
+
+    assert 0 < records_read(spark, run) <= reads * raw_shipments(spark, large_dir).count()
+
+
 def test_a_report_reads_only_its_columns_and_rows(plan_of):
     plan = plan_of("otd_by_carrier")
 

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from itertools import product
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from haulsight.quality import jobs as quality
@@ -39,6 +40,47 @@ def test_csv_with_windows_line_ends_is_read(spark, tmp_path):
     assert rows_of(tables.load_shipments(spark, str(tmp_path), "csv"), "order_id", "freight_cost") == [("O1", -3.0)]
 
 
+def test_one_csv_file_of_whole_lines_is_read_by_many_tasks(spark, tmp_path):
+    lines = (LINE.replace("O1", f'"O,{number}"') for number in range(2_000))
+    (tmp_path / "orders.csv").write_bytes("\r\n".join([HEADER, *lines]).encode())
+
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        orders = tables.load_shipments(spark, str(tmp_path), "csv-lines")
+        found = rows_of(orders.select("order_id", "freight_cost", F.spark_partition_id()))
+
+    assert sorted(row[:2] for row in found) == sorted((f"O,{number}", -3.0) for number in range(2_000))
+    assert len({row[2] for row in found}) > 10
+
+
+def test_a_record_that_spans_lines_fails_a_read_of_whole_lines(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text("\n".join([HEADER, LINE.replace("South", '"South\nDock"')]))
+
+    assert rows_of(tables.load_shipments(spark, str(tmp_path), "csv"), "destination_region") == [("South\nDock",)]
+    with pytest.raises(Exception, match="Malformed records"):
+        rows_of(tables.load_shipments(spark, str(tmp_path), "csv-lines"), "order_id")
+
+
+def test_dates_as_text_and_timestamps_load_only_on_request(spark, tmp_path):
+    loose = {
+        "order_date": F.lit("2025-07-01 23:30:00"),
+        "promised_delivery_date": F.lit("2025-07-06 00:00:00").cast("timestamp_ntz"),
+        "actual_delivery_date": F.lit("2025-07-06 00:30:00Z").cast("timestamp"),
+    }
+    frame(spark, [order(1)]).withColumns(loose).write.parquet(str(tmp_path / "orders"))
+
+    with pytest.raises(SchemaError, match="order_date is string, not date"):
+        tables.load_shipments(spark, str(tmp_path / "orders"))
+    assert_same_rows(tables.load_shipments(spark, str(tmp_path / "orders"), coerce_dates=True), frame(spark, [order(1)]))
+
+
+@pytest.mark.parametrize("text", ["2026-02-30", "2026-01", "2026-01-02 soon"])
+def test_coercion_fails_on_text_that_is_no_date(spark, tmp_path, text):
+    (tmp_path / "orders.csv").write_text(f"{HEADER}\n{LINE.replace('2026-01-02', text)}\n")
+
+    with pytest.raises(SparkRuntimeException, match=f"order_date is not a date: {text}"):
+        tables.load_shipments(spark, str(tmp_path), "csv-lines", coerce_dates=True).collect()
+
+
 def test_a_missing_or_mistyped_column_is_named(spark, tmp_path):
     wrong = frame(spark, [order(1)]).drop("carrier").withColumn("weight_kg", F.lit("heavy"))
     wrong.write.parquet(str(tmp_path / "orders"))
