@@ -1,47 +1,52 @@
 """Sharing out every lane's volume among the carriers that serve it, within their capacity.
 
 Giving an order to a carrier costs its price plus its chance of being late times what a late order costs.
-Keeping the sum low under capacity limits is a transport problem, solved here by matrix scaling (Sinkhorn):
-every lane shifts its volume towards its cheaper carriers, and carriers that get too much are given a toll
-until the loads fit. A pass is one aggregation of the carrier-lane totals; the orders are read only once.
+Keeping the sum low under capacity limits is a transport problem, which `settle_tolls` solves to within a proven
+distance of the best plan. A pass is one aggregation of the carrier-lane totals; it does not read the orders.
 """
 
+import json
 from dataclasses import dataclass
+from functools import partial
+from math import inf
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulsight.carriers.tolls import Demand, settle_tolls
 from haulsight.functions.delivery import is_on_time
 from haulsight.functions.logic import all_known
+from haulsight.functions.names import plain_name
 from haulsight.functions.numbers import clamp, shrunk_mean
-from haulsight.operators.joins import Lookup
+from haulsight.operators.joins import Lookup, lookup
+from haulsight.operators.ordering import with_position
 from haulsight.pricing.tariff import with_price
 from haulsight.quality.rules import DEFAULT_RULES, drop_chrono_violations
+from haulsight.quality.spellings import name_variants, standardize_names
 from haulsight.runtime import checkpoint_and_measure
 from haulsight.schemas import CARRIER_LANE, LANE
 
-MAX_PASSES = 40
-# Tolls move by this multiple of the plain scaling step, which saves a third of the passes. Below 2 it is stable.
-OVERSHOOT = 1.6
-# The tolls are settled once no load is further than this share of the headroom from where they should bring it.
-LOAD_TOLERANCE = 0.1
+MAX_CARRIERS = 1_000_000
+OPTIONS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
 class AllocationTerms:
     """The planning assumptions, which the order data cannot supply.
 
-    A carrier can grow by the positive share `headroom`. A late order costs `late_order_cost` rupees.
-    A carrier's share of a lane grows e-fold for each `inertia` times the usual difference between carriers
-    that it saves per order, so small advantages move little and no lane falls to a single carrier. A record
-    on a lane is blended with `prior_orders` orders at the rate that the carrier's other lanes and the lane's
-    other carriers suggest.
+    A late order costs `late_order_cost` rupees. An order for which no carrier has room counts as late, at the
+    lane's highest price, and costs `uncovered_order_cost` on top. To keep lanes spread over several carriers,
+    each can be promised a `kept_share` of the orders that it has there and has room for. A record on a lane is
+    blended with `prior_orders` orders at the rate that the carrier's other lanes and the lane's other carriers
+    suggest. The plan gives up at most the share `tolerance` of the possible gain.
     """
 
-    headroom: float = 0.2
     late_order_cost: float = 25_000.0
-    inertia: float = 0.6
+    uncovered_order_cost: float = 25_000.0
+    kept_share: float = 0.0
     prior_orders: int = 20
+    tolerance: float = 0.01
 
 
 DEFAULT_TERMS = AllocationTerms()
@@ -54,6 +59,8 @@ def _lane_total(value: Column | str) -> Column:
 def _track_records(raw: DataFrame, lane_distances: DataFrame, rate_cards: DataFrame) -> DataFrame:
     """Per carrier and lane, its different orders, their outcomes, and the bills that the rate card can check."""
     known = drop_chrono_violations(raw).filter(all_known(*CARRIER_LANE))
+    # A misspelling would pass for a carrier with capacity of its own and no bad record.
+    known = standardize_names(known, name_variants(known, ["carrier"]), ["carrier"])
     checkable = DEFAULT_RULES.has_usable_bill() & DEFAULT_RULES.has_usable_weight() & (F.col("price") > 0)
     return (
         with_price(known, lane_distances, rate_cards)
@@ -109,64 +116,91 @@ def carrier_options(
     )
 
 
-def _demand(options: DataFrame, tolls: Lookup) -> DataFrame:
-    """The options with the orders that each lane `wanted` to give them under `tolls`."""
-    # The limits only keep the exponential finite and above zero.
-    appeal = F.col("current_orders") * F.exp(-clamp(F.col("burden") + F.col("toll"), -200.0, 200.0))
-    return tolls.join(options).withColumn("wanted", F.col("lane_orders") * appeal / _lane_total(appeal))
+def grown_capacity(options: DataFrame, headroom: float) -> DataFrame:
+    """Each carrier's `capacity` if it can grow by the positive share `headroom`."""
+    return options.groupBy("carrier").agg((F.sum("current_orders") * (1.0 + headroom)).alias("capacity"))
 
 
-def _settle_tolls(options: DataFrame, headroom: float) -> tuple[DataFrame, float]:
-    """The demand under the settled tolls, and the share of its shifts that fits every carrier's capacity."""
-    load, volume, toll = F.col("load"), F.col("volume"), F.col("toll")
-    pressure = F.log(F.greatest(load / (volume * (1 + headroom)), F.lit(0.1)))
-    next_toll = F.greatest(toll + pressure * OVERSHOOT, F.lit(0.0))
-    tolls = Lookup(options.select("carrier").distinct().withColumn("toll", F.lit(0.0)), ["carrier"])
-    for _ in range(MAX_PASSES):
-        demand = _demand(options, tolls)
-        loads = demand.groupBy("carrier", "toll").agg(
-            F.sum("wanted").alias("load"), F.sum("current_orders").alias("volume")
-        )
-        tolls = Lookup(
-            loads.select(
-                "carrier",
-                next_toll.alias("toll"),
-                F.abs(F.greatest(pressure, -toll)).alias("misfit"),
-                F.when(load > volume, volume * headroom / (load - volume)).alias("fitting_share"),
-            ),
-            ["carrier"],
-            misfit=F.coalesce(F.max("misfit"), F.lit(0.0)),
-            fitting_share=F.least(F.min("fitting_share"), F.lit(1.0)),
-        )
-        if tolls.measures["misfit"] <= LOAD_TOLERANCE * headroom:
-            break
-    return demand, tolls.measures["fitting_share"]
+def committed_capacity(options: DataFrame, commitments: DataFrame) -> DataFrame:
+    """Each carrier's `capacity` by the blocks that it has committed, under any spelling and each counted once."""
+    blocks = commitments.filter(F.col("max_orders") > 0).distinct()
+    totals = blocks.groupBy(plain_name("carrier").alias("firm")).agg(F.sum("max_orders").alias("capacity"))
+    return options.select("carrier", plain_name("carrier").alias("firm")).distinct().join(totals, "firm").drop("firm")
+
+
+def _with_uncovered(options: DataFrame, terms: AllocationTerms) -> DataFrame:
+    """The options and, with a null carrier, that of leaving orders uncovered; each with its `gain` over that."""
+    highest_price = F.max("cost_per_order")
+    saving = highest_price.over(Window.partitionBy(*LANE)) - F.col("cost_per_order")
+    gain = saving + F.col("on_time_probability") * terms.late_order_cost + terms.uncovered_order_cost
+    uncovered = options.groupBy(*LANE).agg(highest_price.alias("cost_per_order"))
+    return options.withColumn("gain", gain).unionByName(uncovered, allowMissingColumns=True).fillna(0)
+
+
+def _numbered_carriers(choices: DataFrame, capacities: DataFrame, kept_share: float) -> Lookup:
+    """Each carrier's `position`, the share of its orders that `fits` its capacity, and its `room` beyond those kept."""
+    volumes = choices.groupBy("carrier").agg(F.sum("current_orders").alias("volume"))
+    capacity = F.when(F.isnull("carrier"), inf).otherwise(F.coalesce("capacity", F.lit(0.0)))
+    carriers = lookup(volumes, capacities, ["carrier"]).select(
+        "carrier",
+        F.least(F.try_divide(capacity, "volume"), F.lit(1.0)).alias("fits"),
+        (capacity - kept_share * F.least(capacity, "volume")).alias("room"),
+    )
+    numbered = Lookup(with_position(carriers, [F.col("carrier")]), ["carrier"], carriers=F.count("*"))
+    if numbered.measures["carriers"] > MAX_CARRIERS:
+        raise ValueError(f"a plan can be made for at most {MAX_CARRIERS} carriers")
+    return numbered
+
+
+def _shared_out(choices: DataFrame, tolls: np.ndarray, smoothing: float) -> DataFrame:
+    """The choices with their lane's `best` offer, and the `share` and `load` of its free orders that each gets."""
+    toll = F.from_json(F.lit(json.dumps(tolls.tolist())), "array<double>")[F.col("position") - 1]
+    offer = F.when(F.col("room") > 0, F.col("gain") - toll)
+    offers = choices.withColumns({"offer": offer, "best": F.max(offer).over(Window.partitionBy(*LANE))})
+    appeal = F.greatest("current_orders", F.lit(1)) * F.exp((F.col("offer") - F.col("best")) / smoothing)
+    share = F.coalesce(appeal / _lane_total(appeal), F.lit(0.0))
+    return offers.withColumns({"share": share, "load": share * F.col("free_orders")})
+
+
+def _demand(choices: DataFrame, tolls: np.ndarray, smoothing: float) -> Demand:
+    sums = (F.expr(f"sum(load * {factor})") for factor in ("1", "gain", "best", "(1 - share)"))
+    by_carrier = _shared_out(choices, tolls, smoothing).groupBy("position").agg(*sums).collect()
+    return Demand(*np.array(sorted(by_carrier)).reshape(-1, 1 + len(Demand._fields)).T[1:])
 
 
-def allocate(options: DataFrame, terms: AllocationTerms = DEFAULT_TERMS) -> DataFrame:
+def allocate(options: DataFrame, capacities: DataFrame, terms: AllocationTerms = DEFAULT_TERMS) -> DataFrame:
     """The plan for `carrier_options`: each one's orders and share of its lane, and what that gains and costs.
 
-    Every lane keeps its volume. All shifts are finally scaled back just enough that no carrier exceeds its
-    capacity, so the plan is feasible wherever the passes stop. Planned orders are expected values, not whole.
+    Every lane keeps its volume, and no carrier exceeds its `capacity`; one that is not listed has none. Orders
+    for which a lane's carriers have no room get a row with a null carrier. Planned orders are expected values.
     """
-    chance, cost, current = F.col("on_time_probability"), F.col("cost_per_order"), F.col("current_orders")
-    burden = cost + (1 - chance) * terms.late_order_cost
-    above_lane_mean = burden - _lane_total(current * burden) / _lane_total(current)
-    weighed, found = checkpoint_and_measure(
-        options.withColumns({"burden": above_lane_mean, "lane_orders": _lane_total(current)}),
-        usual_difference=F.greatest(F.sqrt(F.sum(current * F.pow("burden", 2)) / F.sum(current)), F.lit(1.0)),
+    choices, current, kept = _with_uncovered(options, terms), F.col("current_orders"), F.col("kept")
+    carriers = _numbered_carriers(choices, capacities, terms.kept_share)
+    choices, found = checkpoint_and_measure(
+        carriers.join(choices)
+        .withColumn("kept", current * F.col("fits") * terms.kept_share)
+        .withColumns({"lane_orders": _lane_total(current), "free_orders": _lane_total(current - kept)}),
+        rows=F.count("*"),
+        present_gain=F.coalesce(F.sum((current * F.col("fits") - kept) * F.col("gain")), F.lit(0.0)),
+        stake=F.greatest(F.avg("gain"), F.lit(1.0)),
     )
-    scaled = weighed.withColumn("burden", F.col("burden") / (terms.inertia * found["usual_difference"]))
-    demand, fitting_share = _settle_tolls(scaled, terms.headroom)
-    shift = (F.col("wanted") - current) * fitting_share
-    return demand.select(
+    room = np.array([row["room"] for row in sorted(carriers.table.select("position", "room").collect())])
+    by_lane = choices.repartition(found["rows"] // OPTIONS_PER_TASK + 1, *LANE).sortWithinPartitions(*LANE).persist()
+    try:
+        settled = settle_tolls(partial(_demand, by_lane), room, found["present_gain"], found["stake"], terms.tolerance)
+    finally:
+        by_lane.unpersist()
+
+    planned = kept + F.col("load")
+    plan = _shared_out(choices, *settled).filter(F.isnotnull("carrier") | (planned > 1e-6))
+    return plan.select(
         *LANE,
         "carrier",
         "current_orders",
-        (current + shift).alias("planned_orders"),
-        ((current + shift) / F.col("lane_orders")).alias("planned_share"),
+        planned.alias("planned_orders"),
+        (planned / F.col("lane_orders")).alias("planned_share"),
         "on_time_probability",
         "cost_per_order",
-        (shift * chance).alias("on_time_change"),
-        (shift * cost).alias("spend_change"),
+        ((planned - current) * F.col("on_time_probability")).alias("on_time_change"),
+        ((planned - current) * F.col("cost_per_order")).alias("spend_change"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.carriers import allocation, comparison, lane_adjustment, scorecard
 from haulsight.quality.cleaning import clean_orders
+from haulsight.runtime import checkpoint
 from haulsight.sources import tables
 
 
@@ -57,8 +58,18 @@ def lane_adjusted_carrier_otd(spark: SparkSession, data_dir: str) -> DataFrame:
     return lane_adjustment.lane_adjusted_otd(tables.raw_shipments(spark, data_dir))
 
 
-def carrier_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New carrier shares for every lane that buy punctuality cheaply and keep each carrier within capacity."""
-    raw = tables.raw_shipments(spark, data_dir)
+def carrier_allocation_plan(
+    spark: SparkSession, data_dir: str, headroom: float = 0.2, committed: bool = False, kept_share: float = 0.0
+) -> DataFrame:
+    """New carrier shares for every lane that buy punctuality cheaply and keep each carrier within capacity.
+
+    The capacity is a carrier's present volume plus the share `headroom`, or else the blocks that it has `committed`.
+    Every carrier stays on its lanes with at least the `kept_share` of its orders there.
+    """
     distances, cards = tables.lane_distances(spark, data_dir), tables.rate_cards(spark, data_dir)
-    return allocation.allocate(allocation.carrier_options(raw, distances, cards))
+    options = checkpoint(allocation.carrier_options(tables.raw_shipments(spark, data_dir), distances, cards))
+    if committed:
+        capacities = allocation.committed_capacity(options, tables.carrier_capacity(spark, data_dir))
+    else:
+        capacities = allocation.grown_capacity(options, headroom)
+    return allocation.allocate(options, capacities, allocation.AllocationTerms(kept_share=kept_share))

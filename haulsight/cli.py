@@ -17,7 +17,12 @@ from haulsight.runtime import build_session
 from haulsight.sources.tables import SHIPMENT_FORMATS, write_parquet
 
 _FORMAT_HELP = "csv-lines is CSV without line breaks inside records, of which many tasks can read one file"
-_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
+_OPTION_KINDS = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    float: {"type": float},
+    date: {"type": date.fromisoformat},
+}
 _OPTION_HELP = {
     "output": "folder for the job's tables; a rerun continues from them",
     "landing": "folder in which input files arrive",
@@ -78,12 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="folder of the input tables, each as NAME.parquet")
         command.add_argument("--save", metavar="FOLDER", help=f"write the whole result to FOLDER/{name}_result")
         for option in _options(job):
-            command.add_argument(
-                f"--{option.name}",
-                type=_OPTION_TYPES.get(option.annotation, str),
-                default=option.default,
-                help=_OPTION_HELP.get(option.name, "default: %(default)s"),
-            )
+            kind = _OPTION_KINDS.get(option.annotation, {})
+            about = _OPTION_HELP.get(option.name, "default: %(default)s")
+            command.add_argument(f"--{option.name}", default=option.default, help=about, **kind)
         command.set_defaults(action=_run_job)
     return parser
 

@@ -22,6 +22,8 @@ COSTS = [None, math.nan, 0.0, -750.0, 8_000.0, 123.47, 1e6, -1e6, 1_000_000.01,
 ODD_FIELDS = ["", "2026-02-30", "2026-03-01 23:59:59", "2026-03-01 24:00:00", "2026-3-01", "1e3", "5.", " 5", "٥", "-0"]
 SERVICE_LEVELS = [("Standard", 5), ("Express", 2), ("Same Day", 0), ("Unused", 9)]
 RATE_CARDS = [("Standard", 1.5, 0.002, None), ("Express", 3.0, 0.004, 50.0), ("Same Day", 40.0, 6.0, 5_000.0)]
+PENALTY_TERMS = [("Standard", 0.5, 4.0), ("Same Day", 2.5, 10.0), ("Barge", 0.0, 0.0), ("Unused", 1.0, 1.0)]
+SEGMENT_MARGINS = [("Manufacturing", 24.0), ("Retail", 20.0), ("Toys", 0.0), ("Unused", 50.0)]
 LANE_DISTANCES = [
     ("North", "South", 900),
     ("South", "North", 1_100),
@@ -105,8 +107,13 @@ def _export_lines(random: Random, orders: list[dict]) -> list[tuple]:
     return lines
 
 
+def _commitments(random: Random, count: int) -> list[tuple]:
+    sizes = [None, 0, -5, 10, 20, 30]
+    return [(number, random.choice(CARRIERS), date(2026, 7, 1), random.choice(sizes)) for number in range(count)]
+
+
 def awkward_tables(seed: int, size: int = 900) -> dict[str, list]:
-    """All seven input tables, built around `size` different orders."""
+    """All input tables, built around `size` different orders."""
     random = Random(seed)
     orders = [_order(random, f"O{number}") for number in range(size)]
     bookings = [
@@ -121,4 +128,7 @@ def awkward_tables(seed: int, size: int = 900) -> dict[str, list]:
         "lane_distances": LANE_DISTANCES,
         "service_levels": SERVICE_LEVELS,
         "rate_cards": RATE_CARDS,
+        "carrier_capacity": _with_copies(random, _commitments(random, size // 10)),
+        "penalty_terms": PENALTY_TERMS,
+        "segment_margins": SEGMENT_MARGINS,
     }

@@ -4,8 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from haulsight.carriers import comparison, jobs, scorecard
-from haulsight.carriers.allocation import DEFAULT_TERMS, AllocationTerms, allocate
+from haulsight.carriers import comparison, jobs, scorecard, tolls
+from haulsight.carriers.allocation import DEFAULT_TERMS, AllocationTerms, allocate, committed_capacity, grown_capacity
+from haulsight.schemas import CARRIER_CAPACITY
 from tests.building import frame, order, write_tables
 from tests.comparing import assert_same_rows, connect, rows_of
 
@@ -82,15 +83,33 @@ def test_lane_adjustment_of_weakly_linked_and_separate_carriers(spark, tmp_path)
     assert dict(found) == pytest.approx(adjusted_by_dense_solver(data_dir), abs=0.005)
 
 
+def most_possible_gain(options: pd.DataFrame, headroom: float) -> float:
+    """A bound by duality. It holds for any prices on capacity, and a subgradient search only makes it tighter."""
+    burden = (options.cost_per_order + (1 - options.on_time_probability) * DEFAULT_TERMS.late_order_cost).to_numpy()
+    lane, carrier = options.groupby(LANE).ngroup(), options.groupby("carrier").ngroup()
+    volume = np.bincount(lane, options.current_orders)
+    capacity = np.bincount(carrier, options.current_orders) * (1 + headroom)
+    burdens = np.full((len(volume), len(capacity)), np.inf)
+    burdens[lane, carrier] = burden
+    prices, least_burden = np.zeros(len(capacity)), 0.0
+    for step in np.geomspace(300, 3, 3_000):
+        offers = burdens + prices
+        least_burden = max(least_burden, volume @ offers.min(axis=1) - prices @ capacity)
+        load = np.bincount(offers.argmin(axis=1), volume, len(capacity))
+        prices = np.maximum(prices + step * np.minimum(load / capacity - 1, 3), 0)
+    return options.current_orders @ burden - least_burden
+
+
 @pytest.mark.parametrize("data_dir", ["awkward", "medium"], indirect=True)
-def test_allocation_keeps_lane_volumes_and_capacities_and_pays_off(spark, data_dir):
-    plan = jobs.carrier_allocation_plan(spark, data_dir).toPandas()
+def test_allocation_keeps_lane_volumes_and_capacities_and_is_nearly_the_best(spark, data_dir):
+    plan = jobs.carrier_allocation_plan(spark, data_dir, headroom=0.2).toPandas()
     lanes, carriers = plan.groupby(LANE).sum(numeric_only=True), plan.groupby("carrier").sum(numeric_only=True)
 
     assert (plan.planned_orders >= 0).all()
     assert np.allclose(lanes.planned_orders, lanes.current_orders) and np.allclose(lanes.planned_share, 1)
-    assert (carriers.planned_orders <= carriers.current_orders * (1 + DEFAULT_TERMS.headroom) + 1e-6).all()
-    assert plan.on_time_change.sum() * DEFAULT_TERMS.late_order_cost > plan.spend_change.sum()
+    assert (carriers.planned_orders <= carriers.current_orders * 1.2 + 1e-6).all()
+    gain = plan.on_time_change.sum() * DEFAULT_TERMS.late_order_cost - plan.spend_change.sum()
+    assert plan.carrier.notna().all() and 0.98 <= gain / most_possible_gain(plan, headroom=0.2) <= 1
 
 
 def test_allocation_spends_scarce_capacity_where_it_gains_most(spark):
@@ -100,9 +119,31 @@ def test_allocation_spends_scarce_capacity_where_it_gains_most(spark):
         ("Good", "Easy", "X", 50, 0.95, 100.0),
         ("Poor", "Easy", "X", 50, 0.93, 100.0),
     ]
+    options = frame(spark, options, OPTIONS)
 
-    plan = allocate(frame(spark, options, OPTIONS), AllocationTerms(headroom=0.2)).toPandas()
+    plan = allocate(options, grown_capacity(options, 0.2)).toPandas()
 
     # The best possible plan gives Good all of the hard lane and 20 orders of the easy one.
-    assert plan.on_time_change.sum() >= 0.85 * (50 * 0.35 - 30 * 0.02)
+    assert plan.on_time_change.sum() >= 0.99 * (50 * 0.35 - 30 * 0.02)
     assert plan.query("carrier == 'Good'").planned_orders.sum() <= 120 + 1e-6
+
+
+def test_allocation_honours_commitments_and_kept_shares_and_shows_what_is_uncovered(spark):
+    served = [("Good", "Shared", "X", 40, 0.9, 100.0), ("Poor", "Shared", "X", 60, 0.5, 100.0)]
+    served += [("Short", "Own", "X", 50, 0.9, 100.0), ("Gone", "Own", "X", 10, 0.9, 100.0)]
+    blocks = [(1, "Good", 500), (2, "Poor", 60), (3, "SHORT ", 20), (3, "SHORT ", 20), (4, "Short", 10), (5, "Gone", -9)]
+    options = frame(spark, served, OPTIONS)
+    commitments = frame(spark, [(number, name, None, size) for number, name, size in blocks], CARRIER_CAPACITY)
+
+    plan = allocate(options, committed_capacity(options, commitments), AllocationTerms(kept_share=0.5))
+
+    planned = dict(rows_of(plan, "carrier", "planned_orders"))
+    assert planned == pytest.approx({"Good": 70, "Poor": 30, "Short": 30, "Gone": 0, None: 30}, abs=0.4)
+
+
+def test_tolls_that_do_not_settle_are_an_error(monkeypatch):
+    monkeypatch.setattr(tolls, "MAX_PASSES", 80)
+    overloaded = tolls.Demand(*np.full((4, 1), 2.0))
+
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        tolls.settle_tolls(lambda *_: overloaded, np.ones(1), present_gain=0.0, stake=1.0, tolerance=0.01)
