@@ -1,8 +1,9 @@
 """What a shipment should have cost, learnt from past bills alone.
 
-Each mode gets a tariff that is linear in distance, load-distance, weight and order value, and each carrier a
-markup on it. Bills are weighted inversely to the size of the job, so the fit minds relative errors. Everything
-follows from sums per mode and carrier, which one pass over the bills provides.
+Each mode gets a tariff that is linear in distance, load-distance, weight and order value, and each of its carriers a
+markup on it. The two are fitted together, so a very dear or cheap carrier does not bend the tariff. Bills are
+weighted inversely to the size of the job, so the fit minds relative errors. Every usable bill takes part, but one
+that is far from what its own carrier usually charges in that mode counts for little.
 """
 
 from dataclasses import dataclass
@@ -13,24 +14,28 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulsight.functions.logic import all_known
 from haulsight.functions.names import plain_name
 from haulsight.functions.numbers import clamp, shrunk_mean
 from haulsight.models.features import without_outcomes
-from haulsight.operators.joins import Lookup
+from haulsight.operators.joins import Lookup, join_on, lookup
 from haulsight.pricing.distances import with_distance
 from haulsight.quality.rules import DEFAULT_RULES
-from haulsight.runtime import checkpoint
+from haulsight.runtime import checkpoint, checkpoint_and_measure
 
 # The terms of a tariff, as SQL. A lakh is 100,000 rupees of order value.
 TERMS = ("1.0D", "thousand_km", "thousand_km * tonnes", "tonnes", "lakhs")
-# A bill is a stray, and is not learnt from, if it is more doublings than this from the mode's usual price.
-MAX_DOUBLINGS = 2
-# A carrier's markup is blended with this many bills at par.
-PRIOR_BILLS = 10
+# A bill is fully trusted up to this many doublings from its carrier's usual price, and ever less beyond.
+USUAL_DOUBLINGS = 2
+# The trust in a bill whose weight or value had to be filled in.
+GUESSED_TRUST = 0.1
+# A markup is blended with this many bills at the carrier's markup over all modes, and that with as many at par.
+PRIOR_BILLS = 2
 MIN_COST = 1.0
 
-# The entries of the normal equations, row by row with the right-hand side last.
-_ENTRIES = {f"entry_{n}": f"{left} * {right}" for n, (left, right) in enumerate(product(TERMS, (*TERMS, "cost")))}
+_FILLED = ("tonnes", "lakhs")
+# The products of any two of the terms and the cost, as a matrix row by row.
+_ENTRIES = {f"entry_{n}": f"{left} * {right}" for n, (left, right) in enumerate(product((*TERMS, "cost"), repeat=2))}
 
 
 def _described(orders: DataFrame, lane_distances: DataFrame, *others: Column | str) -> DataFrame:
@@ -45,38 +50,66 @@ def _described(orders: DataFrame, lane_distances: DataFrame, *others: Column | s
     )
 
 
+def _filled(bills: DataFrame) -> DataFrame:
+    """`bills` with a missing weight or value as the mode's average, or the network's, and their `trust`."""
+    bills, network = checkpoint_and_measure(bills, **{name: F.coalesce(F.avg(name), F.lit(0.0)) for name in _FILLED})
+    averages = bills.groupBy("mode").agg(*(F.avg(name).alias(f"usual_{name}") for name in _FILLED))
+    return lookup(bills, averages, ["mode"]).withColumns(
+        {name: F.coalesce(name, f"usual_{name}", F.lit(network[name])) for name in _FILLED}
+        | {"trust": F.when(all_known(*_FILLED), 1.0).otherwise(GUESSED_TRUST)}
+    )
+
+
 def _sums(bills: DataFrame) -> DataFrame:
-    """The `_ENTRIES` and totals per mode, carrier and price level, from which stray levels are then removed."""
+    """The `_ENTRIES` and totals per mode and carrier, in which each bill counts as far as it is trusted."""
     size = F.expr("(thousand_km + 0.1D) * (tonnes + 1)")
-    usual_level = F.percentile("level", 0.5, F.col("bills")).over(Window.partitionBy("mode"))
+    sums = {name: f"{entry} / size / size" for name, entry in _ENTRIES.items()}
+    sums |= {"bills": "1", "tonnes": "tonnes", "lakhs": "lakhs"}
+    usual_level = F.percentile("level", 0.5, F.col("rows")).over(Window.partitionBy("mode", "firm"))
+    straying = F.greatest(F.abs(F.col("level") - usual_level) - USUAL_DOUBLINGS, F.lit(0.0))
     return (
-        bills.withColumn("weight", F.pow(size, -2))
-        .groupBy("mode", "firm", F.rint(F.log2(F.col("cost") / size)).alias("level"))
+        bills.withColumn("size", size)
+        .groupBy("mode", "firm", F.rint(F.log2("cost") - F.log2("size")).alias("level"))
         .agg(
-            F.count("*").alias("bills"),
-            F.sum("tonnes").alias("tonnes"),
-            F.sum("lakhs").alias("lakhs"),
+            F.count("*").alias("rows"),
             F.min("cost").alias("lowest"),
-            *(F.expr(f"sum(weight * {entry}) AS {name}") for name, entry in _ENTRIES.items()),
+            *(F.expr(f"sum(trust * {summand}) AS {name}") for name, summand in sums.items()),
         )
-        .withColumn("doublings", F.abs(F.col("level") - usual_level))
-        .filter(F.col("doublings") <= MAX_DOUBLINGS)
+        .withColumn("trust", F.pow(1 + straying * straying / 8, -16))
+        .groupBy("mode", "firm")
+        .agg(F.min("lowest").alias("lowest"), *(F.expr(f"sum(trust * {name}) AS {name}") for name in sums))
     )
 
 
-def _tariff() -> Column:
-    """An aggregate over `_sums`: the least-squares `rates`, the average order and the `lowest` bill."""
-    terms = len(TERMS)
+def _rates(moments: Column, explained: Column) -> Column:
+    """The rates that fit best if every carrier may scale them: the leading direction of what their bills explain."""
+    count = len(TERMS)
+
+    def leading(moments: np.ndarray, explained: np.ndarray) -> np.ndarray:
+        moments = moments.reshape(count + 1, -1)
+        terms, costs, spread = moments[:-1, :-1], moments[-1, :-1], moments[-1, -1]
+        # All bills together count as one more, faint carrier, which decides where the carriers alone do not.
+        explained = explained.reshape(count, -1) + 1e-3 * np.outer(costs, costs) / (spread or 1)
+        sizes, axes = np.linalg.eigh(terms)
+        is_spanned = sizes > 1e-12 * sizes.max()
+        whitening = axes[:, is_spanned] / np.sqrt(sizes[is_spanned])
+        direction = whitening @ np.linalg.eigh(whitening.T @ explained @ whitening)[1][:, -1]
+        return direction * (direction @ costs)
 
     @F.pandas_udf("array<double>")
-    def solve(equations: pd.Series) -> pd.Series:
-        matrices = (np.reshape(entries, (terms, terms + 1)) for entries in equations)
-        return pd.Series([np.linalg.lstsq(matrix[:, :-1], matrix[:, -1], rcond=1e-12)[0] for matrix in matrices])
+    def solve(moments: pd.Series, explained: pd.Series) -> pd.Series:
+        return pd.Series(list(map(leading, moments, explained)))
+
+    return solve(moments, explained)
 
+
+def _tariff() -> Column:
+    """An aggregate over `_sums`: the `rates`, the average order and the `lowest` bill."""
+    *costs, spread = list(_ENTRIES)[-len(TERMS) - 1 :]
+    explained = (F.expr(f"sum(zeroifnull(try_divide({a} * {b}, {spread})))") for a, b in product(costs, repeat=2))
     return F.struct(
-        solve(F.array(*map(F.sum, _ENTRIES))).alias("rates"),
-        (F.sum("tonnes") / F.sum("bills")).alias("tonnes"),
-        (F.sum("lakhs") / F.sum("bills")).alias("lakhs"),
+        _rates(F.array(*map(F.sum, _ENTRIES)), F.array(*explained)).alias("rates"),
+        *((F.sum(name) / F.sum("bills")).alias(name) for name in _FILLED),
         F.min("lowest").alias("lowest"),
     ).alias("tariff")
 
@@ -85,44 +118,67 @@ def _priced(terms: list[Column]) -> Column:
     return sum(F.get("tariff.rates", place) * term for place, term in enumerate(terms))
 
 
-def _markup() -> Column:
-    """An aggregate over `_sums` with their tariffs. The first equation holds the summed terms and bills."""
+def _markups(sums: DataFrame) -> DataFrame:
+    """From `_sums` with their tariffs: the mode's `par`, and the carrier's `markup` on it there and `overall`."""
+    # The first row of the matrix holds the summed terms and bills.
     *terms, billed = map(F.col, list(_ENTRIES)[: len(TERMS) + 1])
-    ratio = clamp(F.coalesce(F.try_divide(billed, _priced(terms)), F.lit(1.0)), 0.25, 4.0)
-    return shrunk_mean(F.sum(ratio * F.col("bills")), F.sum("bills"), 1.0, PRIOR_BILLS).alias("markup")
+    bills, above_par = F.col("bills"), F.col("level") - F.col("par")
+    levels = sums.select("mode", "firm", "bills", F.log(F.try_divide(billed, _priced(terms))).alias("level"))
+    par = F.percentile("level", 0.5, F.ceil(bills)).over(Window.partitionBy("mode"))
+    firm = Window.partitionBy("firm")
+    overall = shrunk_mean(F.sum(above_par * bills).over(firm), F.sum(bills).over(firm), 0.0, PRIOR_BILLS)
+    return checkpoint(
+        levels.dropna(subset="level")
+        .withColumn("par", par)
+        .withColumn("overall", overall)
+        .withColumn("markup", shrunk_mean(above_par * bills, bills, F.col("overall"), PRIOR_BILLS))
+    )
 
 
 @dataclass(frozen=True)
 class FreightCostModel:
-    """The `tariffs` of the modes, the `general` one for other modes, and the carriers' `markups`."""
+    """The `tariffs` of the modes, the `general` one for unseen modes, and the carriers' markups as logarithms.
+
+    A mode's `par` is the level of its median carrier, to which the markups are added.
+    """
 
     tariffs: Lookup
     general: DataFrame
     markups: Lookup
+    overall_markups: Lookup
 
     @classmethod
     def fit(cls, orders: DataFrame, lane_distances: DataFrame, min_bills: int = 20) -> "FreightCostModel":
-        """Learn from the `orders` with a usable bill, weight and value, each counted once."""
+        """Learn from all `orders` with a usable bill, each counted once. Thinner modes scale the general tariff."""
         billed = orders.filter(DEFAULT_RULES.has_usable_bill())
-        bills = _described(billed, lane_distances, F.abs("freight_cost").alias("cost"))
-        sums = checkpoint(_sums(bills.dropna(subset=["tonnes", "lakhs"]).distinct()))
+        bills = _described(billed, lane_distances, F.abs("freight_cost").alias("cost")).distinct().drop("order_id")
+        sums = checkpoint(_sums(_filled(bills)))
         all_modes = (F.grouping("mode") == 1).alias("all_modes")
         fitted = checkpoint(sums.rollup("mode").agg(all_modes, F.sum("bills").alias("bills"), _tariff()))
 
-        proven = fitted.filter(F.isnotnull("mode") & (F.col("bills") >= min_bills))
-        tariffs = Lookup(proven.select("mode", "tariff"), ["mode"])
-        markups = Lookup(tariffs.join(sums, "inner").groupBy("firm").agg(_markup()), ["firm"])
-        return cls(tariffs, fitted.filter("all_modes").select("tariff"), markups)
+        general = fitted.filter("all_modes").select("tariff")
+        is_proven = F.isnotnull("mode") & (F.col("bills") >= min_bills)
+        chosen = F.when(is_proven, F.col("tariff")).otherwise(general.scalar()).alias("tariff")
+        tariffs = fitted.filter(~F.col("all_modes")).select("mode", chosen)
+        markups = _markups(lookup(sums, tariffs, ["mode"]))
+        return cls(
+            Lookup(join_on(tariffs, markups.select("mode", "par").distinct(), ["mode"], "left"), ["mode"]),
+            general,
+            Lookup(markups.select("mode", "firm", "markup"), ["mode", "firm"]),
+            Lookup(markups.select("firm", "overall").distinct(), ["firm"]),
+        )
 
     def predict(self, orders: DataFrame, lane_distances: DataFrame, *kept: str) -> DataFrame:
         """Each different order with the `kept` columns and a positive `predicted_cost`.
 
         A missing or impossible weight or value is taken to be the mode's average.
         """
-        rows = self.markups.join(self.tariffs.join(_described(without_outcomes(orders), lane_distances, *kept)))
+        rows = _described(without_outcomes(orders), lane_distances, *kept)
+        rows = self.overall_markups.join(self.markups.join(self.tariffs.join(rows)))
         complete = rows.withColumn("tariff", F.coalesce("tariff", self.general.scalar())).withColumns(
-            {name: F.coalesce(name, f"tariff.{name}") for name in ("tonnes", "lakhs")}
+            {name: F.coalesce(name, f"tariff.{name}") for name in _FILLED}
         )
-        cost = _priced([F.expr(term) for term in TERMS]) * F.coalesce("markup", F.lit(1.0))
+        level = F.zeroifnull("par") + F.coalesce("markup", "overall", F.lit(0.0))
+        cost = _priced([F.expr(term) for term in TERMS]) * F.exp(level)
         plausible = F.coalesce(clamp(cost, F.col("tariff.lowest"), DEFAULT_RULES.max_cost), F.lit(MIN_COST))
         return complete.select("order_id", *kept, plausible.alias("predicted_cost")).distinct()

@@ -1,7 +1,4 @@
-"""What late and expedited freight costs the business. A repeated order counts once.
-
-The orders hold no penalty clauses, margins or customers, so each estimate takes its assumptions as arguments.
-"""
+"""What late and expedited freight costs the business. A repeated order counts once."""
 
 from collections.abc import Sequence
 
@@ -11,8 +8,10 @@ from pyspark.sql import functions as F
 from haulsight.functions.costs import EXPRESS, SAME_DAY, STANDARD
 from haulsight.functions.dates import month_index, quarter_label
 from haulsight.functions.delivery import delay_days, is_late
-from haulsight.functions.logic import all_known
+from haulsight.functions.logic import all_known, holds
+from haulsight.functions.names import plain_name
 from haulsight.functions.numbers import percentage
+from haulsight.operators.joins import lookup
 from haulsight.quality.rules import delivered_only
 from haulsight.runtime import checkpoint_and_measure
 from haulsight.schemas import LANE
@@ -24,45 +23,54 @@ def _sum_where(condition: Column, value: Column | str) -> Column:
     return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value).otherwise(0))
 
 
-def penalty_exposure(orders: DataFrame, daily_share: float = 0.005, max_share: float = 0.05) -> DataFrame:
+def penalty_exposure(orders: DataFrame, terms: DataFrame) -> DataFrame:
     """Liquidated damages per lane and the `quarter` in which the promise was broken.
 
-    A late delivery owes `daily_share` of its value per day, up to `max_share`. Late orders without a positive
-    value are counted as `unvalued_orders` and add no penalty.
+    A late delivery owes a percentage of its value per day, up to a limit, as the `terms` of its mode say under any
+    spelling. Late orders without a positive value are `unvalued_orders`, and those whose mode has no terms are
+    `orders_without_terms`; neither adds a penalty.
     """
-    share = F.least(F.col("days") * daily_share, F.lit(max_share))
-    return (
+    accrued, limit = F.col("days") * F.col("daily_penalty_pct"), F.col("max_penalty_pct")
+    owed = F.col("value") * F.least(accrued, limit) / 100
+    clauses = terms.groupBy(plain_name("shipping_mode").alias("mode")).agg(
+        *(F.min_by(name, "shipping_mode").alias(name) for name in ("daily_penalty_pct", "max_penalty_pct"))
+    )
+    late = (
         delivered_only(orders)
         .filter(is_late())
         .select(
             "order_id",
             *LANE,
             F.trunc("promised_delivery_date", "quarter").alias("quarter"),
+            plain_name("shipping_mode").alias("mode"),
             delay_days().alias("days"),
             F.when(F.col("order_value") > 0, F.col("order_value")).alias("value"),
         )
         .distinct()
+    )
+    return (
+        lookup(late, clauses, ["mode"])
         .groupBy(*LANE, "quarter")
         .agg(
             F.count("*").alias("late_orders"),
             F.sum("days").alias("late_days"),
-            F.count_if(share == max_share).alias("capped_orders"),
+            F.count_if(accrued > limit).alias("capped_orders"),
             F.count_if(F.isnull("value")).alias("unvalued_orders"),
+            F.count_if(limit.isNull()).alias("orders_without_terms"),
             _sum_where(F.isnotnull("value"), "value").alias("late_order_value"),
-            _sum_where(F.isnotnull("value"), F.col("value") * share).alias("penalty"),
+            _sum_where(owed.isNotNull(), owed).alias("penalty"),
         )
         .withColumn("quarter", quarter_label("quarter"))
     )
 
 
-def margin_erosion(
-    cleaned: DataFrame, gross_margin: float = 0.30, expedited: Sequence[str] = (SAME_DAY, EXPRESS)
-) -> DataFrame:
+def margin_erosion(cleaned: DataFrame, margins: DataFrame, expedited: Sequence[str] = (SAME_DAY, EXPRESS)) -> DataFrame:
     """Per segment, the share of gross margin spent on the `expedited` modes, and on their premium alone.
 
-    The margin is `gross_margin` of order value. The premium is what those orders cost above the same weight at
-    the Standard price per kilogram of their lane, or of the network on a lane without Standard orders. Only
-    orders with a positive value and weight and a known cost are used.
+    The margin is the segment's percentage of order value in `margins`, and null for an unlisted segment. The
+    premium is what those orders cost above the same weight at the Standard price per kilogram of their lane, or
+    of the network on a lane without Standard orders. Only orders with a positive value and weight and a known
+    cost are used.
     """
     is_expedited, is_standard = F.col("shipping_mode").isin(*expedited), F.col("shipping_mode") == STANDARD
     cells, network = checkpoint_and_measure(
@@ -73,7 +81,7 @@ def margin_erosion(
         .agg(
             F.count("*").alias("total_orders"),
             F.count_if(is_expedited).alias("expedited_orders"),
-            (F.sum("order_value") * gross_margin).alias("gross_margin"),
+            F.sum("order_value").alias("order_value"),
             _sum_where(is_expedited, "freight_cost").alias("expedited_cost"),
             _sum_where(is_expedited, "weight_kg").alias("expedited_kg"),
             _sum_where(is_standard, "freight_cost").alias("standard_cost"),
@@ -84,18 +92,18 @@ def margin_erosion(
     lane = Window.partitionBy(*LANE)
     lane_per_kg = F.try_divide(F.sum("standard_cost").over(lane), F.sum("standard_kg").over(lane))
     premium = F.col("expedited_cost") - F.col("expedited_kg") * F.coalesce(lane_per_kg, F.lit(network["per_kg"]))
-    totals = ("total_orders", "expedited_orders", "gross_margin", "expedited_cost", "expedited_premium")
+    totals = ("total_orders", "expedited_orders", "order_value", "expedited_cost", "expedited_premium")
+    segments = cells.withColumn("expedited_premium", premium).groupBy("customer_segment")
     return (
-        cells.withColumn("expedited_premium", premium)
-        .groupBy("customer_segment")
-        .agg(*(F.sum(name).alias(name) for name in totals))
+        lookup(segments.agg(*(F.sum(name).alias(name) for name in totals)), margins, ["customer_segment"])
+        .withColumn("gross_margin", F.col("order_value") * F.col("gross_margin_pct") / 100)
         .withColumn("margin_consumed_pct", percentage("expedited_cost", "gross_margin"))
         .withColumn("margin_avoidable_pct", percentage("expedited_premium", "gross_margin"))
     )
 
 
-def _account_months(cleaned: DataFrame) -> DataFrame:
-    """Each month in which an account had a delivery: whether one `was_late`, and whether the account `lapsed`."""
+def _account_months(cleaned: DataFrame, silent_months: int) -> DataFrame:
+    """Each month in which an account had a delivery: whether one `was_late`, and whether the account then `lapsed`."""
     months, found = checkpoint_and_measure(
         cleaned.filter(all_known(*LANE))
         .groupBy(*ACCOUNT, month_index().alias("month"))
@@ -103,21 +111,23 @@ def _account_months(cleaned: DataFrame) -> DataFrame:
         last_month=F.max("month"),
     )
     next_active = F.lead("month").over(Window.partitionBy(*ACCOUNT).orderBy("month"))
-    outcomes = months.withColumn("lapsed", ~next_active.eqNullSafe(F.col("month") + 1))
-    return outcomes.filter(F.isnotnull("was_late") & (F.col("month") < F.lit(found["last_month"])))
+    deadline = F.col("month") + silent_months
+    outcomes = months.withColumn("lapsed", ~holds(next_active <= deadline))
+    return outcomes.filter(F.isnotnull("was_late") & (deadline <= F.lit(found["last_month"])))
 
 
-def churn_risk(cleaned: DataFrame) -> DataFrame:
-    """Per segment, how much more often an account goes quiet after a month with a late delivery.
+def churn_risk(cleaned: DataFrame, silent_months: int = 3) -> DataFrame:
+    """Per segment, how much more often an account is lost after a month with a late delivery.
 
-    An account stands for a segment's business on one lane, and lapses if it places no order in the next month.
-    Busy accounts both meet more late deliveries and lapse less, so only months with equally many orders are
-    compared, and the comparisons are pooled with Mantel-Haenszel weights. The rates and the added risk with its
-    standard error are in percentage points, and null where no months are comparable. It shows no cause.
+    The orders name no customer, so an account stands for a segment's business on one lane. It lapses if it places
+    no order in the next `silent_months`; months too recent for that to show are left out. Busy accounts both meet
+    more late deliveries and lapse less, so only months with equally many orders are compared, and the comparisons
+    are pooled with Mantel-Haenszel weights. The rates and the added risk with its standard error are in percentage
+    points, and null where no months are comparable. It shows no cause.
     """
     late, lapsed = F.col("was_late"), F.col("lapsed").cast("double")
     strata = (
-        _account_months(cleaned)
+        _account_months(cleaned, silent_months)
         .groupBy("customer_segment", "orders")
         .agg(
             F.count_if(late).alias("late"),

@@ -60,18 +60,19 @@ def lane_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sla_penalty_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The penalties owed per lane and quarter, at 0.5% of order value per day late and at most 5%."""
-    return impact.penalty_exposure(tables.raw_shipments(spark, data_dir))
+    """The penalties owed for late deliveries per lane and quarter, by the terms of each shipping mode."""
+    return impact.penalty_exposure(tables.raw_shipments(spark, data_dir), tables.penalty_terms(spark, data_dir))
 
 
 def margin_erosion_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of a 30% gross margin each segment spends on Same Day and Express, and how much is avoidable."""
-    return impact.margin_erosion(clean_orders(tables.raw_shipments(spark, data_dir)))
+    """How much of its gross margin each segment spends on Same Day and Express, and how much is avoidable."""
+    orders = clean_orders(tables.raw_shipments(spark, data_dir))
+    return impact.margin_erosion(orders, tables.segment_margins(spark, data_dir))
 
 
-def customer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per segment, how much more often its business on a lane pauses after a late delivery."""
+def customer_churn_risk(spark: SparkSession, data_dir: str, silent_months: int = 3) -> DataFrame:
+    """Per segment, how much more often its business on a lane stops for `silent_months` after a late delivery."""
     orders = clean_orders(tables.raw_shipments(spark, data_dir), ["customer_segment"])
     # Each misspelling would pass for an account that orders once and never returns.
     variants = spellings.name_variants(orders, impact.ACCOUNT)
-    return impact.churn_risk(spellings.standardize_names(orders, variants, impact.ACCOUNT))
+    return impact.churn_risk(spellings.standardize_names(orders, variants, impact.ACCOUNT), silent_months)

@@ -14,6 +14,8 @@ from haulsight.runtime import checkpoint_and_measure, run_concurrently
 from haulsight.schemas import LANE
 
 FEATURES = ("on_time_share", "avg_delay_days", "delay_stddev", "avg_transit_days")
+# A run takes some twenty passes. Reaching this many is an error, never a result.
+MAX_PASSES = 10_000
 
 
 def lane_profiles(orders: DataFrame, min_orders: int = 10) -> DataFrame:
@@ -43,8 +45,11 @@ def cluster_lanes(profiles: DataFrame, clusters: int = 4, restarts: int = 4) ->
 
     scores = ((F.col(name) - found[name]["mean"]) * scales[name] for name in FEATURES)
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
-    runs = (partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit, points) for seed in range(restarts))
-    best = min(run_concurrently(profiles.sparkSession, runs), key=lambda model: model.summary.trainingCost)
+    learners = (KMeans(k=clusters, seed=seed, maxIter=MAX_PASSES, tol=0.01) for seed in range(restarts))
+    runs = run_concurrently(profiles.sparkSession, (partial(learner.fit, points) for learner in learners))
+    best = min(runs, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_PASSES:
+        raise ArithmeticError(f"the lane clusters did not settle in {MAX_PASSES} passes")
 
     punctuality = [centre[FEATURES.index("on_time_share")] for centre in best.clusterCenters()]
     in_order = sorted(range(len(punctuality)), key=lambda cluster: -punctuality[cluster])

@@ -24,7 +24,8 @@ from haulsight.schemas import CARRIER_LANE
 HASHED_FEATURES = 2**16
 # The ridge penalty on each weight. A name needs some fifty orders before it gets half of its observed effect.
 RIDGE = 8.0
-MAX_PASSES = 30
+# A fit takes one or two hundred passes. Reaching this many is an error, never a result.
+MAX_PASSES = 10_000
 TYPICAL_WEIGHT_KG = 2_000
 
 _CASE = ("shipping_mode", *CARRIER_LANE, "weekday", "weight_doublings")
@@ -79,6 +80,8 @@ class LateRiskModel:
             weightCol="orders", regParam=RIDGE / (found["orders"] or 1), standardization=False, maxIter=MAX_PASSES
         )
         fitted = learner.fit(_with_features(cases.unionByName(prior, allowMissingColumns=True), lane_distances))
+        if fitted.summary.totalIterations >= MAX_PASSES:
+            raise ArithmeticError(f"the model of lateness did not converge in {MAX_PASSES} passes")
         fitted.write().overwrite().save(path)
         return cls.load(path)
 

@@ -1,4 +1,4 @@
--- Each segment's expedited spend, and its premium over Standard, against a gross margin of 30%.
+-- Each segment's expedited spend, and its premium over Standard, against its gross margin.
 WITH orders AS (
     SELECT
         *,
@@ -17,10 +17,12 @@ SELECT
     customer_segment,
     count(*) AS total_orders,
     count(*) FILTER (expedited) AS expedited_orders,
-    0.3 * sum(order_value) AS gross_margin,
+    sum(order_value) AS order_value,
     sum(if(expedited, freight_cost, 0)) AS expedited_cost,
     sum(if(expedited, freight_cost, 0) - if(expedited, weight_kg, 0) * standard_per_kg) AS expedited_premium,
-    100 * expedited_cost / gross_margin AS margin_consumed_pct,
-    100 * expedited_premium / gross_margin AS margin_avoidable_pct
-FROM orders
-GROUP BY customer_segment
+    gross_margin_pct,
+    sum(orders.order_value) * gross_margin_pct / 100 AS gross_margin,
+    100 * expedited_cost / nullif(gross_margin, 0) AS margin_consumed_pct,
+    100 * expedited_premium / nullif(gross_margin, 0) AS margin_avoidable_pct
+FROM orders LEFT JOIN segment_margins USING (customer_segment)
+GROUP BY customer_segment, gross_margin_pct

@@ -2,12 +2,13 @@
 
 import math
 from datetime import date, timedelta
+from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from haulsight.models import impact, jobs
+from haulsight.models import impact, jobs, late_risk
 from haulsight.models.lane_clusters import FEATURES
 from haulsight.models.late_risk import LateRiskModel
 from haulsight.models.volume_forecast import forecast_daily_volume
@@ -86,6 +87,31 @@ def test_cost_estimate_recovers_a_tariff_despite_stray_bills(spark, tmp_path):
     assert rows_of(estimates) == [("unbilled", "needs_estimate", pytest.approx(6_000.0))]
 
 
+def test_cost_estimate_follows_very_dear_and_very_cheap_carriers(spark, tmp_path):
+    levels = {"A": 1, "B": 1, "Dear": 10, "Cheap": 0.1}
+    bills = [
+        order(f"{carrier}{kg}", carrier=carrier, weight_kg=float(kg), freight_cost=level * (1_500.0 + 2 * kg))
+        for carrier, level in levels.items()
+        for kg in range(3_000 if carrier == "Dear" else 50, 5_000, 50)
+    ]
+    bills += [order(n, carrier="Unweighed", weight_kg=None, freight_cost=20_000.0) for n in range(200)]
+    expected = {"A": 6_000, "Dear": 60_000, "Cheap": 600, "New": 6_000, "Unweighed": 20_000}
+    weights = dict.fromkeys(expected, 2_250.0) | {"Unweighed": None}
+    unbilled = [order(name, carrier=name, weight_kg=kg, freight_cost=None) for name, kg in weights.items()]
+
+    estimates = jobs.freight_cost_estimate(spark, write_tables(tmp_path, raw_shipments=bills + unbilled))
+
+    assert dict(rows_of(estimates, "order_id", "predicted_cost")) == pytest.approx(expected, rel=0.05)
+
+
+def test_a_late_risk_model_that_has_not_converged_is_not_saved(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(late_risk, "MAX_PASSES", 2)
+
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        jobs.late_delivery_risk(spark, small_dir, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("job", SCORING_JOBS)
 def test_every_order_is_scored_once_however_odd(spark, awkward_dir, job):
     orders, scored = history(awkward_dir), rows_of(job(spark, awkward_dir))
@@ -177,12 +203,30 @@ def test_identical_lanes_share_one_cluster(spark, tmp_path):
 
 
 def test_churn_risk_compares_only_accounts_of_equal_size(spark):
-    july, august = date(2025, 7, 10), date(2025, 8, 10)
+    july, october = date(2025, 7, 10), date(2025, 10, 10)
     # Of four one-order accounts with a late delivery three lapse, and of four punctual ones only one.
     first = [order(n, delay=int(n < 4), order_date=july, origin_region=f"R{n}") for n in range(8)]
-    again = [order(f"again{n}", order_date=august, origin_region=f"R{n}") for n in (0, 4, 5, 6)]
-    busy = [order(f"busy{day}{n}", delay=1, order_date=day) for day in (july, august) for n in range(5)]
+    # Two silent months are no loss, and October is too recent to be judged.
+    again = [order(f"again{n}", order_date=october, origin_region=f"R{n}") for n in (0, 4, 5, 6)]
+    busy = [order(f"busy{day}{n}", delay=1, order_date=day) for day in (july, october) for n in range(5)]
 
     risk = impact.churn_risk(frame(spark, first + first + again + busy))
 
     assert_same_rows(risk, [("Retail", 9, 5, 25.0, 75.0, 50.0, 100 * math.sqrt(0.125))])
+
+
+def test_churn_risk_finds_a_planted_effect_and_none_in_sparse_ordering(spark):
+    random, orders = Random(4), []
+    for segment, chance_of_leaving in (("Touchy", 0.3), ("Loyal", 0.0)):
+        for account in range(1_000):
+            for month in (month for month in range(1, 13) if random.random() < 0.7):
+                late, where = random.random() < 0.25, {"customer_segment": segment, "origin_region": str(account)}
+                orders.append(order(len(orders), int(late), date(2025, month, 1), **where))
+                if late and random.random() < chance_of_leaving:
+                    break
+
+    risk = {row.customer_segment: row for row in impact.churn_risk(frame(spark, orders)).collect()}
+
+    assert risk["Touchy"].added_risk_points == pytest.approx(30, abs=4)
+    assert abs(risk["Loyal"].added_risk_points) < 3 * risk["Loyal"].standard_error < 2
+    assert risk["Loyal"].lapse_pct_after_on_time < 4
