@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,9 +30,8 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of the job modules, in the order in which they are written."""
-    modules = [import_module(f"{__package__}.{name}") for name in JOB_MODULES]
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of job modules, in the order in which they are written."""
     return {
         name: member
         for module in modules
@@ -40,6 +40,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def all_jobs() -> dict[str, Job]:
+    """The freight jobs."""
+    return jobs_of(*(import_module(f"{__package__}.{name}") for name in JOB_MODULES))
+
+
 def plain_sql() -> dict[str, str]:
     """For each job that SQL can state, one self-contained query over views named after the input tables."""
     texts = {file.stem: file.read_text("utf-8") for file in Path(__file__).parent.glob("*/sql/*.sql")}

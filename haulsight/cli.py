@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -42,8 +43,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return query_published(spark, arguments.published, arguments.statement)
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    job = all_jobs()[arguments.command]
+def _run_job(job: Job, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     result = job(spark, arguments.data, **{option.name: getattr(arguments, option.name) for option in _options(job)})
     return write_parquet(result, f"{arguments.save}/{arguments.command}_result") if arguments.save else result
 
@@ -56,43 +56,48 @@ def _causes(error: Py4JJavaError) -> Iterator[str]:
         cause = cause.getCause()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A command for the refresh, and one for each job with an option for each of its parameters."""
+def job_parser(
+    program: str, description: str, jobs: Mapping[str, Job]
+) -> tuple[argparse.ArgumentParser, Callable[..., argparse.ArgumentParser]]:
+    """A parser with a command for each job and an option for each of its parameters, and a way to add commands."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, if spark-submit or the Spark defaults name none")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
 
-    parser = argparse.ArgumentParser(prog="haulsight", description="Freight analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    refresh = commands.add_parser("refresh", parents=[common], help="Publish everything from one file of raw orders.")
+    add_command = partial(commands.add_parser, parents=[common])
+    for name, job in jobs.items():
+        about = inspect.getdoc(job)
+        command = add_command(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        command.add_argument("--data", required=True, help="folder of the input tables, each as NAME.parquet")
+        command.add_argument("--save", metavar="FOLDER", help=f"write the whole result to FOLDER/{name}_result")
+        for option in _options(job):
+            kind, hint = _OPTION_KINDS.get(option.annotation, {}), _OPTION_HELP.get(option.name, "default: %(default)s")
+            command.add_argument(f"--{option.name}", default=option.default, help=hint, **kind)
+        command.set_defaults(action=partial(_run_job, job))
+    return parser, add_command
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The freight jobs, the refresh, and queries on what it has published."""
+    parser, add_command = job_parser("haulsight", "Freight analytics on Apache Spark.", all_jobs())
+    refresh = add_command("refresh", help="Publish everything from one file of raw orders.")
     refresh.add_argument("--input", required=True, help="file or folder of raw orders")
     refresh.add_argument("--format", choices=SHIPMENT_FORMATS, default="parquet", help=_FORMAT_HELP)
     refresh.add_argument("--coerce-dates", action="store_true", help="accept text and timestamps as dates")
     refresh.add_argument("--output", required=True, help="folder under which the outputs are replaced")
     refresh.set_defaults(action=_refresh)
 
-    query = commands.add_parser("query", parents=[common], help="Query published orders without cleaning them again.")
+    query = add_command("query", help="Query published orders without cleaning them again.")
     query.add_argument("--published", required=True, help="output folder of a refresh or of a table load")
     query.add_argument("--statement", help="Spark SQL on freight_orders (default: the eight standing reports)")
     query.set_defaults(action=_query)
-
-    for name, job in all_jobs().items():
-        about = inspect.getdoc(job)
-        summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, parents=[common], help=summary, description=about)
-        command.add_argument("--data", required=True, help="folder of the input tables, each as NAME.parquet")
-        command.add_argument("--save", metavar="FOLDER", help=f"write the whole result to FOLDER/{name}_result")
-        for option in _options(job):
-            kind = _OPTION_KINDS.get(option.annotation, {})
-            about = _OPTION_HELP.get(option.name, "default: %(default)s")
-            command.add_argument(f"--{option.name}", default=option.default, help=about, **kind)
-        command.set_defaults(action=_run_job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
     """Run one command and print the start of its result. Unusable input ends it with a message and status 1."""
-    parser = build_parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -102,3 +107,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"haulsight: {error}\n")
     except Py4JJavaError as error:
         parser.exit(1, "".join(f"haulsight: {cause}\n" for cause in _causes(error)))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    run_command(build_parser(), argv)

@@ -32,7 +32,8 @@ def normalize_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def from_text(name: str) -> Column:
         given = F.col(name)
         day = F.when(matches(given, _DAY_AND_TIME), F.substring(given, 1, 10).try_cast("date"))
-        return F.when(given.isNotNull(), F.coalesce(day, F.raise_error(F.concat(F.lit(f"{name} is not a date: "), given))))
+        failure = F.raise_error(F.concat(F.lit(f"{name} is not a date: "), given))
+        return F.when(given.isNotNull(), F.coalesce(day, failure))
 
     conversions = {"string": from_text, "timestamp": utc_date, "timestamp_ntz": F.to_date}
     return rows.withColumns(

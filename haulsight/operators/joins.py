@@ -102,7 +102,8 @@ def _is_small_file(table: DataFrame) -> bool:
     plan = table._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
-    return plan.nodeName() == "LogicalRelation" and plan.stats().sizeInBytes() * MAX_EXPANSION <= _broadcast_limit(table)
+    max_bytes = _broadcast_limit(table) / MAX_EXPANSION
+    return plan.nodeName() == "LogicalRelation" and plan.stats().sizeInBytes() <= max_bytes
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -178,10 +178,10 @@ def _tallies_of(table: DataFrame, keys: Sequence[str], measures: Sequence[Measur
         )
     )
     pools = F.array(*(F.max(F.when(pooled & own, F.struct("_low", "_high"))) for own in is_measure))
-    middles = Lookup(_middles(histogram, groups, allow_for_unsettled=True), groups, largest=F.max("_entries"), pools=pools)
-    near_pool = any_of(
-        own & F.col("value").between(*(pool or (None, None))) for own, pool in zip(is_measure, middles.measures["pools"])
-    )
+    ranges = _middles(histogram, groups, allow_for_unsettled=True)
+    middles = Lookup(ranges, groups, largest=F.max("_entries"), pools=pools)
+    bounds = (pool or (None, None) for pool in middles.measures["pools"])
+    near_pool = any_of(own & F.col("value").between(*ends) for own, ends in zip(is_measure, bounds))
     shared = Tally.around(middles, _with_pool(table, keys).filter(~pooled | near_pool))
 
     def share_of(own: Column, measure: Measure) -> Tally:

@@ -153,8 +153,8 @@ STANDING_REPORTS = (
 
 def publish_reports(orders: DataFrame, path: str) -> dict[Report, DataFrame]:
     """Publish all reports side by side under `path`."""
-    stored = run_concurrently(orders.sparkSession, (partial(report.publish, orders, path) for report in STANDING_REPORTS))
-    return dict(zip(STANDING_REPORTS, stored))
+    writes = (partial(report.publish, orders, path) for report in STANDING_REPORTS)
+    return dict(zip(STANDING_REPORTS, run_concurrently(orders.sparkSession, writes)))
 
 
 def headline_figures(cleaned: DataFrame) -> dict[Report, DataFrame]:

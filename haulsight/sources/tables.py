@@ -14,7 +14,9 @@ CSV_FORMATS = ("csv", "csv-lines")
 SHIPMENT_FORMATS = ("parquet", "orc", *CSV_FORMATS)
 
 
-def load_shipments(spark: SparkSession, path: str, file_format: str = "parquet", coerce_dates: bool = False) -> DataFrame:
+def load_shipments(
+    spark: SparkSession, path: str, file_format: str = "parquet", coerce_dates: bool = False
+) -> DataFrame:
     """Orders in the twelve-column schema, with NaN as null. A missing or mistyped column is an error.
 
     With `coerce_dates`, the three date columns may hold text or timestamps instead; see `normalize_dates`.

@@ -131,7 +131,8 @@ def test_allocation_spends_scarce_capacity_where_it_gains_most(spark):
 def test_allocation_honours_commitments_and_kept_shares_and_shows_what_is_uncovered(spark):
     served = [("Good", "Shared", "X", 40, 0.9, 100.0), ("Poor", "Shared", "X", 60, 0.5, 100.0)]
     served += [("Short", "Own", "X", 50, 0.9, 100.0), ("Gone", "Own", "X", 10, 0.9, 100.0)]
-    blocks = [(1, "Good", 500), (2, "Poor", 60), (3, "SHORT ", 20), (3, "SHORT ", 20), (4, "Short", 10), (5, "Gone", -9)]
+    blocks = [(1, "Good", 500), (2, "Poor", 60), (5, "Gone", -9)]
+    blocks += [(3, "SHORT ", 20), (3, "SHORT ", 20), (4, "Short", 10)]
     options = frame(spark, served, OPTIONS)
     commitments = frame(spark, [(number, name, None, size) for number, name, size in blocks], CARRIER_CAPACITY)
 

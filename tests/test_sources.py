@@ -70,7 +70,8 @@ def test_dates_as_text_and_timestamps_load_only_on_request(spark, tmp_path):
 
     with pytest.raises(SchemaError, match="order_date is string, not date"):
         tables.load_shipments(spark, str(tmp_path / "orders"))
-    assert_same_rows(tables.load_shipments(spark, str(tmp_path / "orders"), coerce_dates=True), frame(spark, [order(1)]))
+    coerced = tables.load_shipments(spark, str(tmp_path / "orders"), coerce_dates=True)
+    assert_same_rows(coerced, frame(spark, [order(1)]))
 
 
 @pytest.mark.parametrize("text", ["2026-02-30", "2026-01", "2026-01-02 soon"])

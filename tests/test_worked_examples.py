@@ -50,7 +50,9 @@ def test_an_achievable_promise_needs_more_than_eighty_five_percent(run):
 def test_a_diversion_moves_half_to_the_best_carrier_with_most_deliveries(run):
     late_and_total = {"Poor": (6, 15), "Best": (0, 5), "Busier": (0, 6), "Thin": (4, 4)}
     orders = [
-        order((name, n), int(n < late), carrier=name) for name, (late, total) in late_and_total.items() for n in range(total)
+        order((name, n), int(n < late), carrier=name)
+        for name, (late, total) in late_and_total.items()
+        for n in range(total)
     ]
 
     assert_same_rows(run("lane_volume_diversion", orders), [(*LANE, "Poor", "Busier", 60.0, 100.0, 7, 2.8)])
@@ -135,8 +137,8 @@ def test_a_change_of_delay_is_split_into_service_and_mix(run):
 
 def test_consolidation_believes_the_feed_then_the_table_then_the_last_depot_line(run):
     stored = [order("kept", freight_cost=None), order("changed"), order("cancelled"), order("impossible", -9)]
-    feed = [message(1, "billed", order("changed", 1, freight_cost=300.0), hour=2), message(2, "booked", order("changed"))]
-    feed += [message(3, "cancelled", order("cancelled"))]
+    feed = [message(1, "billed", order("changed", 1, freight_cost=300.0), hour=2)]
+    feed += [message(2, "booked", order("changed")), message(3, "cancelled", order("cancelled"))]
     # Made-up depot lines, each an id and a cost.
     sent = [("new", 1), ("new", 500), ("cancelled", 9), ("kept", 9), ("unreadable", "x")]
     line = "{},2025-07-01,Standard,A,North,South,1,7,Retail,2025-07-06,,{}"
