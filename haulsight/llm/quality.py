@@ -41,6 +41,7 @@ SIGNALS = (
     Signal("capital_words", "n_capital_words", "n_words", 0.05),
     Signal("repeated_lines", "n_dup_lines", "n_lines", 0.08),
     Signal("repeated_words", "n_repeat_words", "n_words", 0.06),
+    Signal("doubled_words", "n_doubled_words", "n_words", 0.05),
 )
 
 
@@ -100,6 +101,11 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) <= REPEAT_WINDOW, 0).when(_may_repeat(words), exact).otherwise(0)
 
 
+def _doubled_words(words: Column) -> Column:
+    """The number of words that equal the one before. Such stutter need not fill a whole window twice."""
+    return F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
+
+
 def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
     text, words, lines = whole_text(), F.col("words"), F.col("lines")
     split = docs.select(
@@ -117,6 +123,7 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _let(words, _repeat_words),
+        "n_doubled_words": _let(words, _doubled_words),
     }
     counted = split.select("doc", *_GROUP, *(count.cast("long").alias(name) for name, count in counts.items()))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

@@ -25,7 +25,8 @@ def test_counts_of_odd_rows(spark):
 
     found = judge_quality(docs).select("doc_id", *COUNTS, "kept").collect()
 
-    assert unordered(row[:-1] for row in found) == unordered((key, *brute_force.quality_counts(text)) for key, text in rows)
+    expected = [(doc_id, *brute_force.quality_counts(text)) for doc_id, text in rows]
+    assert unordered(row[:-1] for row in found) == unordered(expected)
     assert all(row.kept is False for row in found if row.base_failed)
     assert [row.kept for row in found if row.doc_id == -1] == [True, True]
 
@@ -55,6 +56,7 @@ def test_sketched_quartiles_are_close_and_do_not_depend_on_the_partitioning(spar
 
 def test_dropping_keeps_whole_rows(spark):
     rows = [(number, prose(number, 100)) for number in (1, 1, 2, 3, 4, None)] + [(5, littered(5)), (6, None)]
+    rows += [(7, " ".join(word for word in words(7, 10) for _ in range(4)))]
     docs = with_clashing_columns(documents(spark, rows))
 
     assert unordered(drop_low_quality(docs).collect()) == unordered(docs.collect()[:6])
