@@ -17,6 +17,7 @@ from haulsight.llm.packing import pack
 from haulsight.llm.quality import WORD
 from haulsight.llm.suffix_dedup import remove_repeats
 from haulsight.llm.vocabulary import Vocabulary, tokenizer_file
+from haulsight.operators.columns import update_where
 from haulsight.runtime import output_folder
 from haulsight.sources.folders import is_complete, write_complete
 from haulsight.sources.tables import location
@@ -28,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that are null, have no letter, or resemble none of the languages that the labels teach.
 
     A row without a label is judged like any other, and no label is changed. Repeated rows stay or go together.
+    Labels are trusted: a foreign text that is labelled as a known language teaches its model, and may stay.
     """
     return LanguageIdentifier.fit(docs).drop_rejected(docs.select(*COLUMNS))
 
@@ -52,7 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     is_cut = F.size("spans") > 0
     remaining = remove_repeats(docs.select(*COLUMNS), min_bytes=200).filter(~is_cut | F.col("text").rlike(WORD))
-    return remaining.withColumn("n_chars", F.when(is_cut, F.length("text")).otherwise(F.col("n_chars"))).select(*COLUMNS)
+    return update_where(remaining, is_cut, {"n_chars": F.length("text")}).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

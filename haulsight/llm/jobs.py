@@ -24,6 +24,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 MAX_SYMBOL_SHARE = 0.05
+# Words in an address that suggest gambling, adult content, drug spam or advertising.
+SUSPECT_WORDS = "adult ads bets betting casino escort pills poker porn spam viagra xxx".split()
 URL_RULES = (
     Rule(ALLOW, "org"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -41,7 +43,8 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     """Archive all pages as WARC, with equal payloads stored once, and report each record as it is read back."""
     archive = WarcArchive(spark, output_folder(spark, output, "archive"))
     archive.write(_read(spark, data_dir, "pages"))
-    return archive.read(archive.index()).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = archive.read(archive.index())
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
@@ -76,10 +79,15 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = N
 
 
 def _is_unwanted_page() -> Column:
-    """Whether a rule blocks the page or its visible text is littered with symbols; null if it shows no text."""
+    """A weak label: a rule blocks the page, its address has a suspect word, or its text is littered with symbols.
+
+    It is null for any other page that shows no text.
+    """
+    is_blocked = longest_rule(*split_url(), URL_RULES)["verdict"].eqNullSafe(BLOCK)
+    is_suspect = whole_text("url").rlike(rf"(?i)\b(?:{'|'.join(SUSPECT_WORDS)})\b")
     visible = F.regexp_replace(whole_text("html"), r"<[^<>]*+>|&#?\w++;", "")
     is_littered = F.try_divide(F.regexp_count(visible, F.lit(SYMBOL)), F.length(visible)) > MAX_SYMBOL_SHARE
-    return longest_rule(*split_url(), URL_RULES)["verdict"].eqNullSafe(BLOCK) | is_littered
+    return is_blocked | is_suspect | is_littered
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def _predict(models: Mapping[str, CharacterModel]) -> Column:
 
     @F.arrow_udf(_PREDICTION)
     def predict_language(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([predicted(part[0]) for part in sliced(pa.record_batch([texts], ["text"]), _BATCH_BYTES)])
+        parts = sliced(pa.record_batch([texts], ["text"]), _BATCH_BYTES)
+        return pa.concat_arrays([predicted(part["text"]) for part in parts])
 
     return predict_language(valid_text())
 

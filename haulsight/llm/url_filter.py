@@ -112,7 +112,7 @@ def _purities(shapes: DataFrame, settings: TreeSettings) -> Groups:
     overall = shapes.agg(smoothed(F.lit(0))).first()[0]
     of_hosts = store(with_group(shapes, ["host"], smoothed(F.lit(overall)).alias("of_host")).drop("members"))
     scored = with_group(of_hosts, ["host", "template"], smoothed(F.first("of_host")).alias("purity"))
-    return Groups(scored.select("host", "shape", "template", "purity", F.col("pages").alias("members")), "host", "shape")
+    return Groups(scored.selectExpr("host", "shape", "template", "purity", "pages AS members"), "host", "shape")
 
 
 def judge_urls(

@@ -28,7 +28,8 @@ def test_fingerprints_do_not_depend_on_the_chunks(spark):
 
     def whole(text):
         data = brute_force.utf8(text).lower()
-        return sum(byte * pow(method.base, at, method.modulus) for at, byte in enumerate(data)) % method.modulus, len(data)
+        terms = (byte * pow(method.base, at, method.modulus) for at, byte in enumerate(data))
+        return sum(terms) % method.modulus, len(data)
 
     assert unordered(found) == unordered((row[0], *whole(row[1]), rows.count(row)) for row in set(rows))
 

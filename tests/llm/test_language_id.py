@@ -35,7 +35,8 @@ def textbook_probability(counts, gram):
     following = [count for other, count in counts.items() if other[:-1] == gram[:-1]]
     once, twice = (list(counts.values()).count(times) + 1 for times in (1, 2))
     discount = once / (once + 2 * twice)
-    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following) if following else lower
+    mass = max(counts[gram] - discount, 0) + discount * len(following) * lower
+    return mass / sum(following) if following else lower
 
 
 def test_probabilities_follow_the_formula(spark):
@@ -85,7 +86,8 @@ def test_the_whole_text_counts(spark, identifier):
 
 
 def test_foreign_texts_are_dropped(spark, identifier):
-    rows = [(1, prose("new", 50))] * 2 + [(None, prose("new", 50, "de"), None, None), *enumerate([*FOREIGN, None, "42"])]
+    rows = [(1, prose("new", 50))] * 2 + [(None, prose("new", 50, "de"), None, None)]
+    rows += enumerate([*FOREIGN, None, "42"])
     docs = with_clashing_columns(documents(spark, rows))
 
     assert identifier.drop_rejected(docs).collect() == docs.collect()[:3]

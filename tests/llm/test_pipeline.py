@@ -16,7 +16,7 @@ COLUMNS = list(corpus_pipeline.COLUMNS)
 def test_each_stage_removes_its_planted_cases_and_the_rest_is_packed(spark, tmp_path, monkeypatch):
     clean = [(number, prose(number, 200, lang), lang) for number, lang in enumerate(list(SYLLABLES) * 60)]
     passage, before, after = prose("passage", 60), prose("before", 90) + ".", "!" + prose("after", 90)
-    planted = [(200, "съешь же ещё этих мягких булок " * 9), (201, None), (202, clean[0][1].upper())]
+    planted = [(200, "съешь же ещё этих мягких булок " * 9, None), (201, None), (202, clean[0][1].upper())]
     planted += [(203, clean[3][1] + " the end"), (204, before + passage), (205, passage + after), (206, passage)]
     documents(spark, clean + planted).write.parquet(str(tmp_path / "documents.parquet"))
 

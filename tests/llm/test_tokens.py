@@ -18,7 +18,8 @@ from haulsight.llm.token_counts import count_tokens, piece_counts
 from haulsight.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm.building import ODD_TEXTS, documents, odd_rows, packed, unordered, unpacked, with_clashing_columns, words
 
-FRAGMENTS = [*" \t\n\xa0\x85\u3000'<|>.9Σİe\u0301日", "  ", "'s", "'LL", "the", "Tion", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*" \t\n\xa0\x85\u3000'<|>.9Σİe\u0301日", "  ", "'s", "'LL", "the", "Tion"]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>"]
 ANY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -165,7 +166,8 @@ def test_counting_and_packing_jobs(spark, small_dir, small_rows):
     library = Tokenizer.from_file(tokenizer_file(jobs.WORD_VOCABULARY))
     ids = {doc_id: library_ids(library, text) for doc_id, text in small_rows}
 
-    counts, pieces = jobs.document_token_counts(spark, small_dir).collect(), jobs.packed_pieces(spark, small_dir).collect()
+    counts = jobs.document_token_counts(spark, small_dir).collect()
+    pieces = jobs.packed_pieces(spark, small_dir).collect()
 
     expected = [(doc_id, len(text.encode()), len(ids[doc_id]), len(ids[doc_id]) > 2048) for doc_id, text in small_rows]
     assert unordered(counts) == unordered(expected)

@@ -44,7 +44,7 @@ def test_templates_merge_alike_sections_and_block_bad_ones(spark, without_broadc
     bad_in_ten = {"a.net/news": 1, "a.net/blog": 0, "a.net/help": 1, "a.net/offers": 9, "b.net/offers": 0}
     rows = [(0, f"http://{part}/{n}.html", n % 10 < bad) for part, bad in bad_in_ten.items() for n in range(60)]
     rows += [(0, "http://c.net/only", True)]
-    unseen = ["a.net/offers/999.html", "a.net/offers/new", "a.net/offers/7ok", "a.net/sport/1", "b.net/offers/1", "c.net/x"]
+    unseen = "a.net/offers/999.html a.net/offers/new a.net/offers/7ok a.net/sport/1 b.net/offers/1 c.net/x".split()
     rows += [(page_id, f"http://{url}", None) for page_id, url in enumerate(unseen, 1)]
 
     found = judge_urls(pages(spark, rows), F.col("spam"), [Rule("allow", "a.net", "/offers/7ok")]).collect()
@@ -59,6 +59,16 @@ def test_an_empty_table(spark):
     assert judge_urls(pages(spark, []), F.col("spam")).collect() == []
 
 
+def test_job_learns_from_suspect_addresses_and_littered_text(spark, tmp_path):
+    sites = {"big-casino.net": "<p>welcome</p>", "roads.net": "<p>welcome</p>", "noise.net": "<p>$$$ buy ###</p>"}
+    rows = [(n, f"http://{host}/{n}", html if n else None) for host, html in sites.items() for n in range(12)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+
+    found = jobs.url_verdicts(spark, str(tmp_path)).select("host", "verdict").collect()
+
+    assert set(found) == {("big-casino.net", "block"), ("roads.net", "allow"), ("noise.net", "block")}
+
+
 def test_job(spark, small_dir):
     urls = dict(spark.read.parquet(f"{small_dir}/pages.parquet")["page_id", "url"].collect())
 
@@ -67,7 +77,8 @@ def test_job(spark, small_dir):
     assert sorted(row.page_id for row in found) == sorted(urls)
     for row in found:
         assert f"://{row.host}{row.path}" in urls[row.page_id]
-        fits = [rule for rule in jobs.URL_RULES if row.host.endswith(f".{rule.host}") and row.path.startswith(rule.path)]
+        of_host = [rule for rule in jobs.URL_RULES if row.host.endswith(f".{rule.host}")]
+        fits = [rule for rule in of_host if row.path.startswith(rule.path)]
         longest = max(fits, key=lambda rule: len(rule.host + rule.path), default=None)
         assert row.rule == (longest and longest.host + longest.path)
         assert row.verdict == (longest.verdict if longest else "block" if row.purity >= 0.6 else "allow")
