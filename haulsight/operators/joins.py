@@ -18,6 +18,7 @@ MAX_EXPANSION = 1_000
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
+STREAM_SALTS = 16
 
 
 def join_on(
@@ -52,6 +53,13 @@ def skew_join(
     return hot.unionByName(join(with_hot_key(facts, wanted=False), table, how=how))
 
 
+def _stream_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    """A stream cannot be searched for hot keys beforehand, so the facts of every key go to `STREAM_SALTS` tasks."""
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), STREAM_SALTS))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return join_on(salted, copies, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """Roughly what a row takes in a broadcast hash table."""
     size = F.lit(32 + 16 * len(rows.columns))
@@ -84,12 +92,12 @@ class Lookup:
     def join(self, facts: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
         """Join `facts` to the table, by default keeping those without a match. Null matches null.
 
-        Hot keys are not looked for in facts that cannot be `skewed`, nor in the bounded batches of a stream.
+        Hot keys are not looked for in facts that cannot be `skewed`.
         """
         match_nulls = self.measures["null_keys"] > 0
         if self.fits_broadcast:
             return join_on(facts, F.broadcast(self.table), self.keys, how, match_nulls)
-        join = skew_join if skewed and not facts.isStreaming else join_on
+        join = (_stream_join if facts.isStreaming else skew_join) if skewed else join_on
         return join(facts, self.table, self.keys, how, match_nulls)
 
     def prune(self, facts: DataFrame) -> DataFrame:
