@@ -7,7 +7,7 @@ against a second engine. In it, `${name}` stands for the result of the file of t
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 from pathlib import Path
 from types import ModuleType
@@ -45,11 +45,11 @@ def all_jobs() -> dict[str, Job]:
     return jobs_of(*(import_module(f"{__package__}.{name}") for name in JOB_MODULES))
 
 
-def plain_sql() -> dict[str, str]:
-    """For each job that SQL can state, one self-contained query over views named after the input tables."""
+def plain_sql(jobs: Iterable[str] | None = None) -> dict[str, str]:
+    """For each of the `jobs`, by default the freight jobs, that SQL can state: one query over the input tables."""
     texts = {file.stem: file.read_text("utf-8") for file in Path(__file__).parent.glob("*/sql/*.sql")}
 
     def expanded(name: str) -> str:
         return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{expanded(use[1])})", texts[name])
 
-    return {name: expanded(name) for name in all_jobs() if name in texts}
+    return {name: expanded(name) for name in (all_jobs() if jobs is None else jobs) if name in texts}
