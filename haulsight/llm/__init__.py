@@ -8,10 +8,3 @@ Unless an operator says otherwise:
 - Other columns are ignored, whatever their names. Where an operator adds a column, it replaces one of that name.
 - An empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs in tasks travels with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.llm.batches import in_columns, map_partitions
-from haulsight.llm.corpus import text_bytes, with_group
+from haulsight.llm.corpus import store_lookup, text_bytes, with_group
 from haulsight.sources.folders import full_path
 
 MAX_FILE_BYTES = 1 << 30
@@ -159,6 +159,12 @@ class WarcArchive:
         """One entry per record: the columns of `read` but the payload, and its `file`, `offset` and `length`."""
         return self.spark.read.schema(_INDEX).parquet(self._index)
 
+    def responses(self, entries: DataFrame) -> DataFrame:
+        """The index entries of the records that hold the payloads of `entries`, which for a revisit is another one."""
+        holder = F.coalesce("refers_to", "page_id").alias("page_id")
+        wanted = store_lookup(entries.select(holder, "payload_digest").distinct(), "page_id", "payload_digest")
+        return wanted.join(self.index(), "left_semi", skewed=False)
+
     def read(self, entries: DataFrame, max_gap: int = MAX_GAP_BYTES, max_bytes: int = MAX_READ_BYTES) -> DataFrame:
         """The records of some rows of the index. Those up to `max_gap` apart share a read of up to `max_bytes`.
 

@@ -86,6 +86,14 @@ def test_only_selected_records_are_read_and_damage_is_noticed(spark, tmp_path):
         archive.read(archive.index()).collect()
 
 
+def test_revisits_lead_to_their_payloads(spark, tmp_path):
+    archive = written(spark, tmp_path, PAGES)
+
+    found = archive.read(archive.responses(archive.index().filter("page_id IS NULL OR page_id IN (6, 7)"))).collect()
+
+    assert {row.page_id: row.payload.decode() for row in found} == {3: "<p>same é</p>", None: "nameless", 6: ""}
+
+
 def test_near_ranges_share_a_read():
     places = [("a", 0), ("a", 10), ("a", 25), ("a", 41), ("a", 51), ("a", 61), ("a", 71), ("a", 81), ("b", 91)]
     entries = [{"file": file, "offset": offset, "length": 10} for file, offset in places]
