@@ -15,6 +15,7 @@ SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
 _GROUP = ("lang", "source")
+_START_BITS = 30
 
 
 @dataclass(frozen=True)
@@ -67,38 +68,47 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _window_starts(words: Column) -> Column:
-    return F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
+def _with_twins(in_order: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same `key` as a neighbour."""
 
+    def kept(items: Column) -> Column:
+        return F.filter(items, lambda item, at: key(item).isin(key(F.get(items, at - 1)), key(F.get(items, at + 1))))
 
-def _may_repeat(words: Column) -> Column:
-    """Whether two windows have the same hash, which spares most documents the exact comparison."""
+    return _let(in_order, kept)
 
-    def window_hashes(hashes: Column) -> Column:
-        return F.transform(_window_starts(words), lambda start: F.xxhash64(F.slice(hashes, start, REPEAT_WINDOW)))
 
-    distinct = F.array_distinct(_let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes))
-    return F.size(distinct) <= F.size(words) - REPEAT_WINDOW
+def _repeat_words(words: Column) -> Column:
+    """The number of words in windows that occur twice.
+
+    A window is marked by one integer, its hash above its start, so even a huge text takes little memory. Sorting
+    the marks finds the few windows that share a hash, and only those are compared word by word.
+    """
 
+    def marks(hashes: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.size(hashes) - REPEAT_WINDOW + 1),
+            lambda start: F.shiftleft(F.xxhash64(F.slice(hashes, start, REPEAT_WINDOW)), _START_BITS) + start,
+        )
 
-def _repeat_words(words: Column) -> Column:
-    """The number of words in windows that occur twice: sorting puts equal windows next to each other."""
+    def hash_of(mark: Column) -> Column:
+        return F.shiftright(mark, _START_BITS)
 
-    def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("words"), start.alias("start"))
+    def start_of(mark: Column) -> Column:
+        return F.pmod(mark, 1 << _START_BITS).cast("int")
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            return item["words"].isin(F.get(windows, at - 1)["words"], F.get(windows, at + 1)["words"])
+    def content(mark: Column) -> Column:
+        return record(hash=hash_of(mark), words=F.slice(words, start_of(mark), REPEAT_WINDOW))
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def compare(one: Column, other: Column) -> Column:
+        return F.when(content(one) == content(other), 0).when(content(one) < content(other), -1).otherwise(1)
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    exact = _let(_let(F.sort_array(F.transform(_window_starts(words), window)), repeated_starts), covered)
-    return F.when(F.size(words) <= REPEAT_WINDOW, 0).when(_may_repeat(words), exact).otherwise(0)
+    suspects = _with_twins(F.sort_array(_let(F.transform(words, lambda word: F.xxhash64(word)), marks)), hash_of)
+    repeated = F.transform(_with_twins(F.array_sort(suspects, compare), content), start_of)
+    return F.when(F.size(words) > REPEAT_WINDOW, _let(F.sort_array(repeated), covered)).otherwise(0)
 
 
 def _doubled_words(words: Column) -> Column:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haulsight.llm import jobs
+from haulsight.llm import jobs, quality
 from haulsight.llm.quality import QualityRules, Signal, drop_low_quality, judge_quality
 from tests.llm import brute_force
 from tests.llm.building import documents, odd_rows, prose, unordered, with_clashing_columns, words
@@ -31,6 +31,21 @@ def test_counts_of_odd_rows(spark):
     assert [row.kept for row in found if row.doc_id == -1] == [True, True]
 
 
+def test_windows_whose_hashes_collide_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_START_BITS", 62)
+    rows = [(number, f"{prose(1, 5 + number)} {prose(number + 2, 40)} {prose(1, 12)}") for number in range(8)]
+
+    found = judge_quality(documents(spark, rows)).select("doc_id", *COUNTS).collect()
+
+    assert unordered(found) == unordered((doc_id, *brute_force.quality_counts(text)) for doc_id, text in rows)
+
+
+def test_half_a_million_words_are_counted_whole(spark):
+    text = " ".join(map(str, [*range(500_000), *range(1_000)]))
+
+    assert judge_quality(documents(spark, [(1, text)]))["n_words", "n_repeat_words"].collect() == [(501_000, 2_000)]
+
+
 def test_thresholds_follow_the_source_then_the_language_then_the_corpus(spark, without_broadcasts):
     rows = [(number, prose(number, 100), "en", "web") for number in range(200)]
     rows += [(200 + number, littered(number), "en", None) for number in range(20)]
