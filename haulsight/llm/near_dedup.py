@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from haulsight.llm.batches import map_batches, map_groups
+from haulsight.llm.buckets import BLOCK_WEIGHT, TILE, bucket_members, remaining_tiles, tiles_around_centres
 from haulsight.llm.components import connected_components
 from haulsight.llm.corpus import (
     DOC,
@@ -33,11 +34,6 @@ from haulsight.llm.corpus import (
 )
 from haulsight.llm.minhash import SIGNATURE, MinHash, signature
 
-# A tile has two blocks of about this many shingles, where each node counts `NODE_WEIGHT` more than it has.
-BLOCK_WEIGHT = 500_000
-NODE_WEIGHT = 1_000
-
-_TILE = ("bucket", "band", "low_block", "high_block")
 _CANDIDATES = "bucket long, band int, low_block long, high_block long, node long, component long, partners array<long>"
 
 
@@ -57,50 +53,6 @@ def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
     return map_batches(texts, sketched, f"{DOC}, n_shingles long, set_digest binary, signature binary")
 
 
-def _members(nodes: DataFrame, method: MinHash) -> DataFrame:
-    """The nodes of all buckets that hold several. A node's `centrality` is the total size of its buckets."""
-    width = method.band_width() * SIGNATURE.itemsize
-    bands = range(method.hashes // method.band_width())
-    buckets = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in bands]
-    banded = nodes.select("node", "n_shingles", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
-    by_node = with_group(banded, ["bucket"], min_members=2).groupBy("node", "n_shingles")
-    return by_node.agg(F.sum("members").alias("centrality"), F.collect_list(F.struct("bucket", "band")).alias("buckets"))
-
-
-def _tiles(members: DataFrame, block_weight: int, among_rest: bool) -> DataFrame:
-    """Deal out each bucket so that its leading component meets the rest, and if asked the rest one another."""
-    weight = (F.col("n_shingles") + NODE_WEIGHT).alias("weight")
-    places = members.select("node", "component", "centrality", weight, F.inline("buckets"))
-    parts = places.groupBy("bucket", "component").agg(
-        F.sum(F.col("centrality").cast("double")).alias("centrality"),
-        F.sum("weight").alias("weight"),
-        F.count("*").alias("members"),
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("centrality", "component", "weight")).alias("lead"),
-        F.sum("weight").alias("weight"),
-        F.sum("members").alias("members"),
-    )
-    # The only pair of a bucket of two has been compared by the time that the rest meet.
-    split = buckets.filter((F.col("weight") > F.col("lead.weight")) & (F.col("members") > (2 if among_rest else 1)))
-    layouts = split.select(
-        "bucket",
-        "members",
-        F.col("lead.component").alias("leader"),
-        F.ceil((F.col("weight") - F.col("lead.weight")) / block_weight).alias("rest_blocks"),
-        F.ceil(F.col("lead.weight") / block_weight).alias("lead_blocks"),
-    )
-
-    # The blocks of the leading component are numbered down from -1, and those of the rest up from 0.
-    leads, spread = F.col("component") == F.col("leader"), F.xxhash64("node")
-    own = F.when(leads, -1 - F.pmod(spread, "lead_blocks")).otherwise(F.pmod(spread, "rest_blocks"))
-    first = F.when(leads, 0).otherwise(-F.col("lead_blocks"))
-    last = F.when(leads | F.lit(among_rest), F.col("rest_blocks") - 1).otherwise(-1)
-    dealt = Groups(layouts, "bucket").join(places).withColumn("other", F.explode(F.sequence(first, last)))
-    blocks = own.alias("block"), F.least(own, "other").alias("low_block"), F.greatest(own, "other").alias("high_block")
-    return dealt.select("bucket", "band", "node", "component", *blocks)
-
-
 def _verify_signatures(tile: list[dict], band_width: int, min_agreement: int) -> Iterator[tuple]:
     """The nodes of a tile that are in a promising pair, one of which lists the other among its `partners`.
 
@@ -110,7 +62,7 @@ def _verify_signatures(tile: list[dict], band_width: int, min_agreement: int) ->
     few, many = sorted((low, high), key=len)
     if not few or len(tile) == 1:
         return
-    key = bucket, band, low_block, high_block = [tile[0][name] for name in _TILE]
+    key = bucket, band, low_block, high_block = [tile[0][name] for name in TILE]
     signatures = np.frombuffer(b"".join(row["signature"] for row in many), SIGNATURE).reshape(len(many), -1)
     nodes, components = (np.array([row[name] for row in many]) for name in ("node", "component"))
     partners, is_partner = {}, np.zeros(len(many), bool)
@@ -149,20 +101,19 @@ def _confirm(tile: list[dict], method: MinHash) -> Iterator[tuple[int, int]]:
 
 def _components(texts: DataFrame, nodes: DataFrame, method: MinHash, block_weight: int) -> DataFrame:
     """The `component` of each `node` that has a near duplicate."""
-    members = store(_members(nodes, method))
+    members = store(bucket_members(nodes, method))
     wanted = store_lookup(nodes.join(members, "node", "left_semi").select("doc", "node", "signature"), "doc")
     signatures = wanted.table.drop("doc")
     contents = store(wanted.join(texts, "inner", skewed=False).select("node", "text").dropDuplicates(["node"]))
     verify = partial(_verify_signatures, band_width=method.band_width(), min_agreement=method.min_agreement())
 
-    def links(labelled: DataFrame, among_rest: bool) -> DataFrame:
-        tiles = _tiles(labelled, block_weight, among_rest).join(signatures, "node")
-        candidates = map_groups(tiles, _TILE, verify, _CANDIDATES).join(contents, "node")
-        return map_groups(candidates, _TILE, partial(_confirm, method=method), "node long, component long")
+    def links(tiles: DataFrame) -> DataFrame:
+        candidates = map_groups(tiles.join(signatures, "node"), TILE, verify, _CANDIDATES).join(contents, "node")
+        return map_groups(candidates, TILE, partial(_confirm, method=method), "node long, component long")
 
-    stars = connected_components(links(members.withColumn("component", F.col("node")), among_rest=False))
+    stars = connected_components(links(tiles_around_centres(members, block_weight)))
     labelled = store(members.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    return connected_components(stars.union(links(labelled, among_rest=True)))
+    return connected_components(stars.union(links(remaining_tiles(labelled, contents, method, block_weight))))
 
 
 def _groups(docs: DataFrame, method: MinHash, block_weight: int) -> DataFrame:
@@ -170,7 +121,9 @@ def _groups(docs: DataFrame, method: MinHash, block_weight: int) -> DataFrame:
     texts = docs.select(doc_key(), text_bytes())
     sketches, has_words = store(_sketches(texts, method)), F.col("n_shingles") > 0
     by_set = sketches.filter(has_words).groupBy("set_digest", "n_shingles")
-    sets = by_set.agg(_earliest("doc").alias("doc"), F.first("signature").alias("signature"), F.count("*").alias("rows"))
+    sets = by_set.agg(
+        _earliest("doc").alias("doc"), F.first("signature").alias("signature"), F.count("*").alias("rows")
+    )
     nodes = store(sets.withColumn("node", F.monotonically_increasing_id()))
 
     placed = nodes.join(_components(texts, nodes, method, block_weight), "node", "left")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from haulsight.llm import jobs
+from haulsight.llm import buckets, jobs, near_dedup
 from haulsight.llm.components import connected_components
 from haulsight.llm.minhash import SIGNATURE, MinHash, signature
 from haulsight.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
@@ -80,6 +80,27 @@ def test_no_link_is_lost_in_crowded_buckets(spark, without_broadcasts):
     assert unordered(found) == unordered(brute_force.near_groups(rows, 3, 85))
 
 
+def test_a_shared_passage_does_not_make_all_its_documents_meet(spark, monkeypatch):
+    """The passage is most of every text. Only a few texts also share the rest, in chains of small changes."""
+    passage, dealt = prose("passage", 240), []
+    texts = [f"{passage} {numbered(100 * n, 100 * n + 60)}" for n in range(300)]
+    texts += [f"{passage} {numbered(-shift - 60, -shift)}" for shift in range(0, 200, 20)]
+    rows = list(enumerate(texts))
+
+    def counted_tiles(*arguments):
+        tiles = buckets.remaining_tiles(*arguments)
+        dealt.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "remaining_tiles", counted_tiles)
+
+    found = mark_near_duplicates(documents(spark, rows), MinHash(3, 85), block_weight=4_000).select(RESULT).collect()
+
+    assert unordered(found) == unordered(brute_force.near_groups(rows, 3, 85))
+    assert {row.component_id for row in found if row.doc_id >= 300} == {300}
+    assert dealt[0] < 5 * len(rows)
+
+
 def test_dropping_leaves_one_whole_row_per_group(spark):
     text = words(1, 200)
     rows = [(2, " ".join(text))] * 2 + [(n, " ".join(edited(text, n, 1))) for n in (None, 3)] + [(4, None), (5, " ")]
