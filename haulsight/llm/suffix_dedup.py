@@ -24,13 +24,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsight.llm.batches import OUTPUT_ROWS, flatten, in_columns, map_batches, map_partitions
-from haulsight.llm.corpus import DOC, annotate, doc_key, store, store_lookup, text_bytes
+from haulsight.llm.corpus import DOC, annotate, doc_key, store, store_lookup, text_bytes, with_group
 from haulsight.llm.suffix_sort import WORD_BYTES, sort_strings
+from haulsight.operators.columns import update_where
 from haulsight.operators.joins import Lookup
+from haulsight.runtime import default_settings
 
 BUCKET_BYTES = 16 << 20
 WINDOWS_PER_BLOCK = 1 << 18
 
+# Spark draws three times this many suffixes for each splitter, and three million at most.
+_SPLITTER_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "20"}
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(0xFFFFFFFF)
 _SUFFIXES = f"{DOC}, anchor long, suffix binary, before binary, periodic_to long"
@@ -71,8 +75,7 @@ def _repeated_leads(texts: DataFrame, min_bytes: int) -> Lookup:
 
     lists = store(map_batches(texts, listed, f"{DOC}, leads array<long>"))
     leads = lists.select("doc", F.explode("leads").alias("lead"))
-    repeated = store_lookup(leads.groupBy("lead").count().filter(F.col("count") > 1).select("lead"), "lead")
-    by_doc = repeated.join(leads, "left_semi").groupBy("doc")
+    by_doc = with_group(leads, ["lead"], min_members=2, how="left_semi").groupBy("doc")
     found = by_doc.agg(F.collect_set("lead").alias("leads"), F.count("*").alias("suffixes"))
     return store_lookup(found, "doc", suffixes=F.sum("suffixes"))
 
@@ -162,7 +165,8 @@ def mark_repeats(docs: DataFrame, min_bytes: int = 200, bucket_bytes: int = BUCK
     suffixes = store(map_partitions(leads.join(texts, "inner", skewed=False), cut, _SUFFIXES))
     count = (leads.measures["suffixes"] or 0) * 2 * min_bytes // bucket_bytes + 1
     buckets = suffixes.repartitionByRange(count, "suffix", "before", "anchor", F.monotonically_increasing_id())
-    matches = store(map_partitions(buckets, partial(_match_bucket, min_bytes=min_bytes), _MATCHES))
+    with default_settings(docs.sparkSession, _SPLITTER_SAMPLE):
+        matches = store(map_partitions(buckets, partial(_match_bucket, min_bytes=min_bytes), _MATCHES))
 
     # A bucket reports each window once, so none has more rows here than there are buckets.
     at_edges = matches.filter(F.isnotnull("window")).withColumn("seen", F.count("*").over(Window.partitionBy("window")))
@@ -196,4 +200,4 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     A text without spans stays as it is, null included. A text that is repeated whole becomes empty.
     """
     remainder = _outside_spans(lambda pieces: "".join(piece.decode(errors="ignore") for piece in pieces), "string")
-    return mark_repeats(docs, min_bytes).withColumn("text", F.when(F.size("spans") > 0, remainder).otherwise(F.col("text")))
+    return update_where(mark_repeats(docs, min_bytes), F.size("spans") > 0, {"text": remainder})
