@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.llm.batches import map_batches
@@ -18,7 +18,7 @@ from haulsight.llm.minhash import SIGNATURE, MinHash
 # A block has about this many shingles, where each node counts `NODE_WEIGHT` more than it has.
 BLOCK_WEIGHT = 500_000
 NODE_WEIGHT = 1_000
-# From this many blocks in a bucket's rest, thinning it out costs less than pairing them all.
+# From this many blocks in its rest a bucket is *crowded*: shrinking the rest costs less than pairing all blocks.
 CROWDED_BLOCKS = 5
 
 TILE = ("bucket", "band", "low_block", "high_block")
@@ -37,47 +37,18 @@ def bucket_members(nodes: DataFrame, method: MinHash) -> DataFrame:
     )
 
 
-def _places(members: DataFrame) -> DataFrame:
-    weight = (F.col("n_shingles") + NODE_WEIGHT).alias("weight")
-    return members.select("node", "component", "centrality", weight, F.inline("buckets"))
-
+def _with_block(places: DataFrame) -> DataFrame:
+    """The blocks of the leading component are numbered down from -1, and those of the rest up from 0."""
+    leads, spread = F.col("component") == F.col("leader"), F.xxhash64("node")
+    block = F.when(leads, -1 - F.pmod(spread, "lead_blocks")).otherwise(F.pmod(spread, "rest_blocks"))
+    return places.withColumn("block", block)
 
-def _layouts(members: DataFrame, block_weight: int, min_members: int) -> Groups:
-    """For each bucket that holds several components, the `leader` and the numbers of blocks."""
-    parts = (
-        _places(members)
-        .groupBy("bucket", "component")
-        .agg(
-            F.sum(F.col("centrality").cast("double")).alias("centrality"),
-            F.sum("weight").alias("weight"),
-            F.count("*").alias("members"),
-        )
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("centrality", "component", "weight")).alias("lead"),
-        F.sum("weight").alias("weight"),
-        F.sum("members").alias("members"),
-    )
-    layouts = buckets.filter((F.col("weight") > F.col("lead.weight")) & (F.col("members") >= min_members)).select(
-        "bucket",
-        "members",
-        F.col("lead.component").alias("leader"),
-        F.ceil((F.col("weight") - F.col("lead.weight")) / block_weight).alias("rest_blocks"),
-        F.ceil(F.col("lead.weight") / block_weight).alias("lead_blocks"),
-    )
-    return Groups(layouts, "bucket", crowded=F.count_if(F.col("rest_blocks") >= CROWDED_BLOCKS))
 
-
-def _tiles(members: DataFrame, layouts: Groups, among_rest: bool) -> DataFrame:
-    """Deal out each bucket so that its leading component meets the rest, and if asked the rest one another."""
-    # The blocks of the leading component are numbered down from -1, and those of the rest up from 0.
-    leads, spread = F.col("component") == F.col("leader"), F.xxhash64("node")
-    own = F.when(leads, -1 - F.pmod(spread, "lead_blocks")).otherwise(F.pmod(spread, "rest_blocks"))
-    first = F.when(leads, 0).otherwise(-F.col("lead_blocks"))
-    last = F.when(leads | F.lit(among_rest), F.col("rest_blocks") - 1).otherwise(-1)
-    dealt = layouts.join(_places(members)).withColumn("other", F.explode(F.sequence(first, last)))
-    low, high = F.least(own, "other").alias("low_block"), F.greatest(own, "other").alias("high_block")
-    return dealt.select("bucket", "band", "node", "component", own.alias("block"), low, high)
+def _tiles(places: DataFrame, met_by_rest: Column) -> DataFrame:
+    """Each node once for every block that its own meets: a leading one all of the rest, the others those listed."""
+    met = F.when(F.col("block") < 0, F.sequence(F.lit(0), F.col("rest_blocks") - 1)).otherwise(met_by_rest)
+    low, high = F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
+    return places.withColumn("other", F.explode(met)).select("bucket", "band", "node", "component", "block", low, high)
 
 
 def _too_original(texts: DataFrame, method: MinHash) -> DataFrame:
@@ -97,31 +68,62 @@ def _too_original(texts: DataFrame, method: MinHash) -> DataFrame:
     return by_node.agg(may_link.alias("may_link")).filter(~F.col("may_link")).select("node")
 
 
-def _thinned(members: DataFrame, layouts: Groups, contents: DataFrame, method: MinHash) -> DataFrame:
-    """`members`, with those that can have no new link in their crowded buckets taken out of these.
+class Layout:
+    """How the buckets of `members` that hold `min_members` and more than one `component` divide into blocks.
 
-    A passage that many documents share fills buckets with texts that are otherwise unlike. Counting their
-    shingles takes linear time and rules nearly all of them out, exactly.
+    `crowd` is the number of blocks in the rests of all crowded buckets.
     """
-    crowded = Groups(layouts.table.filter(F.col("rest_blocks") >= CROWDED_BLOCKS), "bucket")
-    by_node = crowded.join(_places(members), "left_semi").groupBy("node", "component")
-    crowd = store(by_node.agg(F.collect_list(F.struct("bucket", "band")).alias("crowded")))
-    leaving = crowd.join(_too_original(crowd.drop("crowded").join(contents, "node"), method), "node")
-    marked = members.join(leaving.select("node", "crowded"), "node", "left")
-    return store(marked.withColumn("buckets", F.coalesce(F.array_except("buckets", "crowded"), "buckets")))
-
-
-def tiles_around_centres(members: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles in which each node meets the most central one of each of its buckets. They grow with the nodes."""
-    alone = members.withColumn("component", F.col("node"))
-    return _tiles(alone, _layouts(alone, block_weight, min_members=2), among_rest=False)
-
-
-def remaining_tiles(members: DataFrame, contents: DataFrame, method: MinHash, block_weight: int) -> DataFrame:
-    """Tiles for all pairs that could still join two values of `component`, after `tiles_around_centres`."""
-    # The only pair of a bucket of two has been compared by now, unless the bucket has been thinned out to two.
-    layouts = _layouts(members, block_weight, min_members=3)
-    if layouts.measures["crowded"]:
-        members = _thinned(members, layouts, contents, method)
-        layouts = _layouts(members, block_weight, min_members=2)
-    return _tiles(members, layouts, among_rest=True)
+
+    def __init__(self, members: DataFrame, block_weight: int, min_members: int = 2):
+        self.members = members
+        weight = (F.col("n_shingles") + NODE_WEIGHT).alias("weight")
+        self._places = members.select("node", "component", "centrality", weight, F.inline("buckets"))
+        parts = self._places.groupBy("bucket", "component").agg(
+            F.sum(F.col("centrality").cast("double")).alias("centrality"),
+            F.sum("weight").alias("weight"),
+            F.count("*").alias("members"),
+        )
+        totals = parts.groupBy("bucket").agg(
+            F.max(F.struct("centrality", "component", "weight", "members")).alias("lead"),
+            F.sum("weight").alias("weight"),
+            F.sum("members").alias("members"),
+        )
+        split = totals.filter((F.col("members") > F.col("lead.members")) & (F.col("members") >= min_members)).select(
+            "bucket",
+            "members",
+            F.col("lead.component").alias("leader"),
+            F.least(F.ceil(F.col("lead.weight") / block_weight), "lead.members").alias("lead_blocks"),
+            F.ceil((F.col("weight") - F.col("lead.weight")) / block_weight).alias("rest_blocks"),
+        )
+        self._buckets = Groups(split, "bucket", crowd=F.sum(F.when(self._is_crowded(), F.col("rest_blocks"))))
+        self.crowd = self._buckets.measures["crowd"] or 0
+
+    @staticmethod
+    def _is_crowded() -> Column:
+        return F.col("rest_blocks") >= CROWDED_BLOCKS
+
+    def _crowded_places(self) -> DataFrame:
+        return Groups(self._buckets.table.filter(self._is_crowded()), "bucket").join(self._places)
+
+    def first_tiles(self, only_crowded: bool = False) -> DataFrame:
+        """Tiles in which the rest of each bucket meets one block of its leading component. They grow linearly."""
+        places = _with_block(self._crowded_places() if only_crowded else self._buckets.join(self._places))
+        return _tiles(places.filter(F.col("block") >= -1), F.array(F.lit(-1)))
+
+    def all_tiles(self) -> DataFrame:
+        """Tiles in which every two nodes of a bucket meet, unless both are in its leading component."""
+        places = _with_block(self._buckets.join(self._places))
+        return _tiles(places, F.sequence(-F.col("lead_blocks"), F.col("rest_blocks") - 1))
+
+    def thinned(self, contents: DataFrame, method: MinHash) -> DataFrame:
+        """The members, with those that can have no new link in their crowded buckets taken out of these.
+
+        A passage that many documents share fills buckets with texts that are otherwise unlike. Counting their
+        shingles takes linear time and rules nearly all of them out, exactly.
+        """
+        by_node = self._crowded_places().groupBy("node", "component")
+        crowd = store(by_node.agg(F.collect_list(F.struct("bucket", "band")).alias("crowded")))
+        leaving = crowd.join(_too_original(crowd.drop("crowded").join(contents, "node"), method), "node")
+        marked = self.members.join(leaving.select("node", "crowded"), "node", "left")
+        staying = F.coalesce(F.array_except("buckets", "crowded"), "buckets")
+        return store(marked.withColumn("buckets", staying).drop("crowded"))

@@ -3,14 +3,18 @@
 Documents with the same set of shingles become one *node*. Nodes whose signatures agree on a whole band meet in a
 *bucket*. A pair from a bucket is linked if it passes the signature test and then the test on the full sets.
 
-A bucket's pairs are never listed. Its nodes are first compared with its most central one only, which joins up a
-group of near copies in linear time. In the buckets that are then still split, the nodes outside the leading
-component are compared with all others, so that no link is lost. Both steps deal a bucket into *tiles* of bounded
-size, and a tile returns only links that join two components.
+A bucket's pairs are never listed. It is dealt into *tiles* of bounded size, and a tile returns only links that
+join two components.
+
+1. Each node is compared with the most central one of its buckets, which joins up most groups in linear time.
+2. If buckets stay crowded, the nodes that provably have no link there leave them. The others are compared with
+   one block of the leading component, again and again while that halves the crowd.
+3. Whatever is still outside a bucket's leading component is compared with all its nodes, so no link is lost.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from haulsight.llm.batches import map_batches, map_groups
-from haulsight.llm.buckets import BLOCK_WEIGHT, TILE, bucket_members, remaining_tiles, tiles_around_centres
+from haulsight.llm.buckets import BLOCK_WEIGHT, TILE, Layout, bucket_members
 from haulsight.llm.components import connected_components
 from haulsight.llm.corpus import (
     DOC,
@@ -111,9 +115,20 @@ def _components(texts: DataFrame, nodes: DataFrame, method: MinHash, block_weigh
         candidates = map_groups(tiles.join(signatures, "node"), TILE, verify, _CANDIDATES).join(contents, "node")
         return map_groups(candidates, TILE, partial(_confirm, method=method), "node long, component long")
 
-    stars = connected_components(links(tiles_around_centres(members, block_weight)))
-    labelled = store(members.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    return connected_components(stars.union(links(remaining_tiles(labelled, contents, method, block_weight))))
+    def labelled(among: DataFrame, stars: DataFrame) -> DataFrame:
+        found = among.drop("component").join(stars, "node", "left")
+        return store(found.withColumn("component", F.coalesce("component", "node")))
+
+    layout = Layout(members.withColumn("component", F.col("node")), block_weight)
+    stars = connected_components(links(layout.first_tiles()))
+    # The only pair of a bucket of two has now been compared.
+    layout, earlier_crowd = Layout(labelled(members, stars), block_weight, min_members=3), inf
+    if layout.crowd:
+        layout = Layout(layout.thinned(contents, method), block_weight)
+    while 0 < layout.crowd <= earlier_crowd / 2:
+        stars = connected_components(stars.union(links(layout.first_tiles(only_crowded=True))))
+        layout, earlier_crowd = Layout(labelled(layout.members, stars), block_weight), layout.crowd
+    return connected_components(stars.union(links(layout.all_tiles())))
 
 
 def _groups(docs: DataFrame, method: MinHash, block_weight: int) -> DataFrame:

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from haulsight.llm import buckets, jobs, near_dedup
+from haulsight.llm import jobs
+from haulsight.llm.buckets import Layout
 from haulsight.llm.components import connected_components
 from haulsight.llm.minhash import SIGNATURE, MinHash, signature
 from haulsight.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
@@ -80,25 +81,31 @@ def test_no_link_is_lost_in_crowded_buckets(spark, without_broadcasts):
     assert unordered(found) == unordered(brute_force.near_groups(rows, 3, 85))
 
 
-def test_a_shared_passage_does_not_make_all_its_documents_meet(spark, monkeypatch):
-    """The passage is most of every text. Only a few texts also share the rest, in chains of small changes."""
-    passage, dealt = prose("passage", 240), []
-    texts = [f"{passage} {numbered(100 * n, 100 * n + 60)}" for n in range(300)]
-    texts += [f"{passage} {numbered(-shift - 60, -shift)}" for shift in range(0, 200, 20)]
-    rows = list(enumerate(texts))
+def texts_sharing_a_passage():
+    """The passage is most of every text. Only a few texts also share the rest, in a chain of small changes."""
+    endings = [numbered(100 * n, 100 * n + 60) for n in range(300)]
+    endings += [numbered(-shift - 60, -shift) for shift in range(0, 200, 20)]
+    return [f"{prose('passage', 240)} {ending}" for ending in endings]
 
-    def counted_tiles(*arguments):
-        tiles = buckets.remaining_tiles(*arguments)
-        dealt.append(tiles.count())
-        return tiles
 
-    monkeypatch.setattr(near_dedup, "remaining_tiles", counted_tiles)
+def texts_without_a_centre():
+    """Each text alters two of twelve places of an absent original, and is near only those that share a place."""
+    rng, texts = random.Random(0), []
+    for number in range(300):
+        altered = rng.sample(range(5, 125, 10), 2)
+        texts.append(" ".join(f"own{number}" if place in altered else str(place) for place in range(130)))
+    return texts
 
-    found = mark_near_duplicates(documents(spark, rows), MinHash(3, 85), block_weight=4_000).select(RESULT).collect()
+
+@pytest.mark.parametrize("make_texts", [texts_sharing_a_passage, texts_without_a_centre])
+def test_a_crowd_is_settled_without_pairing_all_its_blocks(spark, monkeypatch, make_texts):
+    rows, crowds, all_tiles = list(enumerate(make_texts())), [], Layout.all_tiles
+    monkeypatch.setattr(Layout, "all_tiles", lambda layout: crowds.append(layout.crowd) or all_tiles(layout))
+
+    found = mark_near_duplicates(documents(spark, rows), MinHash(3, 85), block_weight=8_000).select(RESULT).collect()
 
     assert unordered(found) == unordered(brute_force.near_groups(rows, 3, 85))
-    assert {row.component_id for row in found if row.doc_id >= 300} == {300}
-    assert dealt[0] < 5 * len(rows)
+    assert crowds == [0] and not all(row.kept for row in found)
 
 
 def test_dropping_leaves_one_whole_row_per_group(spark):

@@ -50,7 +50,7 @@ def test_templates_merge_alike_sections_and_block_bad_ones(spark, without_broadc
     found = judge_urls(pages(spark, rows), F.col("spam"), [Rule("allow", "a.net", "/offers/7ok")]).collect()
 
     assert {row.template for row in found if row.host == "a.net"} == {"/*/*", "/offers/*"}
-    assert [row.verdict for row in sorted(found) if row.page_id] == ["block", "block", "allow", "allow", "allow", "allow"]
+    assert [row.verdict for row in sorted(found) if row.page_id] == ["block"] * 2 + ["allow"] * 4
     of_host = (66 + 5 * 67 / 306) / 245
     assert next(row.purity for row in found if row.page_id == 1) == pytest.approx((54 + 5 * of_host) / 65)
 
