@@ -70,7 +70,7 @@ def _within_ranges_of(wanted: DataFrame, key: str) -> Column:
     Keys that differ only in their last characters share a range, so a stray old key widens no range of new ones.
     """
     text = F.col(key).cast("string")
-    for ignored in count(2, 2):
+    for ignored in (int(2 * 1.5**attempt) for attempt in count()):
         stems = wanted.groupBy(F.left(text, F.length(text) - ignored))
         ranges = stems.agg(F.min(key), F.max(key)).take(MAX_KEY_RANGES + 1)
         if len(ranges) <= MAX_KEY_RANGES:

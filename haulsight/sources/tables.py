@@ -121,12 +121,11 @@ def is_published(spark: SparkSession, path: str) -> bool:
 
 
 def open_table(spark: SparkSession, path: str, name: str = ORDERS_TABLE) -> DataFrame:
-    """Make the last load that `replace_table` completed at `path`, in any process, the catalog table `name`."""
+    """The last load that `replace_table` completed at `path`, in any process, as `name` for this session only."""
     if (load := _last_load(spark, path)) < 0:
         raise ValueError(f"no table has been published at {path}")
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-    # The catalog would take a relative path to lie in the warehouse folder.
-    return spark.catalog.createTable(name, full_path(spark, _copy(path, load)), "parquet")
+    spark.read.parquet(_copy(path, load)).createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def replace_table(rows: DataFrame, path: str, name: str = ORDERS_TABLE) -> DataFrame:
@@ -139,4 +138,7 @@ def replace_table(rows: DataFrame, path: str, name: str = ORDERS_TABLE) -> DataF
     load = _last_load(spark, path) + 1
     rows.write.mode("overwrite").parquet(_copy(path, load))
     mark_complete(spark, f"{path}/loads/{load}")
-    return open_table(spark, path, name)
+    spark.catalog.dropTempView(name)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+    # The catalog would take a relative path to lie in the warehouse folder.
+    return spark.catalog.createTable(name, full_path(spark, _copy(path, load)), "parquet", rows.schema)
