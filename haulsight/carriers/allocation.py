@@ -139,9 +139,12 @@ def _with_uncovered(options: DataFrame, terms: AllocationTerms) -> DataFrame:
 
 def _numbered_carriers(choices: DataFrame, capacities: DataFrame, kept_share: float) -> Lookup:
     """Each carrier's `position`, the share of its orders that `fits` its capacity, and its `room` beyond those kept."""
-    volumes = choices.groupBy("carrier").agg(F.sum("current_orders").alias("volume"))
-    capacity = F.when(F.isnull("carrier"), inf).otherwise(F.coalesce("capacity", F.lit(0.0)))
-    carriers = lookup(volumes, capacities, ["carrier"]).select(
+    volumes = lookup(choices.groupBy("carrier").agg(F.sum("current_orders").alias("volume")), capacities, ["carrier"])
+    listed = F.coalesce("capacity", F.lit(0.0))
+    # No order may go uncovered while every carrier has room to spare for those that it has now.
+    is_tight = not volumes.filter(F.isnotnull("carrier") & (listed <= F.col("volume"))).isEmpty()
+    capacity = F.when(F.isnull("carrier"), inf if is_tight else 0.0).otherwise(listed)
+    carriers = volumes.select(
         "carrier",
         F.least(F.try_divide(capacity, "volume"), F.lit(1.0)).alias("fits"),
         (capacity - kept_share * F.least(capacity, "volume")).alias("room"),

@@ -64,7 +64,7 @@ def settle_tolls(
 
         # Aiming a little under the capacity makes the loads fit before they have quite settled.
         slack, is_bold = smoothing / stake / 2, len(trail) < BOLD_PASSES
-        pressure = limited * np.log(np.maximum(demand.load / (limit * (1 - slack)), 1e-9))
+        pressure = limited * (np.log(np.maximum(demand.load / limit, 1e-9)) + slack)
         misfit = np.abs(np.maximum(pressure, -tolls / smoothing)) @ np.maximum(demand.load, limit)
         stride = np.clip(demand.load / np.maximum(demand.wavering, 1e-9), 1, MAX_STRIDE if is_bold else 1)
         step = np.maximum(smoothing * np.clip(stride * pressure, -2, 2), -tolls)
