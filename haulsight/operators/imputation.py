@@ -15,9 +15,10 @@ from haulsight.operators.medians import Measure, Tally, exact_tally
 from haulsight.runtime import run_concurrently
 
 
-def most_frequent(counts: DataFrame, column: str) -> Any:
-    """The non-null value with the most `rows`, the smallest on a tie; None if there is none."""
-    top = counts.filter(F.isnotnull(column)).orderBy(F.desc("rows"), column).first()
+def most_frequent(rows: DataFrame, column: str, weight: str | None = None) -> Any:
+    """The commonest non-null value, the smallest on a tie; None if there is none. A row may have a `weight`."""
+    counts = rows.filter(F.isnotnull(column)).groupBy(column).agg(F.sum(weight or F.lit(1)).alias("_rows"))
+    top = counts.orderBy(F.desc("_rows"), column).first()
     return top[column] if top else None
 
 
@@ -121,8 +122,7 @@ class GroupMedians:
 
 def impute_mode(rows: DataFrame, column: str) -> DataFrame:
     """Fill nulls with the most frequent value."""
-    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
-    return rows.withColumn(column, F.coalesce(column, F.lit(most_frequent(counts, "value"))))
+    return rows.withColumn(column, F.coalesce(column, F.lit(most_frequent(rows, column))))
 
 
 def fix_negative_values(rows: DataFrame, column: str) -> DataFrame:

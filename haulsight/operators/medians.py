@@ -141,15 +141,15 @@ class Tally:
 
     def group_medians(self) -> DataFrame:
         """Per group, its `settled_rows`, `unsettled_rows`, `missing_rows` and `median`, averaging the middle two."""
-        return Tally(self.table.filter(~F.col("_pooled")), self.keys, self.largest)._medians().drop("_pooled")
+        return Tally(self.group_entries(), self.keys, self.largest)._medians().drop("_pooled")
 
-    def group_sizes(self) -> DataFrame:
-        """The number of `rows` in each group, with or without a value."""
-        return self.table.filter(~F.col("_pooled")).groupBy(*self.keys).agg(F.sum("rows").alias("rows")).drop("_pooled")
+    def group_entries(self) -> DataFrame:
+        """The entries of the groups, whose `rows` add up to all the rows of each, with or without a value."""
+        return self.table.filter(~F.col("_pooled"))
 
     def unsettled(self) -> DataFrame:
         """The entries that stand for each group's unsettled values."""
-        return self.table.filter(~F.col("_pooled") & F.isnan("value"))
+        return self.group_entries().filter(F.isnan("value"))
 
     def pooled_median(self, replacements: DataFrame | None = None, entries: int = 0) -> float | None:
         """The median of all groups together; None without values.

@@ -56,13 +56,16 @@ class OrderCleaner:
         Without `count_repaired`, no figure rests on a cost that rule 5 has replaced.
         """
         kept, costs = drop_chrono_violations(orders), (F.abs("freight_cost"), rules.max_cost, MODE_CARRIER)
+        if tuple(columns) == ("customer_segment",):
+            # Without a median to find, one scan will do.
+            return cls(rules, tuple(columns), most_frequent(kept, "customer_segment"), None, None)
         measures = {
             "customer_segment": Measure(F.lit(None), ["customer_segment"]),
             "weight_kg": Measure(up_to("weight_kg", rules.max_weight_kg)),
             "freight_cost": GroupMedians.measure(*costs),
         }
         statistics = {
-            "customer_segment": lambda tally: most_frequent(tally.group_sizes(), "customer_segment"),
+            "customer_segment": lambda tally: most_frequent(tally.group_entries(), "customer_segment", "rows"),
             "weight_kg": lambda tally: tally.pooled_median(),
             "freight_cost": lambda tally: GroupMedians.fit(kept, *costs, count_repaired, tally),
         }
