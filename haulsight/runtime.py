@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # A refresh generates several hundred classes, and many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds classes to its session. A class loader per session makes tasks compile generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
