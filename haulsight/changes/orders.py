@@ -36,8 +36,8 @@ class OrderStore:
     def create(self, orders: DataFrame) -> None:
         """Start from `orders`, each once and older than any message, unless the table exists already."""
         no_version = {name: F.lit(None).cast(self.schema[name].dataType) for name in VERSION}
-        first_states = orders.select(*self.columns).distinct()
-        self.table.create(first_states.withColumns({**no_version, "cancelled": F.lit(False)}))
+        first_states = orders.select(*self.columns).withColumns({**no_version, "cancelled": F.lit(False)})
+        self.table.create(first_states, drop_copies=True)
 
     def changes(self, batch: int, messages: DataFrame, with_first_states: bool = True) -> DataFrame:
         """The states that `messages` bring to the table as it was before `batch`, each with its `previous` one.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.logic import holds
 from haulsight.functions.records import record
+from haulsight.operators.joins import find_hot_keys, join_on
 
 
 def ascending(*labels: str) -> list[Column]:
@@ -38,6 +39,22 @@ def top_distinct(rows: DataFrame, metric: str, key: str, k: int) -> DataFrame:
     return sort_limit(contenders, highest_first(metric, [key]), k)
 
 
+def distinct_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct `rows`, partitioned by ranges of `keys` and sorted by them, for the price of one shuffle.
+
+    Copies meet in the range of their key, where the sort puts them side by side. Those of a hot key would
+    crowd one range, so every task drops them beforehand.
+    """
+    if (hot_keys := find_hot_keys(rows, keys)) is not None:
+        hot, others = (join_on(rows, F.broadcast(hot_keys), keys, how) for how in ("left_semi", "left_anti"))
+        rows = others.union(hot.distinct())
+    # Adding zero turns -0.0 into 0.0, so it does not matter which copy stays.
+    amounts = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
+    copies = Window.partitionBy(*keys, *rows.drop(*keys).columns).orderBy(*keys)
+    numbered = rows.withColumns(amounts).repartitionByRange(*keys).withColumn("_copy", F.row_number().over(copies))
+    return numbered.filter(F.col("_copy") == 1).drop("_copy")
+
+
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest `version` columns for each key. Every task reduces its own rows first."""
     others = F.struct(*(name for name in rows.columns if name not in keys))

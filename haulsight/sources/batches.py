@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from haulsight.functions.logic import any_of
 from haulsight.operators.joins import Lookup, join_on
-from haulsight.operators.selection import newest_per_key
+from haulsight.operators.selection import distinct_in_ranges, newest_per_key
 from haulsight.sources.folders import complete_folders, is_complete, write_complete
 
 MAX_KEY_RANGES = 100
@@ -101,10 +101,10 @@ class KeyedTable:
     def next_batch(self) -> int:
         return self.folders.next_batch()
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the starting rows as batch 0, unless the table exists already."""
+    def create(self, rows: DataFrame, drop_copies: bool = False) -> None:
+        """Store the starting rows as batch 0, unless the table exists already. `drop_copies` stores each once."""
         if self.next_batch() == 0:
-            self.upsert(0, rows.repartitionByRange(*self.keys))
+            self.upsert(0, distinct_in_ranges(rows, self.keys) if drop_copies else rows.repartitionByRange(*self.keys))
 
     def _span(self, batch: int) -> int:
         """The number of batches, ending with this one, whose changes its folder holds."""

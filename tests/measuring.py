@@ -1,4 +1,4 @@
-"""Measuring what a piece of work reads, from an event log that is kept for just that long."""
+"""Measuring what a piece of work reads and shuffles, from an event log that is kept for just that long."""
 
 import json
 import tempfile
@@ -8,8 +8,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 
-def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
-    """The rows that all the Spark jobs of `work` read from files."""
+def _task_metrics(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -25,4 +24,14 @@ def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that all the Spark jobs of `work` read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, work))
+
+
+def records_fetched(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """The rows that each task of `work` fetches from a shuffle."""
+    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in _task_metrics(spark, work)]
