Restate the cells of refresh_otd_scorecard with one join

Symptom: refresh_otd_scorecard wrote 367 MB of shuffle and read 494 MB for 0.08 GB of input.
Evidence: Besides the first load, which the previous commit halves, the restatement shuffled every cell three times (58 MB): to overlay the changes, then on both sides of the join with the earlier state.
Fix: One full outer join of the earlier cells with the later changes gives both the current and the previous values. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 860 -> 785 s, shuffle 3.95 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.78 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 587 -> 310 MB; at 6 GB of input CPU 2928 -> 2131 s, shuffle 22.67 -> 16.17 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 4.62 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 872 -> 302 MB; with hot keys, at 1 GB of input CPU 853 -> 718 s, shuffle 3.92 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.78 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 554 -> 310 MB.

@@ -8,7 +8,7 @@ from haulsight.changes.orders import OrderStore
 from haulsight.functions.dates import month_label
 from haulsight.functions.delivery import is_delivered, is_on_time
 from haulsight.functions.logic import all_of
-from haulsight.operators.joins import Lookup, join_on
+from haulsight.operators.joins import Lookup
 from haulsight.runtime import checkpoint, run_concurrently
 from haulsight.schemas import CARRIER_LANE, DATE_COLUMNS
 from haulsight.sources.batches import KeyedTable
@@ -57,17 +57,11 @@ class StoredScorecard:
         counts = self.cells.totals_with(batch, moved)
         self.cells.upsert(batch, graded(counts), delete_where=F.col("total_orders") == 0)
 
-    def read(self) -> DataFrame:
-        """The scorecard as it stands."""
-        return self.cells.read()
+    def read(self, since: int | None = None) -> DataFrame:
+        """The scorecard as it stands, and in `previous_` columns as it stood after batch `since`, if that is given."""
+        return self.cells.read() if since is None else self.cells.read_with_previous(before=since + 1)
 
     def restatement(self, since: int = 0) -> DataFrame:
         """The scorecard with each cell's `previous_status` after batch `since`, and whether it was `restated`."""
-        earlier = self.cells.read(before=since + 1).select(
-            *CELL, *(F.col(name).alias(f"previous_{name}") for name in (*COUNTS, "status"))
-        )
-        current = self.read()
         unchanged = all_of(F.col(name).eqNullSafe(F.col(f"previous_{name}")) for name in COUNTS)
-        return join_on(current, earlier, CELL, "left").select(
-            *current.columns, "previous_status", (~unchanged).alias("restated")
-        )
+        return self.read(since).select(*self.cells.schema.names, "previous_status", (~unchanged).alias("restated"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulsight.functions.logic import any_of
+from haulsight.functions.logic import all_of, any_of, holds
 from haulsight.operators.joins import Lookup, join_on
 from haulsight.operators.selection import distinct_in_ranges, newest_per_key
 from haulsight.sources.folders import complete_folders, is_complete, write_complete
@@ -137,6 +137,22 @@ class KeyedTable:
             rows = unchanged.union(newest_per_key(changes, self.keys, ["_batch"]) if len(newer) > 1 else changes)
         return rows.filter(~F.col("_deleted")).select(*self.schema.names)
 
+    def read_with_previous(self, before: int) -> DataFrame:
+        """The current rows, and in `previous_` columns their values `before` a batch, which are null for a new key.
+
+        One join lays the later changes over the earlier rows and pairs the two, so those are shuffled only once.
+        """
+        layers = [layer for layer in self._layers(None) if layer >= before]
+        changes = self.folders.read(layers)
+        later = newest_per_key(changes, self.keys, ["_batch"]) if len(layers) > 1 else changes
+        old, new = ({name: F.col(f"{side}.{name}") for name in self.schema.names} for side in ("old", "new"))
+        same_keys = all_of(old[key].eqNullSafe(new[key]) for key in self.keys)
+        pairs = self.read(before).alias("old").join(later.alias("new"), same_keys, "full")
+        return pairs.filter(~holds(F.col("_deleted"))).select(
+            *(F.when(F.isnull("_batch"), old[name]).otherwise(new[name]).alias(name) for name in self.schema.names),
+            *(old[name].alias(f"previous_{name}") for name in self.schema.names if name not in self.keys),
+        )
+
     def totals_with(self, batch: int, increments: Lookup) -> DataFrame:
         """The figures of `increments` added to those that their keys had before `batch`."""
         figures = [name for name in increments.table.columns if name not in self.keys]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.changes.orders import OrderStore
+from haulsight.changes.scorecard import StoredScorecard
 from haulsight.schemas import SHIPMENT_COLUMNS, SHIPMENT_UPDATES
 from tests.building import frame, message, order
 from tests.comparing import assert_same_rows, rows_of
@@ -51,3 +52,38 @@ def test_a_store_may_start_without_orders(spark, tmp_path):
     store.create(frame(spark, []))
 
     assert (store.table.next_batch(), store.read().count()) == (1, 0)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_restatement_shuffles_each_cell_once(spark, tmp_path):
+    scorecard = StoredScorecard(spark, str(tmp_path))
+    scorecard.create(many_orders(spark).withColumn("carrier", F.col("order_id")))
+    scorecard.apply(frame(spark, [message(1, "delivered", order("new"))], SHIPMENT_UPDATES))
+
+    assert sum(records_fetched(spark, scorecard.restatement().collect)) == ORDERS + 1
+
+
+def test_a_restatement_follows_unnamed_emptied_and_refilled_cells_across_merges(spark, tmp_path):
+    scorecard = StoredScorecard(spark, str(tmp_path))
+    scorecard.cells.merge_every = 2
+    scorecard.create(frame(spark, [order(n, carrier=name) for n, name in enumerate([None, "", "gone", "back"])] * 2))
+
+    def restated(since: int) -> dict:
+        rows = rows_of(scorecard.restatement(since), "carrier", "status", "previous_status", "restated")
+        assert len(rows) == 4
+        return {row[0]: row[1:] for row in rows}
+
+    good, bad = ("on_target", "on_target", False), ("warning", "warning", False)
+    assert restated(0) == dict.fromkeys([None, "", "gone", "back"], good)
+
+    for messages in [
+        [message(1, "corrected", order(0, 1, carrier=None)), message(2, "cancelled", order(3))] * 2,
+        [message(3, "cancelled", order(2))],
+        [message(4, "booked", order(3, 1, carrier="back")), message(5, "booked", order(4, carrier="new"))],
+    ]:
+        scorecard.apply(frame(spark, messages, SHIPMENT_UPDATES))
+
+    fell, new, refilled = ("warning", "on_target", True), ("on_target", None, True), ("warning", None, True)
+    assert restated(0) == {None: fell, "": good, "back": fell, "new": new}
+    assert restated(1) == restated(2) == {None: bad, "": good, "back": refilled, "new": new}
+    assert restated(3) == {None: bad, "": good, "back": bad, "new": good}
