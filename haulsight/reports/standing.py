@@ -1,4 +1,4 @@
-"""The eight standing reports. Each is a Spark SQL file in `standing_sql/` over the cleaned orders."""
+"""The eight standing reports. Each is a Spark SQL file in `standing_sql/` over the totals of the cleaned orders."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -14,6 +14,7 @@ from haulsight.functions.delivery import delay_days, is_on_time
 from haulsight.functions.numbers import round2
 from haulsight.operators.ordering import with_position
 from haulsight.operators.selection import ascending, best_and_worst
+from haulsight.reports.totals import cost_totals, delivery_totals, summed_totals
 from haulsight.runtime import checkpoint, run_concurrently
 from haulsight.schemas import LANE
 from haulsight.sources.tables import write_parquet
@@ -21,10 +22,10 @@ from haulsight.sources.tables import write_parquet
 LABELS = ("label_1", "label_2")
 
 
-def run_sql(orders: DataFrame, statement: str) -> DataFrame:
-    """Run a Spark SQL query in which `freight_orders` means `orders`, whatever the catalog holds by that name."""
+def run_sql(orders: DataFrame, statement: str, name: str = "freight_orders") -> DataFrame:
+    """Run a Spark SQL query in which the table `name` means `orders`, whatever the catalog holds by that name."""
     query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    return orders.sparkSession.sql(f"WITH freight_orders AS (TABLE {{orders}}) ({query}\n)", orders=orders)
+    return orders.sparkSession.sql(f"WITH {name} AS (TABLE {{orders}}) ({query}\n)", orders=orders)
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,8 @@ class Report:
     expression `order`, then of their labels. The row with the greatest `headline_by` makes the `headline`,
     a sentence about its labels and its `headline_value`; both default to `value`. A report with a `laggard`
     sentence names the other end too. `repairs` are the columns that must have been cleaned.
+
+    With `summed`, a method takes the `summed_totals` for the report's labels in place of the orders.
     """
 
     name: str
@@ -47,21 +50,23 @@ class Report:
     laggard: str | None = None
     repairs: tuple[str, ...] = ()
 
-    def rows(self, orders: DataFrame) -> DataFrame:
+    def rows(self, orders: DataFrame, summed: bool = False) -> DataFrame:
         """The report in no particular order."""
-        return run_sql(orders, (files(__package__) / "standing_sql" / f"{self.name}.sql").read_text("utf-8"))
+        statement = (files(__package__) / "standing_sql" / f"{self.name}.sql").read_text("utf-8")
+        totals_of = cost_totals if "freight_cost" in self.repairs else delivery_totals
+        return run_sql(orders if summed else totals_of(orders), statement, "order_totals")
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """The report's `rows` in reading order."""
         return rows.orderBy(F.expr(self.order).asc_nulls_last(), *ascending(*self.labels))
 
-    def run(self, orders: DataFrame) -> DataFrame:
+    def run(self, orders: DataFrame, summed: bool = False) -> DataFrame:
         """The report in reading order."""
-        return self.in_order(self.rows(orders))
+        return self.in_order(self.rows(orders, summed))
 
-    def publish(self, orders: DataFrame, path: str) -> DataFrame:
+    def publish(self, orders: DataFrame, path: str, summed: bool = False) -> DataFrame:
         """Write the report, in reading order, to a folder of its name under `path`, and return it as stored."""
-        return write_parquet(self.run(orders), f"{path}/{self.name}")
+        return write_parquet(self.run(orders, summed), f"{path}/{self.name}")
 
     def in_common_form(self, rows: DataFrame) -> DataFrame:
         """The report's rows under column names that all reports share."""
@@ -152,8 +157,9 @@ STANDING_REPORTS = (
 
 
 def publish_reports(orders: DataFrame, path: str) -> dict[Report, DataFrame]:
-    """Publish all reports side by side under `path`."""
-    writes = (partial(report.publish, orders, path) for report in STANDING_REPORTS)
+    """Publish all reports side by side under `path`, from a single scan of the orders."""
+    totals = summed_totals(orders, [report.labels for report in STANDING_REPORTS])
+    writes = (partial(report.publish, totals[report.labels], path, summed=True) for report in STANDING_REPORTS)
     return dict(zip(STANDING_REPORTS, run_concurrently(orders.sparkSession, writes)))
 
 

@@ -3,10 +3,10 @@
 WITH months AS (
     SELECT
         carrier,
-        trunc(order_date, 'month') AS month,
-        avg(datediff(actual_delivery_date, promised_delivery_date)) AS delay
-    FROM freight_orders
-    WHERE actual_delivery_date >= order_date
+        order_month AS month,
+        try_divide(sum(delay_sum), sum(delay_count)) AS delay
+    FROM order_totals
+    WHERE delivered
     GROUP BY ALL
 )
 SELECT

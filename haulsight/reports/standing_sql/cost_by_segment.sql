@@ -2,9 +2,9 @@
 -- Rounding to eight decimals first removes the noise of floating-point sums from exact halves.
 SELECT
     customer_segment,
-    round(round(avg(try_divide(100 * freight_cost, order_value)), 8), 2) AS avg_freight_cost_pct,
-    round(round(avg(freight_cost), 8), 2) AS avg_freight_cost_inr,
-    round(round(avg(order_value), 8), 2) AS avg_order_value_inr,
-    count(*) AS total_orders
-FROM freight_orders
+    round(round(try_divide(sum(cost_pct_sum), sum(cost_pct_count)), 8), 2) AS avg_freight_cost_pct,
+    round(round(try_divide(sum(cost_sum), sum(cost_count)), 8), 2) AS avg_freight_cost_inr,
+    round(round(try_divide(sum(value_sum), sum(value_count)), 8), 2) AS avg_order_value_inr,
+    sum(orders) AS total_orders
+FROM order_totals
 GROUP BY ALL

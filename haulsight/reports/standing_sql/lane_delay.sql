@@ -2,8 +2,8 @@
 SELECT
     origin_region,
     destination_region,
-    round(avg(datediff(actual_delivery_date, promised_delivery_date)), 2) AS avg_delay_days,
-    count(*) AS total_orders
-FROM freight_orders
-WHERE actual_delivery_date >= order_date
+    round(try_divide(sum(delay_sum), sum(delay_count)), 2) AS avg_delay_days,
+    sum(orders) AS total_orders
+FROM order_totals
+WHERE delivered
 GROUP BY ALL

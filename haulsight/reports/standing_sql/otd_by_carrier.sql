@@ -1,9 +1,9 @@
 -- The share of each carrier's deliveries that kept their promise. Orders in transit count nowhere.
 SELECT
     carrier,
-    count(*) AS total_orders,
-    count_if(actual_delivery_date <= promised_delivery_date) AS on_time_orders,
+    sum(orders) AS total_orders,
+    sum(on_time) AS on_time_orders,
     round(100 * on_time_orders / total_orders, 2) AS on_time_percentage
-FROM freight_orders
-WHERE actual_delivery_date >= order_date
+FROM order_totals
+WHERE delivered
 GROUP BY carrier

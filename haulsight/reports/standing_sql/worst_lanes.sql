@@ -4,10 +4,10 @@ WITH worst AS (
     SELECT
         origin_region,
         destination_region,
-        avg(datediff(actual_delivery_date, promised_delivery_date)) AS delay,
-        count(*) AS total_orders
-    FROM freight_orders
-    WHERE actual_delivery_date >= order_date
+        try_divide(sum(delay_sum), sum(delay_count)) AS delay,
+        sum(orders) AS total_orders
+    FROM order_totals
+    WHERE delivered
     GROUP BY ALL
     ORDER BY delay DESC, origin_region NULLS LAST, destination_region NULLS LAST
     LIMIT 5
